@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from seriesmart.plans import indicators as ind
+from seriesmart.plans import marts
 from seriesmart.plans import search_interest as si
+from seriesmart.plans import workbooks as wb
 
 JOBS = {
+    # search interest
     "stage_series": si.stage_series,
     "calibrate_series": si.calibrate_series,
     "anchor_means": si.anchor_means,
@@ -18,4 +22,48 @@ JOBS = {
     "series_completeness": si.series_completeness,
     "incomplete_years": si.incomplete_years,
     "export_load_duplicates": si.export_load_duplicates,
+    # indicators
+    "splice_releases": ind.splice_releases,
+    "untrusted_rows": ind.untrusted_rows,
+    "release_coverage": ind.release_coverage,
+    "stage_indicators": ind.stage_indicators,
+    "indicator_completeness": ind.indicator_completeness,
+    "group_counts": ind.group_counts,
+    "distinct_members": ind.distinct_members,
+    "distinct_occupations": ind.distinct_occupations,
+    "duplicate_keys": ind.duplicate_keys,
+    "null_counts": ind.null_counts,
+    "check_expected_counts": ind.check_expected_counts,
+    "reconcile_overlap": ind.reconcile_overlap,
+    "unified_view": ind.unified_view,
+    "wide_indicator_view": ind.wide_indicator_view,
+    "publish_view": ind.publish_wide_view,
+    "wide_yearly_means": ind.wide_yearly_means,
+    "first_rows": ind.first_rows,
+    # marts
+    "monthly_mart": marts.monthly_mart,
+    "yearly_mart": marts.yearly_mart,
+    "replace_table": marts.store_yearly_mart,
+    "report_demand_counts": marts.report_demand_counts,
+    "report_demand_ratio": marts.report_demand_ratio,
+    "report_role_interest": marts.report_role_interest,
+    "report_beginner_interest": marts.report_beginner_interest,
+    "report_overview": marts.report_overview,
+    "profile_tables": marts.profile_tables,
+    "profile_groups": marts.profile_groups,
+    "profile_marts": marts.profile_marts,
+    "table_row_counts": marts.table_row_counts,
+    "refresh_marts": marts.refresh_marts,
+    # workbooks
+    "scan_workbook_cells": wb.scan_workbook_cells,
+    "workbook_sheet_catalog": wb.workbook_sheet_catalog,
+    "resolve_sheets": wb.resolve_sheets,
+    "check_sheet_layout": wb.check_sheet_layout,
+    "workbook_faults": wb.workbook_faults,
+    "header_months": wb.header_months,
+    "extract_crosstab": wb.extract_crosstab,
+    "search_cells": wb.search_cells,
+    "top_hits_per_sheet": wb.top_hits_per_sheet,
+    "ingest_workbooks": wb.ingest_workbooks,
+    "export_release_csv": wb.export_release_csv,
 }
