@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from seriesmart.plans import indicators as ind
 from seriesmart.plans import marts
+from seriesmart.plans import raw_layer as rl
 from seriesmart.plans import search_interest as si
 from seriesmart.plans import workbooks as wb
 
@@ -66,4 +67,8 @@ JOBS = {
     "top_hits_per_sheet": wb.top_hits_per_sheet,
     "ingest_workbooks": wb.ingest_workbooks,
     "export_release_csv": wb.export_release_csv,
+    # raw layer
+    "scan_wide_exports": rl.scan_wide_exports,
+    "scan_long_observations": rl.scan_long_observations,
+    "stream_observation_files": rl.stream_observation_files,
 }

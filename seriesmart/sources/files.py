@@ -81,6 +81,7 @@ def write_release_csv(df: DataFrame, path: str, columns: Sequence[str] = EXPORT_
     out = df.select(*[text(c).alias(h) for c, h in zip(columns, header)], F.col(release).alias(RELEASE_FOLDER_COLUMN))
     (out.write.mode("overwrite").partitionBy(RELEASE_FOLDER_COLUMN)
         .option("header", "true").option("dateFormat", "yyyy-MM-dd").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
         .option("encoding", "UTF-8").csv(path))
 
 
