@@ -55,6 +55,7 @@ JOBS = {
     "profile_marts": marts.profile_marts,
     "table_row_counts": marts.table_row_counts,
     "refresh_marts": marts.refresh_marts,
+    "audit_layers": marts.audit_layers,
     # workbooks
     "scan_workbook_cells": wb.scan_workbook_cells,
     "workbook_sheet_catalog": wb.workbook_sheet_catalog,

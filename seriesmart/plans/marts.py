@@ -147,6 +147,18 @@ def layer_audits(layers: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def audit_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts of the grain and completeness checks on every layer built from the raw
+    tables: duplicate keys of each layer and incomplete years of each staged series."""
+    raw = RawTables(spark, base_dir)
+    staged = staged_series(raw)
+    calibrated = cal.calibrate(staged, raw.trend_groups)
+    indicators = staged_indicators(raw)
+    monthly = marts.monthly_mart(calibrated, indicators, PERIOD_START, PERIOD_END)
+    return layer_audits({"staged_series": staged, "staged_indicators": indicators, "monthly_mart": monthly,
+                         "yearly_mart": marts.yearly_mart(monthly)})
+
+
 def refresh(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """Rebuild the staging and mart tables from the raw tables, each stage reading the stored
     table of the one before, so every stage is a cut in the lineage. Repeating a run, or
