@@ -84,24 +84,30 @@ def reconcile(obs: DataFrame, pairs: Iterable[tuple[str, str, str, str]],
     values are compared per key; exact repeats count once. One row per key that only one
     release has (``only_old`` / ``only_new``) or whose values differ (``differs``); null equals
     null, and null against a number differs.
+
+    Both releases of a pair are read in one scan and folded into one row per key by a single
+    aggregation (partial before the shuffle), so no join is needed and a hot key is combined
+    map-side.
     """
     key = list(key)
     parts = []
     for old, new, start, end in pairs:
-        window = obs.filter(F.col("month").between(as_date(start), as_date(end)))
-
-        def side(release: str, tag: str) -> DataFrame:
-            return window.filter(F.col("source_file") == release).groupBy(*key).agg(
-                F.max(value).alias(f"{tag}_value"), F.lit(True).alias(f"_in_{tag}")
-            )
-
-        both = side(old, "old").join(side(new, "new"), key, "full_outer")
+        window = obs.filter(
+            F.col("month").between(as_date(start), as_date(end)) & F.col("source_file").isin(old, new)
+        )
+        is_old, is_new = F.col("source_file") == old, F.col("source_file") == new
+        folded = window.groupBy(*key).agg(
+            F.max(F.when(is_old, F.col(value))).alias("old_value"),
+            F.max(F.when(is_new, F.col(value))).alias("new_value"),
+            F.max(is_old).alias("_in_old"),
+            F.max(is_new).alias("_in_new"),
+        )
         status = (
-            F.when(F.col("_in_new").isNull(), F.lit("only_old"))
-            .when(F.col("_in_old").isNull(), F.lit("only_new"))
+            F.when(~F.col("_in_new"), F.lit("only_old"))
+            .when(~F.col("_in_old"), F.lit("only_new"))
             .when(~F.col("old_value").eqNullSafe(F.col("new_value")), F.lit("differs"))
         )
-        parts.append(both.select(
+        parts.append(folded.select(
             F.lit(old).alias("old_release"), F.lit(new).alias("new_release"), *key,
             "old_value", "new_value", status.alias("status"),
         ).filter(F.col("status").isNotNull()))

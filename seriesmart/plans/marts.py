@@ -10,6 +10,7 @@ from seriesmart.operators import marts, quality
 from seriesmart.operators.reshape import stack, within
 from seriesmart.plans.indicators import staged_indicators
 from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START, calibrated_series, staged_series
+from seriesmart.session import materialize
 from seriesmart.sources.catalog import read_stored, replace_table
 from seriesmart.sources.tables import RAW_TABLES, RawTables
 
@@ -85,9 +86,9 @@ def report_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct months and month span of each raw, staging and mart layer table."""
     raw = RawTables(spark, base_dir)
-    staged = staged_series(raw)
-    calibrated = cal.calibrate(staged, raw.trend_groups)
-    indicators = staged_indicators(raw)
+    staged = materialize(staged_series(raw))
+    calibrated = materialize(cal.calibrate(staged, raw.trend_groups))
+    indicators = materialize(staged_indicators(raw))
     return quality.profile_tables({
         "raw_exports": within(raw.trend_exports, PERIOD_START, PERIOD_END),
         "raw_indicators": raw.indicator_obs,
@@ -110,7 +111,7 @@ def profile_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly and yearly marts profiled side by side."""
-    monthly = monthly_rows(RawTables(spark, base_dir))
+    monthly = materialize(monthly_rows(RawTables(spark, base_dir)))
     return marts.mart_profile(monthly, marts.yearly_mart(monthly))
 
 
@@ -151,10 +152,10 @@ def audit_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the grain and completeness checks on every layer built from the raw
     tables: duplicate keys of each layer and incomplete years of each staged series."""
     raw = RawTables(spark, base_dir)
-    staged = staged_series(raw)
-    calibrated = cal.calibrate(staged, raw.trend_groups)
-    indicators = staged_indicators(raw)
-    monthly = marts.monthly_mart(calibrated, indicators, PERIOD_START, PERIOD_END)
+    staged = materialize(staged_series(raw))
+    indicators = materialize(staged_indicators(raw))
+    monthly = materialize(marts.monthly_mart(cal.calibrate(staged, raw.trend_groups), indicators,
+                                             PERIOD_START, PERIOD_END))
     return layer_audits({"staged_series": staged, "staged_indicators": indicators, "monthly_mart": monthly,
                          "yearly_mart": marts.yearly_mart(monthly)})
 

@@ -62,6 +62,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used where one derived table feeds several branches of a job: it is computed once, and
+    its lineage is cut, so a lost executor does not recompute it from the raw tables.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder (not created)."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

@@ -48,5 +48,7 @@ def land_files(spark: SparkSession, source: str, schema: T.StructType, name: str
         raise query.exception()
     full = qualified(spark, name)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet LOCATION '{sink}'")
+    # Point the table at this source's sink; dropping an external table keeps its files.
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet LOCATION '{sink}'")
     return read_stored(spark, name)

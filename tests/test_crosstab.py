@@ -1,4 +1,7 @@
-"""Workbook cross-tabs over hand-built cell tables: resolution, checks, extraction and search."""
+"""Workbook cross-tabs over hand-built cell tables: resolution, checks, extraction and search.
+
+The workbooks, sheets and cells are made up for the test.
+"""
 
 from __future__ import annotations
 

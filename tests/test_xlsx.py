@@ -1,4 +1,7 @@
-"""Workbook decoding against workbooks written here from hand-written XML parts."""
+"""Workbook decoding against workbooks written here from hand-written XML parts.
+
+The workbook, its sheet names, labels and values are made up for the test.
+"""
 
 from __future__ import annotations
 
