@@ -32,19 +32,24 @@ def absent_files(files: DataFrame, present: DataFrame) -> DataFrame:
     return files.select("path").join(present.select("path"), "path", "left_anti")
 
 
-def read_cells(cells: DataFrame, files: DataFrame, on_missing: str = "error") -> DataFrame:
+def read_cells(cells: DataFrame, files: DataFrame, on_missing: str = "error",
+               max_named: int = 1000) -> DataFrame:
     """Non-empty cells of every listed workbook.
 
     A listed file without cells is absent. With ``on_missing="error"`` the job fails naming
-    every absent file (only their paths reach the driver); with ``"skip"`` they are left out.
+    the absent files (up to ``max_named`` of them, with the count of the rest); with ``"skip"``
+    they are left out.
     """
     if on_missing not in ("error", "skip"):
         raise ValueError("on_missing must be 'error' or 'skip'")
     kept = listed_cells(cells, files)
     if on_missing == "error":
-        missing = [r.path for r in absent_files(files, cells.select("path").distinct()).collect()]
-        if missing:
-            raise FileNotFoundError(f"{len(missing)} listed workbook(s) are absent: {sorted(missing)}")
+        absent = absent_files(files, cells.select("path").distinct())
+        named = [r.path for r in absent.orderBy("path").limit(max_named).collect()]
+        if named:
+            total = absent.count()
+            more = f" and {total - len(named)} more" if total > len(named) else ""
+            raise FileNotFoundError(f"{total} listed workbook(s) are absent: {named}{more}")
     return kept
 
 
@@ -98,7 +103,9 @@ def layout_violations(resolved: DataFrame, cells: DataFrame, entity_rows: DataFr
     checked = resolved.filter(F.col("sheet").isNotNull()).select("path", "sheet").distinct().select(
         "path", "sheet", F.inline(rows)
     )
-    labels = cells.filter(F.col("col") == label_col).select("path", "sheet", "row", F.col("text").alias("found"))
+    label_rows = [r.row for r in expected]
+    labels = cells.filter((F.col("col") == label_col) & F.col("row").isin(label_rows)).select(
+        "path", "sheet", "row", F.col("text").alias("found"))
     joined = checked.join(labels, ["path", "sheet", "row"], "left")
     bad = F.col("found").isNull() | (strip_outer_space("found") != strip_outer_space("expected"))
     return joined.filter(bad).select("path", "sheet", "row", "expected", "found")
@@ -139,14 +146,21 @@ def header_months(cells: DataFrame, year_row: int = YEAR_ROW, month_row: int = M
     )
 
 
+def _at_entity_rows(cells: DataFrame, entity_rows: DataFrame) -> DataFrame:
+    """Cells of the entity rows with the label expected there. The row numbers are inlined as a
+    filter that reaches the Parquet scan; the labels come from a broadcast of the small table."""
+    rows = [r.row for r in config_rows(entity_rows.select("row"))]
+    entity = bounded_broadcast(entity_rows.select("row", "occupation_name"))
+    return cells.filter(F.col("row").isin(rows)).join(entity, "row")
+
+
 def extract_crosstab(cells: DataFrame, entity_rows: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Every cell at an entity row and a month column as a long observation, unchecked.
 
     ``occupation_name`` is the label expected for the row, not the cell's text.
     """
     months = header_months(cells) if months is None else months
-    entity = bounded_broadcast(entity_rows.select("row", "occupation_name"))
-    at_rows = cells.join(entity, "row")
+    at_rows = _at_entity_rows(cells, entity_rows)
     dated = at_rows.join(months.filter(F.col("month").isNotNull()).select("path", "sheet", "col", "month"),
                          ["path", "sheet", "col"])
     return dated.select("path", "sheet", "row", "col", "occupation_name", "month", "number", "text")
@@ -159,9 +173,8 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     faults = workbook_faults(files, sheets, cells, targets, entity_rows) if faults is None else faults
     resolved = resolve_sheets(files, sheets, targets).filter(F.col("sheet").isNotNull())
     good = resolved.join(faults.select("path"), "path", "left_anti").select("path", "sheet", "metric_name", "unit")
-    entity = bounded_broadcast(entity_rows.select("row", "occupation_name"))
     months = header_months(cells).filter(F.col("month").isNotNull()).select("path", "sheet", "col", "month")
-    values = cells.join(entity, "row").join(good, ["path", "sheet"]).join(months, ["path", "sheet", "col"])
+    values = _at_entity_rows(cells, entity_rows).join(good, ["path", "sheet"]).join(months, ["path", "sheet", "col"])
     file_info = files.select("path", F.col("release_id").alias("source_file"), "office_code")
     periods = manifest.select(F.col("release_id").alias("source_file"), "start_month", "end_month")
     dated = values.join(file_info, "path").join(bounded_broadcast(periods), "source_file")

@@ -20,6 +20,10 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _sql_text(text: str) -> str:
+    return text.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def qualified(spark: SparkSession, name: str) -> str:
     """``database.name`` for an unqualified table name, creating the database if needed."""
     if "." in name:
@@ -95,13 +99,13 @@ def declare_tables(spark: SparkSession, specs: dict[str, tuple[T.StructType, str
         full = qualified(spark, name)
         columns = ", ".join(
             f"{_quote(f.name)} {f.dataType.simpleString()}"
-            + (f" COMMENT '{f.metadata['comment']}'" if f.metadata.get("comment") else "")
+            + (f" COMMENT '{_sql_text(f.metadata['comment'])}'" if f.metadata.get("comment") else "")
             for f in schema.fields
         )
         location = table_location(spark, name)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet "
-            f"LOCATION '{location}' COMMENT '{comment}'"
+            f"LOCATION '{location}' COMMENT '{_sql_text(comment)}'"
         )
         created.append(full)
     return created
