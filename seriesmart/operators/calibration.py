@@ -166,18 +166,36 @@ def apply_factors(staged: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def calibrate(staged: DataFrame, groups: DataFrame) -> DataFrame:
+def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "null") -> DataFrame:
     """Put rescaled groups on their family's base scale and drop their duplicate anchor rows.
 
-    A missing or zero anchor affects only its own group, whose rows stay with null values.
-    Results are neither rounded nor clamped.
+    Results are neither rounded nor clamped. ``on_missing_anchor`` decides what happens when a
+    rescaled group or its family's base group has no anchor rows:
+
+    - ``"null"`` (default): that group's rows stay, with null factor and values; other groups
+      are unaffected.
+    - ``"error"``: the job fails, naming up to 100 such groups.
+    - ``"empty"``: the result is empty, as when the factor relation of a cross join is empty.
     """
+    if on_missing_anchor not in ("null", "error", "empty"):
+        raise ValueError("on_missing_anchor must be 'null', 'error' or 'empty'")
     adjusted = apply_factors(staged, group_factors(staged, groups))
     keep = ~(F.coalesce(F.col("role") == RESCALED, F.lit(False)) & F.col("is_anchor"))
-    return adjusted.filter(keep).select(
+    out = adjusted.filter(keep).select(
         "month", "export_id", "family_id", "keyword", "keyword_type",
         "original_trend_value", "adjusted_trend_value", "adjustment_factor", "is_anchor",
     )
+    if on_missing_anchor == "null":
+        return out
+    missing = missing_anchor_groups(staged, groups).filter(F.col("reason").isin("no_base_anchor", "no_anchor_rows"))
+    if on_missing_anchor == "error":
+        named = [r.export_id for r in missing.orderBy("export_id").limit(100).collect()]
+        if named:
+            raise ValueError(f"export groups without anchor rows: {named}")
+        return out
+    # "empty": keep rows only when no group lacks its anchor, as an uncorrelated EXISTS
+    # subquery that Spark evaluates once.
+    return out.filter(~missing.exists())
 
 
 def missing_anchor_groups(staged: DataFrame, groups: DataFrame) -> DataFrame:

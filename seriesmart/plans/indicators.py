@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesmart.functions.columns import year_of
 from seriesmart.operators import quality, releases
@@ -119,7 +120,12 @@ def reconcile_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_year(df: DataFrame) -> DataFrame:
-    return df.select("month", year_of("month").alias("year"), *[c for c in df.columns if c != "month"])
+    """Add the calendar year after ``month``; a text month (as in an external CSV table) is
+    parsed with an explicit ``yyyy-MM-dd`` format first."""
+    month = F.col("month")
+    if isinstance(df.schema["month"].dataType, T.StringType):
+        month = F.to_date(month, "yyyy-MM-dd")
+    return df.select(month.alias("month"), year_of(month).alias("year"), *[c for c in df.columns if c != "month"])
 
 
 def wide_rows(obs: DataFrame) -> DataFrame:

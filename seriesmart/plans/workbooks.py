@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from seriesmart.sources.catalog import replace_table
 from seriesmart.sources.files import read_release_csv, write_release_csv
 from seriesmart.sources.tables import RawTables
 
+LOG = logging.getLogger(__name__)
+
 #: Search keywords: new openings, active openings, openings per applicant, and the IT occupation.
 SEARCH_KEYWORDS = ("新規求人", "有効求人", "有効求人倍率", "情報処理・通信技術者")
 #: Hits kept per sheet by :func:`top_hits_per_sheet`.
@@ -96,6 +100,9 @@ def ingest_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
                                  raw.entity_rows),
         "workbook_faults",
     )
+    faulty = faults.select("path").distinct().count()
+    if faulty:
+        LOG.warning("%d workbook(s) have faults and contribute no rows; see table workbook_faults", faulty)
     path = export_path(spark, "extracted_observations")
     write_release_csv(extracted_observations(raw, faults), path)
     return read_release_csv(spark, path)

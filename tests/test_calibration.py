@@ -141,3 +141,25 @@ def test_rescaling_a_group_leaves_its_calibrated_values_unchanged(spark, base, o
     a = [v for v, _ in _values(out1, 2, PG)]
     b = [v for v, _ in _values(out2, 2, PG)]
     assert b == pytest.approx(a)
+
+
+def _no_rescaled_anchor(spark):
+    rows = [(1, month(2015, 1), [10]), (2, month(2015, 1), [None, 5]), (3, month(2015, 1), [7])]
+    sl = slots(spark, [(1, 1, SE, "role_name"), (2, 1, SE, "role_name"), (2, 2, PG, "role_name"),
+                       (3, 1, "IT 未経験", "beginner_query")])
+    gr = groups(spark, [(1, 100, "base", SE), (2, 100, "rescaled", SE), (3, 100, "standalone", None)])
+    return cal.stage_series(exports(spark, rows), sl, gr, "2013-01-01", "2025-12-01"), gr
+
+
+def test_missing_anchor_can_raise(spark):
+    staged, gr = _no_rescaled_anchor(spark)
+    with pytest.raises(ValueError, match="2"):
+        cal.calibrate(staged, gr, on_missing_anchor="error")
+
+
+def test_missing_anchor_can_empty_the_result(spark):
+    staged, gr = _no_rescaled_anchor(spark)
+    assert cal.calibrate(staged, gr, on_missing_anchor="empty").count() == 0
+    ex, sl, gr2 = _family(spark, [10, 50], [40, 80], [8, 100])
+    complete = cal.stage_series(ex, sl, gr2, "2013-01-01", "2025-12-01")
+    assert cal.calibrate(complete, gr2, on_missing_anchor="empty").count() == cal.calibrate(complete, gr2).count()

@@ -47,3 +47,10 @@ def test_whole_number_text(spark):
 def test_safe_ratio(spark, a, b, expected):
     df = spark.createDataFrame([(a, b)], "a double, b double")
     assert df.select(safe_ratio("a", "b").alias("r")).first().r == expected
+
+
+def test_text_months_are_parsed_with_an_explicit_format(spark):
+    from seriesmart.plans.indicators import with_year
+    df = spark.createDataFrame([("2015-03-01", 1.0)], "month string, value double")
+    row = with_year(df).first()
+    assert (row.month, row.year) == (dt.date(2015, 3, 1), 2015)
