@@ -56,6 +56,9 @@ JOBS = {
     "table_row_counts": marts.table_row_counts,
     "refresh_marts": marts.refresh_marts,
     "audit_layers": marts.audit_layers,
+    "profile_series_groups": marts.profile_series_groups,
+    "profile_series_keywords": marts.profile_series_keywords,
+    "profile_indicator_metrics": marts.profile_indicator_metrics,
     # workbooks
     "scan_workbook_cells": wb.scan_workbook_cells,
     "workbook_sheet_catalog": wb.workbook_sheet_catalog,

@@ -109,6 +109,29 @@ def profile_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     ).orderBy("data_source", "category_type")
 
 
+def profile_series_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per keyword type and export group of the calibrated series: rows, distinct keywords,
+    distinct months and month span, sorted."""
+    profile = quality.group_profile(calibrated_series(RawTables(spark, base_dir)), ["keyword_type", "export_id"],
+                                    ["keyword"])
+    return profile.select(
+        "keyword_type", "export_id", "row_count", F.col("distinct_keyword").alias("distinct_keywords"),
+        "distinct_months", "first_month", "last_month",
+    ).orderBy("keyword_type", "export_id")
+
+
+def profile_series_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per export group and keyword of the calibrated series: rows, distinct months and span."""
+    profile = quality.group_profile(calibrated_series(RawTables(spark, base_dir)), ["export_id", "keyword"], [])
+    return profile.orderBy("export_id", "keyword")
+
+
+def profile_indicator_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per office and metric of the staged indicators: rows, distinct months and span."""
+    profile = quality.group_profile(staged_indicators(RawTables(spark, base_dir)), ["office_code", "metric_name"], [])
+    return profile.orderBy("office_code", "metric_name")
+
+
 def profile_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly and yearly marts profiled side by side."""
     monthly = materialize(monthly_rows(RawTables(spark, base_dir)))
