@@ -123,3 +123,27 @@ def test_pivot_undoes_unpivot(spark, values):
     long = unpivot_columns(wide, ["id"], {f"c{j}": f"c{j}" for j in range(len(values))}, "metric_name", "value")
     back = pivot_metrics(long, ["id"], {f"c{j}": f"c{j}" for j in range(len(values))})
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, wide.collect()))
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    months=st.lists(st.tuples(st.integers(1, 24), st.sampled_from(["old", "new", "prelim"])), min_size=1, max_size=20),
+    old_end=st.integers(1, 24),
+    new_start=st.integers(1, 24),
+)
+def test_splice_and_quarantine_partition_the_rows(spark, months, old_end, new_start):
+    def m(i):
+        return month(2020 + (i - 1) // 12, (i - 1) % 12 + 1)
+
+    obs = observations(spark, [(m(i), "A", IT, NEW, float(i), "人", r) for i, r in months])
+    man = manifest(spark, [("old", m(1), m(old_end)), ("new", m(new_start), m(24))])
+    kept = {(r.month, r.source_file) for r in releases.splice(obs, man).collect()}
+    dropped = releases.untrusted(obs, man).collect()
+    assert releases.splice(obs, man).count() + len(dropped) == len(months)
+    for i, r in months:
+        trusted = (r == "old" and i <= old_end) or (r == "new" and i >= new_start)
+        assert ((m(i), r) in kept) == trusted
