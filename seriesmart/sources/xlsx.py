@@ -163,7 +163,7 @@ def _strip_root(path: str, root: str | None) -> str:
 
 
 def read_workbook_cells(spark: SparkSession, paths, root: str | None = None, sheets: Iterable[str] | None = None,
-                        rows: Iterable[int] | None = None) -> DataFrame:
+                        rows: Iterable[int] | None = None, chunk_rows: int = 100_000) -> DataFrame:
     """One row per non-empty cell of every workbook under ``paths``, decoded on executors.
 
     ``root`` is removed from the start of each file's path (Spark lists qualified paths such as
@@ -174,13 +174,22 @@ def read_workbook_cells(spark: SparkSession, paths, root: str | None = None, she
     row_list = list(rows) if rows is not None else None
     columns = SHEET_CELLS.fieldNames()
 
+    def frame(rows):
+        return pd.DataFrame(rows, columns=columns).astype({"sheet_index": "int32", "row": "int32", "col": "int32"})
+
     def decode(batches):
+        # Cells are handed on in chunks, so a very large workbook never sits whole in memory
+        # as Python rows.
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
                 rel = _strip_root(path, root)
-                out.extend((rel, *cell) for cell in decode_cells(content, sheet_list, row_list))
-            yield pd.DataFrame(out, columns=columns).astype({"sheet_index": "int32", "row": "int32", "col": "int32"})
+                for cell in decode_cells(content, sheet_list, row_list):
+                    out.append((rel, *cell))
+                    if len(out) >= chunk_rows:
+                        yield frame(out)
+                        out = []
+            yield frame(out)
 
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     return files.mapInPandas(decode, SHEET_CELLS)

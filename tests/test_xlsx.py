@@ -99,7 +99,7 @@ def test_workbooks_decode_on_executors_and_feed_the_extraction(spark):
     for name in ("a.xlsx", "b.xlsx"):
         _workbook(f"{d}/r1/{name}")
     root = f"file:{d}/"
-    cells = read_workbook_cells(spark, f"{d}/r1/*.xlsx", root=root)
+    cells = read_workbook_cells(spark, f"{d}/r1/*.xlsx", root=root, chunk_rows=4)
     got = sorted((tuple(r) for r in cells.filter("path = 'r1/a.xlsx'").drop("path").collect()), key=_position)
     assert got == sorted(EXPECTED, key=_position)
     sheets = read_workbook_sheets(spark, f"{d}/r1/*.xlsx", root=root)
