@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
-from seriesmart.operators.reshape import stack, within
+from seriesmart.operators.reshape import bounded_broadcast, stack, within
 
 #: Mart labels: search-interest source, job-statistics source, the search-interest metric
 #: (検索関心指数, "search-interest index") and its unit, and the indicators' category type.
@@ -53,16 +53,29 @@ def monthly_mart(calibrated: DataFrame, staged_indicators: DataFrame, start, end
     ).select(*MONTHLY_COLUMNS)
 
 
-def yearly_mart(monthly: DataFrame, method: str = "AVG") -> DataFrame:
+def yearly_mart(monthly: DataFrame, method: str = "AVG", methods: DataFrame | None = None) -> DataFrame:
     """Yearly aggregate of the monthly mart per source, scope, category, metric and unit.
 
-    ``AVG`` is the unweighted mean of the non-null monthly values (partial years as they
-    are); a null grouping value forms its own group.
+    ``AVG`` is the unweighted mean of the non-null monthly values (partial years as they are);
+    ``SUM`` their sum. A null grouping value forms its own group. With ``methods``, a table of
+    ``metric_name`` and ``aggregation_method`` such as the metric master, each listed metric uses
+    its own method and the others use ``method``; the small table is broadcast after a size check.
     """
-    agg = _AGGREGATES[method.upper()]
-    return monthly.groupBy(*YEARLY_KEY).agg(agg("value").alias("value")).select(
-        *YEARLY_KEY[:-1], "value", F.lit(method.upper()).alias("aggregation_method"), "unit"
-    )
+    default = method.upper()
+    if default not in _AGGREGATES:
+        raise ValueError(f"aggregation method must be one of {sorted(_AGGREGATES)}")
+    if methods is None:
+        agg = _AGGREGATES[default]
+        return monthly.groupBy(*YEARLY_KEY).agg(agg("value").alias("value")).select(
+            *YEARLY_KEY[:-1], "value", F.lit(default).alias("aggregation_method"), "unit"
+        )
+    table = bounded_broadcast(methods.select("metric_name", F.upper("aggregation_method").alias("_method")))
+    tagged = monthly.join(table, "metric_name", "left").withColumn(
+        "aggregation_method", F.coalesce(F.col("_method"), F.lit(default)))
+    grouped = tagged.groupBy(*YEARLY_KEY, "aggregation_method").agg(
+        F.avg("value").alias("_avg"), F.sum("value").alias("_sum"))
+    value = F.when(F.col("aggregation_method") == "SUM", F.col("_sum")).otherwise(F.col("_avg"))
+    return grouped.select(*YEARLY_KEY[:-1], value.alias("value"), "aggregation_method", "unit")
 
 
 def trend(yearly: DataFrame, where: dict, columns: Sequence[str]) -> DataFrame:

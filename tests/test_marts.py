@@ -42,3 +42,15 @@ def test_refresh_is_repeatable(spark, tiny_dir):
     assert sorted(map(tuple, read_stored(spark, "yearly_mart").collect()), key=str) == yearly
     audits = {(r.check_name, r.table_name) for r in read_stored(spark, "refresh_audits").collect()}
     assert ("duplicate_keys", "staged_indicators") in audits
+
+
+def test_yearly_methods_follow_the_metric_master(spark):
+    monthly = _monthly(spark, [
+        (month(2020, 1), "m", 1.0, "人"), (month(2020, 2), "m", 3.0, "人"),
+        (month(2020, 1), "s", 1.0, "人"), (month(2020, 2), "s", 3.0, "人"),
+    ])
+    master = spark.createDataFrame([("s", "sum")], "metric_name string, aggregation_method string")
+    out = {r.metric_name: (r.value, r.aggregation_method) for r in marts.yearly_mart(monthly, methods=master).collect()}
+    assert out == {"m": (2.0, "AVG"), "s": (4.0, "SUM")}
+    with pytest.raises(ValueError):
+        marts.yearly_mart(monthly, method="median")
