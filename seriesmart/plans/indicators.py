@@ -170,6 +170,18 @@ def publish_wide_view(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide_indicator_view(spark, base_dir)
 
 
+def unified_rows_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the unified view per calendar year, as the view's audit counts them."""
+    unified = with_year(RawTables(spark, base_dir).indicator_obs)
+    return unified.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def wide_rows_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the wide view (one per month, office and occupation) per calendar year."""
+    wide = wide_rows(RawTables(spark, base_dir).indicator_obs)
+    return wide.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def wide_yearly_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly mean of each wide column per office and occupation; the ratio is averaged too."""
     wide = wide_rows(RawTables(spark, base_dir).indicator_obs)

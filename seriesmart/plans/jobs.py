@@ -41,6 +41,8 @@ JOBS = {
     "publish_view": ind.publish_wide_view,
     "wide_yearly_means": ind.wide_yearly_means,
     "first_rows": ind.first_rows,
+    "unified_rows_by_year": ind.unified_rows_by_year,
+    "wide_rows_by_year": ind.wide_rows_by_year,
     # marts
     "monthly_mart": marts.monthly_mart,
     "yearly_mart": marts.yearly_mart,
