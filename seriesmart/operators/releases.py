@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.operators.reshape import as_date
@@ -76,6 +76,29 @@ def release_coverage(obs: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
+def release_overlaps(obs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Consecutive releases (ordered by trusted start, among the manifest's releases that hold
+    observations) and the months in which both hold data: old_release, new_release,
+    first_month, last_month and overlap_months.
+
+    Months are reduced to one row per (release, month) before the join, so the join sees the
+    release calendars, not the observations. The pairing runs on the fixed-size manifest.
+    """
+    order = Window.orderBy("start_month", "release_id")
+    present = obs.select(F.col("source_file").alias("release_id")).distinct()
+    pairs = manifest.join(present, "release_id", "left_semi").select(
+        F.lag("release_id").over(order).alias("old_release"), F.col("release_id").alias("new_release")
+    ).filter(F.col("old_release").isNotNull())
+    months = obs.select("source_file", "month").distinct()
+    old = months.select(F.col("source_file").alias("old_release"), "month")
+    new = months.select(F.col("source_file").alias("new_release"), "month")
+    both = pairs.join(old, "old_release").join(new, ["new_release", "month"])
+    return both.groupBy("old_release", "new_release").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("overlap_months"),
+    )
+
+
 def reconcile(obs: DataFrame, pairs: Iterable[tuple[str, str, str, str]],
               key: Sequence[str] = OBSERVATION_KEY, value: str = "value") -> DataFrame:
     """Compare consecutive releases where their months overlap.

@@ -114,6 +114,12 @@ def check_expected_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.check_counts(actual, expected, keys)
 
 
+def release_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consecutive releases of the manifest and the months in which both hold data."""
+    raw = RawTables(spark, base_dir)
+    return releases.release_overlaps(raw.indicator_obs, raw.release_periods)
+
+
 def reconcile_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys where consecutive releases disagree within their overlap months."""
     return releases.reconcile(RawTables(spark, base_dir).indicator_obs, OVERLAPS)

@@ -36,6 +36,7 @@ JOBS = {
     "null_counts": ind.null_counts,
     "check_expected_counts": ind.check_expected_counts,
     "reconcile_overlap": ind.reconcile_overlap,
+    "release_overlaps": ind.release_overlaps,
     "unified_view": ind.unified_view,
     "wide_indicator_view": ind.wide_indicator_view,
     "publish_view": ind.publish_wide_view,

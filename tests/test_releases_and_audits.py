@@ -147,3 +147,10 @@ def test_splice_and_quarantine_partition_the_rows(spark, months, old_end, new_st
     for i, r in months:
         trusted = (r == "old" and i <= old_end) or (r == "new" and i >= new_start)
         assert ((m(i), r) in kept) == trusted
+
+
+def test_derived_overlaps_match_the_reconciled_pairs(spark, small_dir):
+    from seriesmart.plans import indicators
+    got = {(r.old_release, r.new_release, r.first_month.isoformat(), r.last_month.isoformat())
+           for r in indicators.release_overlaps(spark, small_dir).collect()}
+    assert got == set(indicators.OVERLAPS)
