@@ -48,8 +48,9 @@ def unpivot_columns(df: DataFrame, ids: Sequence[str], columns: Mapping[str, obj
                     key: str, value: str) -> DataFrame:
     """Wide to long: one row per input row and listed column whose value is not null.
 
-    ``columns`` maps each wide column to the key it gets in the long form. Spark's ``unpivot``
-    keeps null cells, so they are filtered out afterwards; zeros stay.
+    ``columns`` maps each wide column to the key it gets in the long form. The cells are expanded
+    from one array of (key, value) structs per row, like ``DataFrame.unpivot``, which also keeps
+    null cells; they are filtered out afterwards, and zeros stay.
     """
     keyed = [F.struct(F.lit(k).alias("k"), F.col(c).alias("v")) for c, k in columns.items()]
     long = df.select(*ids, F.inline(F.array(*keyed)))
