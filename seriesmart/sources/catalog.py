@@ -12,8 +12,9 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
-from seriesmart.session import database, output_root
+from seriesmart.session import database, materialize, output_root
 
 
 def _quote(name: str) -> str:
@@ -34,23 +35,35 @@ def qualified(spark: SparkSession, name: str) -> str:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/tables/{name.split('.')[-1].strip('`')}"
+    """Folder of a stored table: one folder per database and table under the output root."""
+    parts = [p.strip("`") for p in name.split(".")]
+    db, table = (parts[0], parts[1]) if len(parts) == 2 else (database(spark), parts[-1])
+    return f"{output_root(spark)}/tables/{db}.db/{table}"
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as table ``name``, replacing earlier data and schema; return the stored table.
 
     The write is a full overwrite of the table's folder, which is not atomic: a run that stopped
-    midway is repaired by running it again.
+    midway is repaired by running it again. A query that reads the table it replaces is first
+    computed once into the shared checkpoint folder, since Spark cannot overwrite files it reads.
     """
     spark = df.sparkSession
     full = qualified(spark, name)
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
+    try:
+        _overwrite(df, full, table_location(spark, name), partition_by)
+    except AnalysisException as exc:
+        if "UNSUPPORTED_OVERWRITE" not in (exc.getCondition() or ""):
+            raise
+        _overwrite(materialize(df), full, table_location(spark, name), partition_by)
+    return spark.table(full)
+
+
+def _overwrite(df: DataFrame, full: str, location: str, partition_by: Sequence[str]) -> None:
+    writer = df.write.mode("overwrite").format("parquet").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
     writer.saveAsTable(full)
-    return spark.table(full)
 
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame:
