@@ -154,3 +154,12 @@ def test_derived_overlaps_match_the_reconciled_pairs(spark, small_dir):
     got = {(r.old_release, r.new_release, r.first_month.isoformat(), r.last_month.isoformat())
            for r in indicators.release_overlaps(spark, small_dir).collect()}
     assert got == set(indicators.OVERLAPS)
+
+
+def test_expected_counts_can_be_limited_to_the_expected_period(spark, small_dir):
+    from seriesmart.plans import indicators
+    every = {(r.office_code, r.metric_name): r.actual_rows for r in indicators.check_expected_counts(spark, small_dir).collect()}
+    limited = indicators.check_expected_counts(spark, small_dir, only_expected_period=True).collect()
+    assert all(r.actual_rows <= every.get((r.office_code, r.metric_name), 156) for r in limited)
+    assert all(r.actual_rows != 156 for r in limited)
+    assert len(limited) <= len(every)
