@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesmart.operators.crosstab import read_cells
 from seriesmart.sources.tables import SHEET_CELLS, WORKBOOK_SHEETS
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -156,6 +157,14 @@ def _cell_value(elem, shared: list[str]):
     return None, float(raw)
 
 
+def _binary_files(spark: SparkSession, paths) -> DataFrame:
+    """Whole files under ``paths``: a file, a glob, or a folder searched recursively for .xlsx."""
+    reader = spark.read.format("binaryFile")
+    if isinstance(paths, str) and not any(ch in paths for ch in "*?[") and not paths.endswith(".xlsx"):
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.xlsx")
+    return reader.load(paths).select("path", "content")
+
+
 def _strip_root(path: str, root: str | None) -> str:
     if root and path.startswith(root):
         return path[len(root):].lstrip("/")
@@ -191,8 +200,7 @@ def read_workbook_cells(spark: SparkSession, paths, root: str | None = None, she
                         out = []
             yield frame(out)
 
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(decode, SHEET_CELLS)
+    return _binary_files(spark, paths).mapInPandas(decode, SHEET_CELLS)
 
 
 def read_workbook_sheets(spark: SparkSession, paths, root: str | None = None) -> DataFrame:
@@ -208,5 +216,16 @@ def read_workbook_sheets(spark: SparkSession, paths, root: str | None = None) ->
                 out.extend((rel, name, i) for i, name in enumerate(sheet_names(content)))
             yield pd.DataFrame(out, columns=WORKBOOK_SHEETS.fieldNames()).astype({"sheet_index": "int32"})
 
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(listing, WORKBOOK_SHEETS)
+    return _binary_files(spark, paths).mapInPandas(listing, WORKBOOK_SHEETS)
+
+
+def read_listed_workbooks(spark: SparkSession, files: DataFrame, folder: str, root: str,
+                          on_missing: str = "error") -> DataFrame:
+    """Cells of the workbooks listed in ``files`` (a table with a ``path`` column relative to
+    ``root``), decoded from the files under ``folder``.
+
+    Listed files that are not found are absent: by default the job fails naming them; with
+    ``on_missing="skip"`` they are left out. Unlisted files are not returned. The listing is
+    matched with a semi join, so paths never gather on the driver.
+    """
+    return read_cells(read_workbook_cells(spark, folder, root=root), files, on_missing)

@@ -111,3 +111,19 @@ def test_workbooks_decode_on_executors_and_feed_the_extraction(spark):
     )
     assert sorted((r.office_code, r.month.month, r.value) for r in obs.collect()) == [
         ("A", 1, 688.0), ("A", 2, 1376.5), ("B", 1, 688.0), ("B", 2, 1376.5)]
+
+
+def test_listed_workbooks_fail_on_absent_files_unless_skipping(spark):
+    import pytest
+    from seriesmart.sources.xlsx import read_listed_workbooks
+
+    d = tempfile.mkdtemp(prefix="seriesmart-xlsx-")
+    os.makedirs(f"{d}/landing/r1")
+    _workbook(f"{d}/landing/r1/a.xlsx")
+    _workbook(f"{d}/landing/r1/unlisted.xlsx")
+    listing = files(spark, [("landing/r1/a.xlsx", "r1", "A"), ("landing/r1/gone.xlsx", "r1", "B")])
+    with pytest.raises(FileNotFoundError, match="gone.xlsx"):
+        read_listed_workbooks(spark, listing, d, root=f"file:{d}/")
+    cells = read_listed_workbooks(spark, listing, d, root=f"file:{d}/", on_missing="skip")
+    assert {r.path for r in cells.select("path").distinct().collect()} == {"landing/r1/a.xlsx"}
+    assert cells.count() == len(EXPECTED)
