@@ -183,11 +183,16 @@ def audit_layers(spark: SparkSession, base_dir: str) -> DataFrame:
                          "yearly_mart": marts.yearly_mart(monthly)})
 
 
-def refresh(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+def refresh(spark: SparkSession, base_dir: str, partition_marts: bool = False) -> dict[str, DataFrame]:
     """Rebuild the staging and mart tables from the raw tables, each stage reading the stored
     table of the one before, so every stage is a cut in the lineage. Repeating a run, or
-    restarting one that stopped, replaces each table in full and gives the same tables."""
+    restarting one that stopped, replaces each table in full and gives the same tables.
+
+    With ``partition_marts`` the two marts are stored in one folder per year, so that reports
+    filtering on years read only those folders; worthwhile when the marts are large.
+    """
     raw = RawTables(spark, base_dir)
+    by_year = ("year",) if partition_marts else ()
     layers = {}
     layers["staged_series"] = replace_table(staged_series(raw), "staged_series")
     layers["calibrated_series"] = replace_table(
@@ -195,8 +200,9 @@ def refresh(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     layers["staged_indicators"] = replace_table(staged_indicators(raw), "staged_indicators")
     layers["monthly_mart"] = replace_table(
         marts.monthly_mart(layers["calibrated_series"], layers["staged_indicators"], PERIOD_START, PERIOD_END),
-        "monthly_mart")
-    layers["yearly_mart"] = replace_table(marts.yearly_mart(layers["monthly_mart"]), "yearly_mart")
+        "monthly_mart", partition_by=by_year)
+    layers["yearly_mart"] = replace_table(marts.yearly_mart(layers["monthly_mart"]), "yearly_mart",
+                                          partition_by=by_year)
     layers["refresh_audits"] = replace_table(layer_audits(layers), "refresh_audits")
     return layers
 

@@ -54,3 +54,17 @@ def test_yearly_methods_follow_the_metric_master(spark):
     assert out == {"m": (2.0, "AVG"), "s": (4.0, "SUM")}
     with pytest.raises(ValueError):
         marts.yearly_mart(monthly, method="median")
+
+
+def test_partitioned_marts_hold_the_same_rows_and_prune_by_year(spark, tiny_dir, capsys):
+    mart_jobs.refresh(spark, tiny_dir)
+    plain = sorted(map(tuple, read_stored(spark, "yearly_mart").collect()), key=str)
+    layers = mart_jobs.refresh(spark, tiny_dir, partition_marts=True)
+    yearly = read_stored(spark, "yearly_mart").select(*layers["yearly_mart"].columns)
+    reordered = yearly.select("year", "data_source", "scope", "category_type", "category", "metric_name",
+                              "value", "aggregation_method", "unit")
+    assert sorted(map(tuple, reordered.collect()), key=str) == plain
+    capsys.readouterr()
+    read_stored(spark, "yearly_mart").filter("year = 2020").explain(mode="formatted")
+    assert "PartitionFilters: [isnotnull(year" in capsys.readouterr().out
+    mart_jobs.refresh(spark, tiny_dir)
