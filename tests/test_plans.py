@@ -51,3 +51,11 @@ def test_header_rows_reach_the_cell_scan(spark, tiny_dir, capsys):
 def test_top_hits_limit_each_sheet_before_the_shuffle(spark, tiny_dir, capsys):
     plan = _plan(workbooks.top_hits_per_sheet(spark, tiny_dir), capsys)
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_release_pairs_are_folded_without_a_join(spark, tiny_dir, capsys):
+    raw = RawTables(spark, tiny_dir)
+    plan = _plan(releases.reconcile(raw.indicator_obs, indicators.OVERLAPS), capsys)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
+    tree = plan.split("\n\n")[0]
+    assert tree.count("Exchange (") == len(indicators.OVERLAPS)
