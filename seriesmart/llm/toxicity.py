@@ -1,9 +1,11 @@
 """Toxicity scores from class-conditional Kneser-Ney character models.
 
 One interpolated Kneser-Ney model is trained on toxic texts and one on ordinary texts. Both back off
-to the same continuation counts, taken from all training texts, so an expression that neither class
-has seen says nothing about the class. A text's score compares its two log-likelihoods per
-character. Character models also know the stems and prefixes of words they have never seen.
+to the same model of all training texts, so an expression that is too rare to tell the classes apart
+says nothing about them. Character models also know the stems and prefixes of words they have never
+seen. Most words of a toxic text are ordinary ones, so each word of the toxic model counts as a
+mixture: an ordinary word, or with a small chance a toxic one. A text's score compares the two
+log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -19,23 +21,27 @@ from seriesmart.llm.rows import map_rows, text_of
 from seriesmart.session import materialize
 
 #: Characters in an n-gram, each folded to so many bits.
-ORDER, BITS = 6, 10
+ORDER, BITS = 4, 10
 DISCOUNT = 0.75
-#: N-grams seen less often in training are left to the backoff.
+#: N-grams seen less often in training are left out.
 MIN_COUNT = 2
+#: Chance of a toxic word in a toxic text.
+TOXIC_WORDS = 0.01
 #: Labelled texts of each class that training reads at most.
 MAX_TEXTS = 10_000
 #: The model is a table of fixed size: an n-gram's slot and its check value are remainders.
-SLOTS, TAGS = 4194301, 65521
-CONTEXT = 1 << ORDER * BITS
-_CODES = np.arange(1 << 16, dtype=np.int64)
-_CODES = np.where(_CODES < 33, 32, np.where(_CODES < 1 << BITS, _CODES, 512 + _CODES % 511))
+SLOTS, TAGS = 2097143, 65521
+CHUNK = 1 << 20
+BLANK = 32
+#: Letters by code point, folded to the range; all else is blank.
+CODES = np.array([code if chr(code).isalpha() else BLANK for code in range(1 << 16)], np.int64)
+CODES = np.where(CODES < 1 << BITS, CODES, 512 + CODES % 511)
 
 
 def ngrams(text: str) -> np.ndarray:
     """The n-gram that ends at each character, as one integer."""
     points = np.frombuffer((" " * (ORDER - 1) + text.lower()).encode("utf-32-le"), "<u4")
-    codes = _CODES[np.minimum(points, len(_CODES) - 1)]
+    codes = CODES[np.minimum(points, len(CODES) - 1)]
     count = len(codes) - ORDER + 1
     keys = codes[:count].copy()
     for at in range(1, ORDER):
@@ -51,21 +57,22 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _word_ratios(self, text: str) -> np.ndarray:
+        """Toxic against ordinary log-likelihood of every word."""
+        keys = ngrams(text + " ")
         slots = keys % SLOTS
-        return self.tags[slots] == keys % TAGS, self.ratios[slots]
+        sums = np.cumsum(np.where(self.tags[slots] == keys % TAGS, self.ratios[slots], 0), dtype=np.float64)
+        ends = np.flatnonzero(keys & ((1 << BITS) - 1) == BLANK)
+        return np.diff(sums[ends], prepend=0.0)[np.diff(ends, prepend=-1) > 1]
 
     def ratio(self, text: str) -> float:
-        """Toxic against ordinary log-likelihood per character."""
-        keys = ngrams(text)
-        total = 0.0
-        for at in range(0, len(keys), 1 << 16):
-            part = keys[at:at + (1 << 16)]
-            known, ratios = self._find(part)
-            total += ratios[known].sum(dtype=np.float64)
-            known, ratios = self._find((part[~known] >> BITS) | CONTEXT)
-            total += ratios[known].sum(dtype=np.float64)
-        return total / max(len(keys), 1)
+        """Log-likelihood of a toxic against an ordinary text, per word."""
+        total, count = 0.0, 0
+        for at in range(0, len(text), CHUNK):
+            words = self._word_ratios(text[at:at + CHUNK])
+            total += np.log1p(TOXIC_WORDS * np.expm1(np.minimum(words, 20))).sum()
+            count += len(words)
+        return total / max(count, 1)
 
     def score(self, text: str) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.ratio(text) + self.offset, -500, 500))))
@@ -86,34 +93,32 @@ def sample_labels(labels: DataFrame, id_col: str, label_col: str, most: int = MA
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame:
-    """(key, count, ratio) of every n-gram and, marked by ``CONTEXT``, of every context, from class counts."""
-    low_mask = (1 << (ORDER - 1) * BITS) - 1
+    """(key, count, ratio) of every n-gram, from its number of occurrences in each class."""
+    classes = ("toxic", "plain")
     counts = counts.select(
-        "*", F.shiftright("key", BITS).alias("context"), F.col("key").bitwiseAND(low_mask).alias("low")
-    ).withColumn("low_context", F.shiftright("low", BITS))
+        "*", (F.col("toxic") + F.col("plain")).alias("both"), F.shiftright("key", BITS).alias("context"),
+        F.col("key").bitwiseAND((1 << (ORDER - 1) * BITS) - 1).alias("low"),
+    )
     contexts = counts.groupBy("context").agg(
-        *(F.sum(name).alias(f"{name}_all") for name in ("toxic", "plain")),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in ("toxic", "plain")),
+        *(F.sum(name).alias(f"{name}_all") for name in (*classes, "both")),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in (*classes, "both")),
     )
-    shared = counts.groupBy("low", "low_context").agg(F.count("*").alias("before"))
-    totals = shared.groupBy("low_context").agg(F.sum("before").alias("before_all"), F.count("*").alias("before_kinds"))
-
-    def backoff(name: str):
-        return F.when(F.col(f"{name}_all") > 0, DISCOUNT * F.col(f"{name}_kinds") / F.col(f"{name}_all")).otherwise(1.0)
+    # Shorter n-grams count by how many different characters precede them.
+    shorter = counts.groupBy("low").agg(F.count("*").alias("before")).withColumn("low_context", F.shiftright("low", BITS))
+    totals = shorter.groupBy("low_context").agg(F.sum("before").alias("before_all"), F.count("*").alias("before_kinds"))
+    continued = (F.col("before") - DISCOUNT + DISCOUNT * F.col("before_kinds") / (1 << BITS)) / F.col("before_all")
 
-    def likelihood(name: str):
-        seen = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{name}_all"), F.lit(1))
-        return seen + backoff(name) * F.col("continued")
+    def likelihood(name: str, backoff):
+        seen = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{name}_kinds") * backoff
+        return F.when(F.col(f"{name}_all") > 0, seen / F.col(f"{name}_all")).otherwise(backoff)
 
-    continued = (F.col("before") - DISCOUNT + DISCOUNT * F.col("before_kinds") / (1 << BITS)) / F.col("before_all")
-    full = (
-        counts.join(contexts, "context").join(shared.drop("low_context"), "low").join(totals, "low_context")
-        .withColumn("continued", continued)
-        .select("key", (F.col("toxic") + F.col("plain")).alias("count"), F.log(likelihood("toxic") / likelihood("plain")).alias("ratio"))
+    return (
+        counts.join(contexts, "context").join(shorter, "low").join(totals, "low_context")
+        .withColumn("shared", likelihood("both", continued))
+        .select("key", F.col("both").alias("count"), F.log(
+            likelihood("toxic", F.col("shared")) / likelihood("plain", F.col("shared"))
+        ).alias("ratio"))
     )
-    return full.union(contexts.select(
-        F.col("context").bitwiseOR(F.lit(CONTEXT)), F.col("toxic_all") + F.col("plain_all"), F.log(backoff("toxic") / backoff("plain"))
-    ))
 
 
 def train(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
@@ -147,7 +152,7 @@ def train(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col:
     kept = _log_ratios(counts).groupBy((F.col("key") % SLOTS).cast("int").alias("slot")).agg(
         F.max(F.struct("count", (F.col("key") % TAGS).cast("int").alias("tag"), F.col("ratio").cast("float").alias("ratio"))).alias("best")
     ).select("slot", "best.tag", "best.ratio").toArrow()
-    model = ToxicityModel(np.full(SLOTS, 65535, np.uint16), np.zeros(SLOTS, np.float32))
+    model = ToxicityModel(np.full(SLOTS, TAGS, np.uint16), np.zeros(SLOTS, np.float32))
     slots = kept["slot"].to_numpy()
     model.tags[slots], model.ratios[slots] = kept["tag"].to_numpy(), kept["ratio"].to_numpy()
 
