@@ -116,7 +116,10 @@ def drop_repeated_lines(
     each = lines.select("row", "id", F.explode(F.array_distinct(F.arrays_zip("marks", "words"))).alias("line")).select(
         "row", "id", F.col("line.marks").alias("mark"), F.col("line.words").alias("words")
     )
-    shared = each.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    # Stored first, so that the join can split a line that a large share of the documents has.
+    shared = materialize(
+        each.groupBy("mark").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    )
     pairs = (
         each.join(shared.select("mark", "first"), "mark").filter("first < id")
         .groupBy("row", "first").agg(F.sum("words").alias("words")).filter(F.col("words") >= min_words)

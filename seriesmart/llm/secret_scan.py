@@ -78,9 +78,11 @@ def scan_secrets(
     spans = scanned.select("row", "owner", "repository", F.explode("spans").alias("span")).select("*", "span.value")
     owners = spans.select("value", "owner").distinct().groupBy("value").agg(F.count("*").alias("owners"))
     places = spans.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
+    # Stored first, so that the join can split a value that a large share of the rows holds.
+    spread = materialize(owners.join(places, "value"))
     live = F.col("owners") < example_owners
     judged = (
-        spans.join(owners, "value").join(places, "value")
+        spans.join(spread, "value")
         .filter(live | (F.col("span.kind") != "loose"))
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
             F.col("span.start").alias("start"),
