@@ -104,19 +104,22 @@ def group_copies(
     same = ["mark", "bytes"]
     repeated = rows.groupBy(same).count().filter("count > 1").select(same)
     # Equal chunks collapse before they are shuffled; a place with two different chunks is a collision.
-    mixed = (
+    mixed = materialize(
         map_rows(texts.select("text"), chunks, "mark bigint, bytes bigint, number bigint, chunk binary")
         .join(repeated.hint("shuffle_hash"), same, "left_semi")
         .groupBy(*same, "number", "chunk").agg(F.lit(1).alias("one"))
         .groupBy(*same, "number").count().filter("count > 1")
         .select(*same).distinct().withColumn("mixed", F.lit(True))
     )
-    keyed = rows.join(mixed, same, "left").withColumn("variant", F.when(F.col("mixed"), F.col("text_sha256")).otherwise(""))
-    group = [*same, "variant"]
-    best = keyed.groupBy(group).agg(
+    group = list(same)
+    if not mixed.isEmpty():  # equal fingerprints of different texts: their digests tell them apart
+        rows = rows.join(mixed, same, "left").withColumn("variant", F.when(F.col("mixed"), F.col("text_sha256")).otherwise(""))
+        group.append("variant")
+    # Stored first, so that the join can split the largest groups.
+    best = materialize(rows.groupBy(group).agg(
         F.min(F.struct((-F.col("points")).alias("fewer"), F.col("id"))).alias("best"), F.count("*").alias("group_size")
-    )
-    return keyed.join(best, group).select(
+    ))
+    return rows.join(best, group).select(
         F.col("id").alias(id_col), F.col("best.id").alias("keep_id"), "group_size",
         F.col("id").eqNullSafe(F.col("best.id")).alias("kept"), "text_sha256",
     )
