@@ -175,9 +175,12 @@ def near_duplicates(
     )
     first = materialize(first.select("key", "first.*"))
     banded = first.filter("id is not null").select("id", "n_shingles", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other")).filter("leader <> other")
+    # Summaries are stored before they are joined back, so that the joins can split the largest groups.
+    leaders = materialize(
+        banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other")).filter("leader <> other")
+    )
     members = materialize(banded.join(leaders, "band").select("leader", "id", "n_shingles").distinct())
-    blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    blocks = materialize(members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")))
     own = F.pmod(F.xxhash64("id"), "blocks")
     placed = members.join(blocks, "leader").withColumn("own", own)
     # A group's leader is in all of its blocks and so ties them together.
@@ -223,9 +226,9 @@ def near_duplicates(
         ).filter("block <> guest")
         edges = edges.union(linked(hosts.union(visits)).select("a", "b"))
     found = connected_components(edges)
-    owner = first.select("key", F.col("id").alias("node")).join(found, "node", "left").select(
+    owner = materialize(first.select("key", F.col("id").alias("node")).join(found, "node", "left").select(
         "key", F.coalesce("component", "node").alias("component_id")
-    )
+    ))
     return rows.join(owner, "key", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
