@@ -79,7 +79,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Delete from every text the blocks of lines that it repeats from earlier documents.
 
-    Returns every input column and row, with the text column changed, plus ``lines_deleted``.
+    Returns every input column and row, with the text column changed, plus ``lines_deleted`` (replaced
+    if it is there already).
     Documents are ordered by id. Lines are equal if they are so without outer white space; blank
     lines never count and stay. A document overlaps with an earlier one if at least ``min_words``
     words are in lines that the earlier one was first to hold. Rows with a null id, and null and
@@ -138,6 +139,7 @@ def drop_repeated_lines(
         deleted.select(F.col("row").alias("__row"), F.col("deleted").alias("__deleted")).hint("shuffle_hash"), "__row", "left"
     )
     return joined.select(
-        *(F.when(F.col("__deleted").isNotNull(), new).otherwise(F.col(text_col)).alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns),
+        *(F.when(F.col("__deleted").isNotNull(), new).otherwise(F.col(text_col)).alias(text_col) if name == text_col else F.col(f"`{name}`")
+          for name in docs.columns if name != "lines_deleted"),
         F.when(F.col("__deleted").isNull(), 0).otherwise(F.size("__deleted")).cast("long").alias("lines_deleted"),
     )

@@ -185,7 +185,7 @@ def fit_logistic(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
     """Add the probability that each text is toxic, from its text alone; all rows and columns stay.
 
-    A null text scores like an empty one.
+    A null text scores like an empty one. An existing column of that name is replaced.
     """
 
     @F.pandas_udf("double")
