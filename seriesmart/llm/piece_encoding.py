@@ -122,6 +122,7 @@ class PieceEncoder:
 
     def normalise(self, text: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The text that is cut into pieces, with the source bytes of each of its bytes."""
+        source_bytes = len(text)
         text, begins, ends = self.map.apply(text)
         blank = np.frombuffer(text, np.uint8) == 32
         if self.trim and len(text):
@@ -130,14 +131,14 @@ class PieceEncoder:
                 keep[last] = False
             text = np.frombuffer(text, np.uint8)[keep].tobytes()
             begins, ends, blank = begins[keep], ends[keep], blank[keep]
-        if not text:
-            return b"", begins[:0], ends[:0]
+        if not text and (self.trim or not source_bytes):
+            return b"", begins, ends
         mark = SPACE_MARK if self.escape else b" "
         if self.escape:
             widths = np.where(blank, len(mark), 1)
             text, begins, ends = text.replace(b" ", mark), np.repeat(begins, widths), np.repeat(ends, widths)
         if self.prefix:
-            none = np.full(len(mark), begins[0], np.int32)
+            none = np.full(len(mark), begins[0] if len(begins) else 0, np.int32)
             text, begins, ends = mark + text, np.concatenate([none, begins]), np.concatenate([none, ends])
         return text, begins, ends
 
