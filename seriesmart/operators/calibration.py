@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import safe_ratio
 from seriesmart.operators.reshape import within
+from seriesmart.session import store
 
 SLOTS = (1, 2, 3, 4, 5)
 ROLE_NAME = "role_name"
@@ -141,14 +142,18 @@ def anchor_factors(staged: DataFrame, groups: DataFrame) -> DataFrame:
 
 def group_factors(staged: DataFrame, groups: DataFrame) -> DataFrame:
     """Factor of every configured group: exactly 1.0 for base and stand-alone groups, the
-    anchor ratio for rescaled groups, null for groups with no role. One row per group."""
+    anchor ratio for rescaled groups, null for groups with no role. One row per group.
+
+    The factors are computed at once and stored, so that Spark knows their size when it joins the
+    long series to them, and does not shuffle the series if they are few.
+    """
     rescaled = anchor_factors(staged, groups).select("export_id", F.col("factor").alias("ratio"))
     g = groups.select("export_id", "role").join(rescaled, "export_id", "left")
     factor = (
         F.when(F.col("role").isin(BASE, STANDALONE), F.lit(1.0))
         .when(F.col("role") == RESCALED, F.col("ratio"))
     )
-    return g.select("export_id", "role", factor.alias("adjustment_factor"))
+    return store(g.select("export_id", "role", factor.alias("adjustment_factor")), "group-factors")
 
 
 def apply_factors(staged: DataFrame, factors: DataFrame) -> DataFrame:
@@ -174,7 +179,7 @@ def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "nu
 
     - ``"null"`` (default): that group's rows stay, with null factor and values; other groups
       are unaffected.
-    - ``"error"``: the job fails, naming up to 100 such groups.
+    - ``"error"``: the job fails, naming these groups.
     - ``"empty"``: the result is empty, as when the factor relation of a cross join is empty.
     """
     if on_missing_anchor not in ("null", "error", "empty"):
@@ -189,7 +194,7 @@ def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "nu
         return out
     missing = missing_anchor_groups(staged, groups).filter(F.col("reason").isin("no_base_anchor", "no_anchor_rows"))
     if on_missing_anchor == "error":
-        named = [r.export_id for r in missing.orderBy("export_id").limit(100).collect()]
+        named = [r.export_id for r in missing.orderBy("export_id").collect()]
         if named:
             raise ValueError(f"export groups without anchor rows: {named}")
         return out

@@ -2,8 +2,8 @@
 and keyword search over a table of decoded cells (one row per non-empty cell).
 
 Every step is a join or aggregate over the cell table, so workbooks are processed in parallel
-and one very large workbook is spread over many tasks by its cells. The small configuration
-tables (wanted sheets, entity rows) are either broadcast after a size check or inlined.
+and one very large workbook is spread over many tasks by its cells. Configuration tables (wanted
+sheets, entity rows) may have any size; Spark broadcasts them when they are small.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import MONTH_PATTERN, YEAR_PATTERN, month_from_headers, strip_outer_space
-from seriesmart.operators.reshape import bounded_broadcast, config_rows
+from seriesmart.operators.reshape import rows_as_array
 
 #: Sheet rows holding the year and month headings, and the column holding entity labels.
 YEAR_ROW, MONTH_ROW, LABEL_COL = 2, 4, 1
@@ -32,25 +32,19 @@ def absent_files(files: DataFrame, present: DataFrame) -> DataFrame:
     return files.select("path").join(present.select("path"), "path", "left_anti")
 
 
-def read_cells(cells: DataFrame, files: DataFrame, on_missing: str = "error",
-               max_named: int = 1000) -> DataFrame:
+def read_cells(cells: DataFrame, files: DataFrame, sheets: DataFrame, on_missing: str = "error") -> DataFrame:
     """Non-empty cells of every listed workbook.
 
-    A listed file without cells is absent. With ``on_missing="error"`` the job fails naming
-    the absent files (up to ``max_named`` of them, with the count of the rest); with ``"skip"``
-    they are left out.
+    A listed file without sheets is absent; one with only empty sheets is present. With
+    ``on_missing="error"`` the job fails naming every absent file; with ``"skip"`` they are left out.
     """
     if on_missing not in ("error", "skip"):
         raise ValueError("on_missing must be 'error' or 'skip'")
-    kept = listed_cells(cells, files)
     if on_missing == "error":
-        absent = absent_files(files, cells.select("path").distinct())
-        named = [r.path for r in absent.orderBy("path").limit(max_named).collect()]
+        named = [row.path for row in absent_files(files, sheets).orderBy("path").toLocalIterator()]
         if named:
-            total = absent.count()
-            more = f" and {total - len(named)} more" if total > len(named) else ""
-            raise FileNotFoundError(f"{total} listed workbook(s) are absent: {named}{more}")
-    return kept
+            raise FileNotFoundError(f"{len(named)} listed workbook(s) are absent: {named}")
+    return listed_cells(cells, files)
 
 
 def sheet_catalog(files: DataFrame, sheets: DataFrame, cells: DataFrame) -> DataFrame:
@@ -65,28 +59,19 @@ def sheet_catalog(files: DataFrame, sheets: DataFrame, cells: DataFrame) -> Data
     )
 
 
-def _targets(targets: DataFrame) -> list:
-    return config_rows(targets.select("wanted_sheet", "metric_name", "unit"))
-
-
 def resolve_sheets(files: DataFrame, sheets: DataFrame, targets: DataFrame) -> DataFrame:
     """Match each wanted sheet to each listed workbook's sheets after stripping outer white
     space on both sides; the matching sheet with the lowest index wins. One row per listed file
     with sheets and per wanted sheet; ``sheet`` and ``sheet_index`` are null without a match."""
-    wanted = _targets(targets)
     listed = sheets.join(files.select("path"), "path", "left_semi")
     target_df = targets.select("wanted_sheet", strip_outer_space("wanted_sheet").alias("_wanted_key"))
     matches = listed.select("path", "sheet", "sheet_index", strip_outer_space("sheet").alias("_wanted_key")).join(
-        bounded_broadcast(target_df), "_wanted_key"
+        target_df, "_wanted_key"
     ).groupBy("path", "wanted_sheet").agg(
         F.min_by("sheet", "sheet_index").alias("sheet"), F.min("sheet_index").alias("sheet_index")
     )
-    wanted_array = F.array(*[
-        F.struct(F.lit(r.wanted_sheet).alias("wanted_sheet"), F.lit(r.metric_name).alias("metric_name"),
-                 F.lit(r.unit).alias("unit"))
-        for r in wanted
-    ]) if wanted else F.array().cast("array<struct<wanted_sheet:string,metric_name:string,unit:string>>")
-    per_file = listed.select("path").distinct().select("path", F.inline(wanted_array))
+    wanted = rows_as_array(targets.select("wanted_sheet", "metric_name", "unit"))
+    per_file = listed.select("path").distinct().select("path", F.inline(wanted))
     return per_file.join(matches, ["path", "wanted_sheet"], "left").select(
         "path", "wanted_sheet", "sheet", "sheet_index", "metric_name", "unit"
     )
@@ -97,14 +82,11 @@ def layout_violations(resolved: DataFrame, cells: DataFrame, entity_rows: DataFr
     """Resolved sheets whose entity label cell is missing, numeric, or holds, once stripped,
     another label than expected. ``found`` is the cell text as stored, null when missing or
     numeric."""
-    expected = config_rows(entity_rows.select("row", "occupation_name"))
-    rows = F.array(*[F.struct(F.lit(r.row).alias("row"), F.lit(r.occupation_name).alias("expected"))
-                     for r in expected]) if expected else F.array().cast("array<struct<row:int,expected:string>>")
+    expected = rows_as_array(entity_rows.select("row", F.col("occupation_name").alias("expected")))
     checked = resolved.filter(F.col("sheet").isNotNull()).select("path", "sheet").distinct().select(
-        "path", "sheet", F.inline(rows)
+        "path", "sheet", F.inline(expected)
     )
-    label_rows = [r.row for r in expected]
-    labels = cells.filter((F.col("col") == label_col) & F.col("row").isin(label_rows)).select(
+    labels = cells.filter(F.col("col") == label_col).select(
         "path", "sheet", "row", F.col("text").alias("found"))
     joined = checked.join(labels, ["path", "sheet", "row"], "left")
     bad = F.col("found").isNull() | (strip_outer_space("found") != strip_outer_space("expected"))
@@ -147,11 +129,8 @@ def header_months(cells: DataFrame, year_row: int = YEAR_ROW, month_row: int = M
 
 
 def _at_entity_rows(cells: DataFrame, entity_rows: DataFrame) -> DataFrame:
-    """Cells of the entity rows with the label expected there. The row numbers are inlined as a
-    filter that reaches the Parquet scan; the labels come from a broadcast of the small table."""
-    rows = [r.row for r in config_rows(entity_rows.select("row"))]
-    entity = bounded_broadcast(entity_rows.select("row", "occupation_name"))
-    return cells.filter(F.col("row").isin(rows)).join(entity, "row")
+    """Cells of the entity rows with the label expected there."""
+    return cells.join(entity_rows.select("row", "occupation_name"), "row")
 
 
 def extract_crosstab(cells: DataFrame, entity_rows: DataFrame, months: DataFrame | None = None) -> DataFrame:
@@ -177,7 +156,7 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     values = _at_entity_rows(cells, entity_rows).join(good, ["path", "sheet"]).join(months, ["path", "sheet", "col"])
     file_info = files.select("path", F.col("release_id").alias("source_file"), "office_code")
     periods = manifest.select(F.col("release_id").alias("source_file"), "start_month", "end_month")
-    dated = values.join(file_info, "path").join(bounded_broadcast(periods), "source_file")
+    dated = values.join(file_info, "path").join(periods, "source_file")
     trusted = dated.filter(F.col("month").between(F.col("start_month"), F.col("end_month")))
     return trusted.select(
         "month", "office_code", "occupation_name", "metric_name", F.col("number").alias("value"), "unit", "source_file"

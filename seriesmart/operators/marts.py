@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
-from seriesmart.operators.reshape import bounded_broadcast, stack, within
+from seriesmart.operators.reshape import stack, within
 
 #: Mart labels: search-interest source, job-statistics source, the search-interest metric
 #: (検索関心指数, "search-interest index") and its unit, and the indicators' category type.
@@ -59,7 +59,7 @@ def yearly_mart(monthly: DataFrame, method: str = "AVG", methods: DataFrame | No
     ``AVG`` is the unweighted mean of the non-null monthly values (partial years as they are);
     ``SUM`` their sum. A null grouping value forms its own group. With ``methods``, a table of
     ``metric_name`` and ``aggregation_method`` such as the metric master, each listed metric uses
-    its own method and the others use ``method``; the small table is broadcast after a size check.
+    its own method and the others use ``method``.
     """
     default = method.upper()
     if default not in _AGGREGATES:
@@ -69,7 +69,7 @@ def yearly_mart(monthly: DataFrame, method: str = "AVG", methods: DataFrame | No
         return monthly.groupBy(*YEARLY_KEY).agg(agg("value").alias("value")).select(
             *YEARLY_KEY[:-1], "value", F.lit(default).alias("aggregation_method"), "unit"
         )
-    table = bounded_broadcast(methods.select("metric_name", F.upper("aggregation_method").alias("_method")))
+    table = methods.select("metric_name", F.upper("aggregation_method").alias("_method"))
     tagged = monthly.join(table, "metric_name", "left").withColumn(
         "aggregation_method", F.coalesce(F.col("_method"), F.lit(default)))
     grouped = tagged.groupBy(*YEARLY_KEY, "aggregation_method").agg(

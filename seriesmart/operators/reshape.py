@@ -13,8 +13,6 @@ from typing import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest configuration table (targets, layouts, manifests) inlined or broadcast by row count.
-SMALL_TABLE_ROWS = 100_000
 
 
 def as_date(value) -> Column:
@@ -76,22 +74,9 @@ def pivot_metrics(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, str]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def config_rows(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> list:
-    """Collect a small configuration table after checking that it is small.
+def rows_as_array(df: DataFrame) -> Column:
+    """All rows of a small configuration table as one array of structs, for ``inline``.
 
-    Used for fixed-size tables (wanted sheets, layouts) whose rows become literals in a plan.
-    Raises when the table holds more than ``max_rows`` rows, instead of flooding the driver.
+    A scalar subquery, so Spark computes it on the executors and gives it to every row.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"configuration table has more than {max_rows} rows")
-    return rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows; otherwise leave the join to Spark.
-
-    Beyond the bound Spark plans a shuffled join, with adaptive skew handling.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df.agg(F.collect_list(F.struct(*df.columns))).scalar()

@@ -11,11 +11,17 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+#: Common table expressions that go before every statement naming this file.
+SHARED_LAYERS = "shared/mart_layers.sql"
 
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating the result of job ``name`` over views named like the raw tables."""
-    return (_HERE / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    text = (_HERE / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    if SHARED_LAYERS not in text:
+        return text
+    layers = (_HERE / "sql" / SHARED_LAYERS).read_text(encoding="utf-8")
+    return f"{layers}\n{text}"
 
 
 def reference_sql_names() -> list[str]:

@@ -194,6 +194,15 @@ def wide_rows_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def wide_view_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the wide view and the nulls in each of its columns."""
+    counts = quality.null_counts(wide_rows(RawTables(spark, base_dir).indicator_obs))
+    return counts.withColumnRenamed("active_job_opening_to_applicant_ratio_nulls", "ratio_nulls").select(
+        "total_rows", *(f"{name}_nulls" for name in (
+            "month", "year", "office_code", "occupation_name", "new_job_openings", "active_job_openings", "ratio"))
+    )
+
+
 def wide_yearly_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly mean of each wide column per office and occupation; the ratio is averaged too."""
     wide = wide_rows(RawTables(spark, base_dir).indicator_obs)

@@ -44,6 +44,7 @@ JOBS = {
     "first_rows": ind.first_rows,
     "unified_rows_by_year": ind.unified_rows_by_year,
     "wide_rows_by_year": ind.wide_rows_by_year,
+    "wide_view_null_counts": ind.wide_view_null_counts,
     # marts
     "monthly_mart": marts.monthly_mart,
     "yearly_mart": marts.yearly_mart,
@@ -56,6 +57,9 @@ JOBS = {
     "profile_tables": marts.profile_tables,
     "profile_groups": marts.profile_groups,
     "profile_marts": marts.profile_marts,
+    "profile_yearly_groups": marts.profile_yearly_groups,
+    "yearly_values_by_method": marts.yearly_values_by_method,
+    "duplicate_mart_keys": marts.duplicate_mart_keys,
     "table_row_counts": marts.table_row_counts,
     "refresh_marts": marts.refresh_marts,
     "audit_layers": marts.audit_layers,
@@ -77,5 +81,6 @@ JOBS = {
     # raw layer
     "scan_wide_exports": rl.scan_wide_exports,
     "scan_long_observations": rl.scan_long_observations,
+    "external_observation_table": rl.external_observation_table,
     "stream_observation_files": rl.stream_observation_files,
 }

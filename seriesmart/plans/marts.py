@@ -138,6 +138,40 @@ def profile_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.mart_profile(monthly, marts.yearly_mart(monthly))
 
 
+def profile_yearly_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source and category type of the yearly mart: rows, categories, metrics and years covered."""
+    return yearly_rows(RawTables(spark, base_dir)).groupBy("data_source", "category_type").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("category").alias("distinct_categories"),
+        F.count_distinct("metric_name").alias("distinct_metrics"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+    ).orderBy("data_source", "category_type")
+
+
+def yearly_values_by_method(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly values of the monthly mart, each metric aggregated as the metric master says."""
+    raw = RawTables(spark, base_dir)
+    return marts.yearly_mart(monthly_rows(raw), methods=raw.metric_master)
+
+
+def duplicate_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys that more than one row of the calibrated series, the monthly or the yearly mart holds."""
+    raw = RawTables(spark, base_dir)
+    monthly = monthly_rows(raw)
+    calibrated = calibrated_series(raw).select(
+        "month", F.col("family_id").cast("string").alias("scope"), F.col("keyword_type").alias("category_type"),
+        F.col("keyword").alias("category"),
+    )
+    mart_key = ["data_source", "scope", "category_type", "category", "metric_name"]
+    found = stack(*[
+        quality.duplicate_keys(df, keys).withColumn("table_name", F.lit(name)) for name, df, keys in (
+            ("calibrated_series", calibrated, calibrated.columns),
+            ("monthly_mart", monthly, ["month", *mart_key]),
+            ("yearly_mart", marts.yearly_mart(monthly), ["year", *mart_key]),
+        )
+    ], pad=True)
+    return found.select("table_name", "month", "year", *mart_key, "row_count")
+
+
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of every raw table, in one labelled result."""
     raw = RawTables(spark, base_dir)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from seriesmart.sources.catalog import replace_table
+from seriesmart.sources.catalog import parquet_source, publish_view, register_parquet_table, replace_table
 from seriesmart.sources.files import read_long_observations, read_wide_exports
 from seriesmart.sources.tables import INDICATOR_OBS, RawTables
 from seriesmart.streaming.landing import land_files
@@ -25,7 +27,18 @@ def scan_long_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_observation_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the observation files (``indicator_obs*.parquet`` in ``base_dir``) into the
-    ``landed_indicator_obs`` table as they arrive, resuming after a stop without loss or repetition."""
+    """Land the observation files (``indicator_obs*.parquet`` in ``base_dir``) as they arrive, resuming
+    after a stop without loss or repetition. Every folder has a landed table of its own."""
     source = f"{base_dir.rstrip('/')}/indicator_obs*.parquet"
-    return land_files(spark, source, INDICATOR_OBS, "landed_indicator_obs")
+    return land_files(spark, source, INDICATOR_OBS, f"landed_indicator_obs_{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+
+
+def external_observation_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Register the stored observations, where they are, as ``indicator_obs_files`` and, with the
+    month as text, as the view ``indicator_obs_external``, which lists the files anew at each read."""
+    path = RawTables(spark, base_dir).path("indicator_obs")
+    register_parquet_table(spark, "indicator_obs_files", path, INDICATOR_OBS)
+    columns = ", ".join(
+        "date_format(month, 'yyyy-MM-dd') AS month" if name == "month" else name for name in INDICATOR_OBS.fieldNames()
+    )
+    return publish_view(spark, "indicator_obs_external", f"SELECT {columns} FROM {parquet_source(path)}")

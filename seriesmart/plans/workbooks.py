@@ -21,11 +21,11 @@ SEARCH_KEYWORDS = ("新規求人", "有効求人", "有効求人倍率", "情報
 HITS_PER_SHEET = 30
 
 
-def scan_workbook_cells(spark: SparkSession, base_dir: str, on_missing: str = "skip") -> DataFrame:
-    """Non-empty cells of every listed workbook; absent files are skipped (or, with
-    ``on_missing="error"``, fail the job naming them)."""
+def scan_workbook_cells(spark: SparkSession, base_dir: str, on_missing: str = "error") -> DataFrame:
+    """Non-empty cells of every listed workbook; absent files fail the job, which
+    names them all (or, with ``on_missing="skip"``, are left out)."""
     raw = RawTables(spark, base_dir)
-    return crosstab.read_cells(raw.sheet_cells, raw.workbook_files, on_missing).select(
+    return crosstab.read_cells(raw.sheet_cells, raw.workbook_files, raw.workbook_sheets, on_missing).select(
         "path", "sheet", "sheet_index", "row", "col", "address", "text", "number"
     )
 

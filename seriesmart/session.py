@@ -72,6 +72,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def store(df, label: str):
+    """Write ``df`` as Parquet to a new folder in the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint, the stored table has a size that Spark knows when it plans a join.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder (not created)."""
     base = ensure_checkpoint_dir(spark).rstrip("/")

@@ -1,20 +1,20 @@
 """Stored tables and views in the session catalog.
 
 Stored tables are external Parquet tables under the shared output root, one folder per table.
-Replacing a table overwrites its folder and re-registers it, so data and schema are both
+Replacing a table writes a new folder and then points the table there, so data and schema are both
 replaced and a repeated or restarted run converges to the same table. Views are stored as SQL
 text, so they are evaluated each time they are read.
 """
 
 from __future__ import annotations
 
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from seriesmart.session import database, materialize, output_root
+from seriesmart.session import database, output_root
 
 
 def _quote(name: str) -> str:
@@ -44,26 +44,21 @@ def table_location(spark: SparkSession, name: str) -> str:
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``df`` as table ``name``, replacing earlier data and schema; return the stored table.
 
-    The write is a full overwrite of the table's folder, which is not atomic: a run that stopped
-    midway is repaired by running it again. A query that reads the table it replaces is first
-    computed once into the shared checkpoint folder, since Spark cannot overwrite files it reads.
+    The rows go to a new folder, and the table is pointed there once they are complete. A write that
+    fails leaves the earlier table as it was, and ``df`` may read the table it replaces. Folders of
+    earlier versions stay, for queries that still read them.
     """
     spark = df.sparkSession
     full = qualified(spark, name)
-    try:
-        _overwrite(df, full, table_location(spark, name), partition_by)
-    except AnalysisException as exc:
-        if "UNSUPPORTED_OVERWRITE" not in (exc.getCondition() or ""):
-            raise
-        _overwrite(materialize(df), full, table_location(spark, name), partition_by)
-    return spark.table(full)
-
-
-def _overwrite(df: DataFrame, full: str, location: str, partition_by: Sequence[str]) -> None:
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+    location = f"{table_location(spark, name)}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(location)
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet {parts} LOCATION '{_sql_text(location)}'")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(full)
+        spark.catalog.recoverPartitions(full)
+    return spark.table(full)
 
 
 def read_stored(spark: SparkSession, name: str) -> DataFrame:
@@ -85,6 +80,14 @@ def parquet_source(path: str) -> str:
     return "parquet.`" + path.replace("`", "``") + "`"
 
 
+def register_parquet_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Drop and register an external table over Parquet files at ``location``; the files stay."""
+    full = qualified(spark, name)
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING parquet LOCATION '{_sql_text(location)}'")
+
+
 def register_csv_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
                        options: dict | None = None) -> DataFrame:
     """Drop and register a schema-on-read CSV table over a folder; dropping keeps the files.

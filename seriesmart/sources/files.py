@@ -29,26 +29,33 @@ def _as_list(paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rename and cast columns to a declared schema by their position.
+def _stored_columns(spark: SparkSession, paths, fmt: str) -> list[str]:
+    """Column names of self-describing files."""
+    return spark.read.format(fmt).load(_as_list(paths)).columns
 
-    Casts run in ANSI mode, so a value that does not fit its declared type fails the job.
+
+def read_by_position(spark: SparkSession, paths, fmt: str, schema: T.StructType) -> DataFrame:
+    """Read self-describing files whose columns have the declared types in the declared order.
+
+    Nothing is cast: a stored column of another type fails the job.
     """
-    if len(df.columns) != len(schema.fields):
-        raise ValueError(f"expected {len(schema.fields)} columns, found {len(df.columns)}: {df.columns}")
-    return df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+    names = _stored_columns(spark, paths, fmt)
+    if len(names) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, found {len(names)}: {names}")
+    stored = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, schema.fields)])
+    return spark.read.schema(stored).format(fmt).load(_as_list(paths)).toDF(*schema.fieldNames())
 
 
 def read_wide_exports(spark: SparkSession, paths, fmt: str = "csv", schema: T.StructType = TREND_EXPORTS) -> DataFrame:
     """Load wide export rows, binding columns by position under a declared schema.
 
     Export headers hold display labels, so names are never used: for CSV the declared schema
-    is enforced over the header; for self-describing formats columns are renamed and cast by
-    position.
+    is enforced over the header; for self-describing formats columns are renamed by position and
+    must have the declared types.
     """
     if fmt == "csv":
         return spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "true").schema(schema).csv(_as_list(paths))
-    return bind_by_position(spark.read.format(fmt).load(_as_list(paths)), schema)
+    return read_by_position(spark, paths, fmt, schema)
 
 
 def read_long_observations(spark: SparkSession, paths, fmt: str = "csv",
@@ -56,10 +63,13 @@ def read_long_observations(spark: SparkSession, paths, fmt: str = "csv",
     """Load long observations with a declared schema bound by column name.
 
     For CSV the header names are checked against the schema (a byte-order mark before the first
-    name is dropped by the reader); values keep their spaces.
+    name is dropped by the reader); values keep their spaces. A missing column fails the job.
     """
     if fmt == "csv":
         return spark.read.options(**_CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(_as_list(paths))
+    missing = set(schema.fieldNames()) - set(_stored_columns(spark, paths, fmt))
+    if missing:
+        raise ValueError(f"columns missing from {paths}: {sorted(missing)}")
     return spark.read.format(fmt).schema(schema).load(_as_list(paths)).select(*schema.fieldNames())
 
 

@@ -228,4 +228,5 @@ def read_listed_workbooks(spark: SparkSession, files: DataFrame, folder: str, ro
     ``on_missing="skip"`` they are left out. Unlisted files are not returned. The listing is
     matched with a semi join, so paths never gather on the driver.
     """
-    return read_cells(read_workbook_cells(spark, folder, root=root), files, on_missing)
+    sheets = read_workbook_sheets(spark, folder, root=root)
+    return read_cells(read_workbook_cells(spark, folder, root=root), files, sheets, on_missing)

@@ -76,10 +76,26 @@ def test_extraction_skips_faulty_files_and_months_outside_the_period(spark):
 
 
 def test_read_cells_fails_naming_absent_files_unless_skipping(spark):
-    fl, _, ce, _, _ = _layout(spark)
+    fl, sh, ce, _, _ = _layout(spark)
     with pytest.raises(FileNotFoundError, match="gone.xlsx"):
-        ct.read_cells(ce, fl)
-    assert ct.read_cells(ce, fl, on_missing="skip").count() == ce.count()
+        ct.read_cells(ce, fl, sh)
+    assert ct.read_cells(ce, fl, sh, on_missing="skip").count() == ce.count()
+
+
+def test_a_workbook_with_only_empty_sheets_is_present(spark):
+    fl, sh = files(spark, [("blank.xlsx", "r1", "A")]), sheets(spark, [("blank.xlsx", "Sheet1", 0)])
+    assert ct.read_cells(_layout(spark)[2], fl, sh).count() == 0
+
+
+def test_configuration_tables_of_any_size(spark):
+    many = 100_001
+    fl, sh = files(spark, [("a.xlsx", "r1", "A")]), sheets(spark, [("a.xlsx", f" s{many - 1} ", 0)])
+    wanted = spark.range(many).selectExpr("concat('s', id) AS wanted_sheet", "'m' AS metric_name", "'u' AS unit")
+    found = ct.resolve_sheets(fl, sh, wanted)
+    assert found.count() == many and found.filter("sheet IS NOT NULL").first().wanted_sheet == f"s{many - 1}"
+    rows = spark.range(many).selectExpr("CAST(id + 1 AS INT) AS row", "concat('o', id) AS occupation_name")
+    ce = cells(spark, [("a.xlsx", f" s{many - 1} ", many, 1, f"o{many - 1}")])
+    assert ct.layout_violations(found, ce, rows).count() == many - 1
 
 
 def test_sheet_catalog_counts_empty_sheets(spark):

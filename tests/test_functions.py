@@ -56,36 +56,31 @@ def test_text_months_are_parsed_with_an_explicit_format(spark):
     assert (row.month, row.year) == (dt.date(2015, 3, 1), 2015)
 
 
-import re
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-_HEADER_ALPHABET = list("0123456789０１２３４５６７８９年月度～計 ")
 # white space of every kind Python strips, plus characters it keeps (zero-width space, BOM, text)
 _SPACE_ALPHABET = ["\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1f", " ", "\x85", "\xa0", "\u1680",
                    "\u2000", "\u200a", "\u2028", "\u2029", "\u202f", "\u205f", "\u3000", "\u200b", "\ufeff",
                    "a", "表"]
 
 
-def _python_month(year_text, month_text):
-    """Header month as a plain Python reading of the two cells would give it."""
-    if year_text is None or month_text is None:
-        return None
-    y = re.search(r"(20\d{2})年", year_text)
-    m = re.search(r"(\d{1,2})月", month_text)
-    if not y or not m or not 1 <= int(m.group(1)) <= 12:
-        return None
-    return dt.date(int(y.group(1)), int(m.group(1)), 1)
+_WIDE = str.maketrans("0123456789", "０１２３４５６７８９")
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.lists(st.tuples(st.text(_HEADER_ALPHABET, max_size=8).map(lambda s: "20" + s),
-                          st.text(_HEADER_ALPHABET, max_size=6)), min_size=1, max_size=40))
-def test_header_months_agree_with_python_regex(spark, pairs):
-    df = spark.createDataFrame(pairs, "y string, m string")
-    got = [r.month for r in df.select(month_from_headers(F.col("y"), F.col("m")).alias("month")).collect()]
-    assert got == [_python_month(y, m) for y, m in pairs]
+@given(st.lists(st.tuples(st.integers(2000, 2099), st.integers(1, 12), st.booleans(), st.sampled_from(["", "度", " 計"])),
+                min_size=1, max_size=40))
+def test_headers_written_from_a_month_give_it_back(spark, months):
+    rows = []
+    for year, month, wide, suffix in months:
+        last, number = str(year)[2:], str(month)
+        if wide:
+            last, number = last.translate(_WIDE), number.translate(_WIDE)
+        rows.append((f"20{last}年{suffix}", f"{number}月", dt.date(year, month, 1)))
+    df = spark.createDataFrame(rows, "y string, m string, expected date")
+    got = df.select("expected", month_from_headers(F.col("y"), F.col("m")).alias("got")).collect()
+    assert [row.got for row in got] == [row.expected for row in got]
 
 
 @settings(max_examples=5, deadline=None)

@@ -34,6 +34,14 @@ def test_no_pairwise_joins_and_no_python(spark, tiny_dir, capsys, name):
         assert operator not in plan, f"{name} plans {operator}"
 
 
+@pytest.mark.parametrize("name", ["calibrated_series", "monthly_mart", "yearly_mart"])
+def test_series_are_not_shuffled_to_meet_their_factors(spark, tiny_dir, capsys, name):
+    plan = _plan(BUILDERS[name](RawTables(spark, tiny_dir)), capsys)
+    shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0]]
+    assert "SortMergeJoin" not in plan and shuffles
+    assert not any("trend_value" in block or "v1" in block for block in shuffles)
+
+
 def test_period_and_columns_reach_the_export_scan(spark, tiny_dir, capsys):
     plan = _plan(search_interest.staged_series(RawTables(spark, tiny_dir)), capsys)
     scan = next(block for block in plan.split("\n\n") if "trend_exports.parquet" in block)
