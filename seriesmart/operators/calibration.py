@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesmart.functions.columns import safe_ratio
+from seriesmart.functions.columns import safe_ratio, strip_outer_space
 from seriesmart.operators.reshape import within
 from seriesmart.session import store
 
@@ -218,3 +218,22 @@ def missing_anchor_groups(staged: DataFrame, groups: DataFrame) -> DataFrame:
     )
     flagged = rows.filter(F.col("role").isNull() | ((F.col("role") == RESCALED) & factor.isNull()))
     return flagged.select("export_id", "family_id", reason.alias("reason"))
+
+
+def reconcile_labels(slots: DataFrame, groups: DataFrame) -> DataFrame:
+    """Compare the label lookup with each export's header line, by slot.
+
+    Header labels lose ideographic spaces, outer white space and a final ``: geo`` or ``: (geo)`` first.
+    """
+    headers = groups.select("export_id", "geo", F.posexplode("header").alias("slot", "text")).filter("slot > 0")
+    label = strip_outer_space(F.translate("text", "\u3000", " "))
+    plain = label
+    for ending in (F.concat(F.lit(": "), F.col("geo")), F.concat(F.lit(": ("), F.col("geo"), F.lit(")"))):
+        plain = F.when(F.endswith(label, ending), F.left(label, F.length(label) - F.length(ending))).otherwise(plain)
+    named = headers.select("export_id", "slot", plain.alias("header_label")).filter("header_label IS NOT NULL")
+    found = named.join(slots.select("export_id", "slot", "keyword", F.lit(True).alias("listed")), ["export_id", "slot"], "full")
+    status = (
+        F.when(F.col("listed").isNull(), "unlabelled").when(F.col("header_label").isNull(), "no_header")
+        .when(F.col("header_label") == F.col("keyword"), "same").otherwise("differs")
+    )
+    return found.select("export_id", "slot", "header_label", "keyword", status.alias("status"))

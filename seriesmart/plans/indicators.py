@@ -99,18 +99,16 @@ def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.null_counts(RawTables(spark, base_dir).indicator_obs, releases.OBSERVATION_COLUMNS)
 
 
-def check_expected_counts(spark: SparkSession, base_dir: str, only_expected_period: bool = False) -> DataFrame:
+def check_expected_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged (office, occupation, metric) combinations whose row count is not the expected
     156 months; every office present gets all three metrics, counting 0 for a missing one.
 
-    By default every staged row counts, whatever its month. With ``only_expected_period`` only
-    the rows of 2013-01 to 2025-12, the months the expectation is about, are counted.
+    Counted are the rows of 2013-01 to 2025-12, the months the expectation is about; an office is
+    expected there even if all its rows are earlier.
     """
     staged = staged_indicators(RawTables(spark, base_dir))
-    if only_expected_period:
-        staged = within(staged, "2013-01-01", "2025-12-01")
     keys = ["office_code", "occupation_name", "metric_name"]
-    actual = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("actual_rows"))
+    actual = within(staged, "2013-01-01", "2025-12-01").groupBy(*keys).agg(F.count(F.lit(1)).alias("actual_rows"))
     expected = staged.select("office_code").distinct().select(
         "office_code",
         F.lit(IT_OCCUPATION).alias("occupation_name"),

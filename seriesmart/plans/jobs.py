@@ -23,6 +23,7 @@ JOBS = {
     "series_completeness": si.series_completeness,
     "incomplete_years": si.incomplete_years,
     "export_load_duplicates": si.export_load_duplicates,
+    "reconcile_series_labels": si.reconcile_series_labels,
     # indicators
     "splice_releases": ind.splice_releases,
     "untrusted_rows": ind.untrusted_rows,
@@ -78,6 +79,7 @@ JOBS = {
     "top_hits_per_sheet": wb.top_hits_per_sheet,
     "ingest_workbooks": wb.ingest_workbooks,
     "export_release_csv": wb.export_release_csv,
+    "decode_workbooks": wb.decode_workbooks,
     # raw layer
     "scan_wide_exports": rl.scan_wide_exports,
     "scan_long_observations": rl.scan_long_observations,

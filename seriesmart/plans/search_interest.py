@@ -142,3 +142,10 @@ def export_load_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
         same = (F.col(f"{v}_n") == 0) | ((F.col(f"{v}_n") == F.col("row_count")) & (F.col(f"{v}_lo") == F.col(f"{v}_hi")))
         identical = identical & same
     return grouped.select("export_id", "month", "row_count", "load_count", identical.alias("identical"))
+
+
+def reconcile_series_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export slot's lookup label beside the one in the export's own header line, with a status:
+    ``same``, ``differs``, ``unlabelled`` (no lookup row) or ``no_header``."""
+    raw = RawTables(spark, base_dir)
+    return cal.reconcile_labels(raw.trend_slots, raw.trend_groups)

@@ -1,4 +1,4 @@
--- Staged (office, occupation, metric) combinations whose row count is not 156.
+-- Staged (office, occupation, metric) combinations whose row count from 2013 to 2025 is not 156.
 WITH spliced AS (
     SELECT o.* FROM indicator_obs o
     WHERE EXISTS (SELECT 1 FROM release_periods r
@@ -15,7 +15,8 @@ expected AS (
 ),
 actual AS (
     SELECT office_code, occupation_name, metric_name, count(*) AS n
-    FROM staged_indicators GROUP BY office_code, occupation_name, metric_name
+    FROM staged_indicators WHERE month BETWEEN DATE '2013-01-01' AND DATE '2025-12-01'
+    GROUP BY office_code, occupation_name, metric_name
 )
 SELECT e.office_code, e.occupation_name, e.metric_name, coalesce(a.n, 0)::BIGINT AS actual_rows, 156::BIGINT AS expected_rows
 FROM expected e LEFT JOIN actual a

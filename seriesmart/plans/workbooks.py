@@ -11,7 +11,8 @@ from seriesmart.operators import crosstab
 from seriesmart.session import output_root
 from seriesmart.sources.catalog import replace_table
 from seriesmart.sources.files import read_release_csv, write_release_csv
-from seriesmart.sources.tables import RawTables
+from seriesmart.sources.tables import RawTables, table_path
+from seriesmart.sources.xlsx import decode_workbook_contents, unreadable_workbooks
 
 LOG = logging.getLogger(__name__)
 
@@ -115,3 +116,11 @@ def export_release_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     path = export_path(spark, "release_csv")
     write_release_csv(extracted_observations(raw), path)
     return read_release_csv(spark, path).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def decode_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-empty cells of the workbooks delivered as bytes; unreadable ones are logged by path."""
+    contents = spark.read.parquet(table_path(base_dir, "workbook_bytes"))
+    for row in unreadable_workbooks(contents).toLocalIterator():
+        LOG.warning("unreadable workbook: %s", row.path)
+    return decode_workbook_contents(contents)

@@ -15,6 +15,8 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
+from itertools import islice
 from typing import Iterable, Iterator
 from xml.etree import ElementTree as ET
 
@@ -230,3 +232,39 @@ def read_listed_workbooks(spark: SparkSession, files: DataFrame, folder: str, ro
     """
     sheets = read_workbook_sheets(spark, folder, root=root)
     return read_cells(read_workbook_cells(spark, folder, root=root), files, sheets, on_missing)
+
+
+def is_readable(content: bytes | None) -> bool:
+    """Whether ``content`` is a whole workbook: an intact archive with a sheet index."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
+            return zf.testzip() is None and _sheet_parts(zf) is not None
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError):
+        return False
+
+
+def unreadable_workbooks(contents: DataFrame) -> DataFrame:
+    """Paths of the rows of ``contents`` (path, content) that do not hold a readable workbook."""
+    def check(batches):
+        for batch in batches:
+            yield batch.loc[[not is_readable(content) for content in batch["content"]], ["path"]]
+
+    return contents.select("path", "content").mapInPandas(check, "path string")
+
+
+def decode_workbook_contents(contents: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
+    """One row per non-empty cell of the workbooks in ``contents`` (path, content).
+
+    Unreadable content gives no rows; :func:`unreadable_workbooks` lists it.
+    """
+    def decode(batches):
+        for batch in batches:
+            cells = (
+                (path, *cell) for path, content in zip(batch["path"], batch["content"]) if is_readable(content)
+                for cell in decode_cells(content) if cell[5] != ""
+            )
+            while rows := list(islice(cells, chunk_rows)):
+                yield pd.DataFrame(rows, columns=SHEET_CELLS.fieldNames()).astype(
+                    {"sheet_index": "int32", "row": "int32", "col": "int32"})
+
+    return contents.select("path", "content").mapInPandas(decode, SHEET_CELLS)

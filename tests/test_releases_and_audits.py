@@ -156,10 +156,12 @@ def test_derived_overlaps_match_the_reconciled_pairs(spark, small_dir):
     assert got == set(indicators.OVERLAPS)
 
 
-def test_expected_counts_can_be_limited_to_the_expected_period(spark, small_dir):
+def test_expected_counts_ignore_months_before_the_period(spark, tmp_path):
     from seriesmart.plans import indicators
-    every = {(r.office_code, r.metric_name): r.actual_rows for r in indicators.check_expected_counts(spark, small_dir).collect()}
-    limited = indicators.check_expected_counts(spark, small_dir, only_expected_period=True).collect()
-    assert all(r.actual_rows <= every.get((r.office_code, r.metric_name), 156) for r in limited)
-    assert all(r.actual_rows != 156 for r in limited)
-    assert len(limited) <= len(every)
+    every = [(2013 + at // 12, at % 12 + 1) for at in range(156)]
+    rows = [(month(*one), "A", indicators.IT_OCCUPATION, name, 1.0, "人", "r") for name in indicators.DEMAND_METRICS for one in [(2012, 12), *every]]
+    rows += [(month(2012, 12), "old", indicators.IT_OCCUPATION, indicators.DEMAND_METRICS[0], 1.0, "人", "r")]
+    observations(spark, rows).write.parquet(f"{tmp_path}/indicator_obs.parquet")
+    manifest(spark, [("r", month(2004, 1), month(2025, 12))]).write.parquet(f"{tmp_path}/release_periods.parquet")
+    found = indicators.check_expected_counts(spark, str(tmp_path)).collect()
+    assert {(row.office_code, row.actual_rows) for row in found} == {("old", 0)} and len(found) == 3

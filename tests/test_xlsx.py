@@ -10,7 +10,9 @@ import tempfile
 import zipfile
 
 from seriesmart.operators import crosstab as ct
-from seriesmart.sources.xlsx import decode_cells, read_workbook_cells, read_workbook_sheets, sheet_names
+from seriesmart.sources.xlsx import (
+    decode_cells, decode_workbook_contents, read_workbook_cells, read_workbook_sheets, sheet_names, unreadable_workbooks,
+)
 from tests.builders import entity_rows, files, manifest, month, targets
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -127,3 +129,12 @@ def test_listed_workbooks_fail_on_absent_files_unless_skipping(spark):
     cells = read_listed_workbooks(spark, listing, d, root=f"file:{d}/", on_missing="skip")
     assert {r.path for r in cells.select("path").distinct().collect()} == {"landing/r1/a.xlsx"}
     assert cells.count() == len(EXPECTED)
+
+
+def test_delivered_bytes_decode_and_cut_files_are_reported(spark, tmp_path):
+    _workbook(f"{tmp_path}/a.xlsx")
+    content = (tmp_path / "a.xlsx").read_bytes()
+    rows = [("a.xlsx", content), ("cut.xlsx", content[:len(content) // 2]), ("none.xlsx", None)]  # deliberately damaged
+    table = spark.createDataFrame(rows, "path string, content binary")
+    assert sorted(tuple(row)[1:] for row in decode_workbook_contents(table, chunk_rows=2).collect()) == sorted(EXPECTED)
+    assert {row.path for row in unreadable_workbooks(table).collect()} == {"cut.xlsx", "none.xlsx"}
