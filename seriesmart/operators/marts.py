@@ -96,10 +96,16 @@ def overview(yearly: DataFrame) -> DataFrame:
 
 
 def mart_profile(monthly: DataFrame, yearly: DataFrame) -> DataFrame:
-    """The two marts side by side; month measures are null for the yearly mart."""
+    """The two marts side by side; month measures are null for the yearly mart.
+
+    Rows are counted per combination of the profiled columns first, so that the distinct counts run
+    over those combinations instead of the marts' rows.
+    """
+    profiled = ["data_source", "category_type", "category", "metric_name", "year"]
+
     def measures(df: DataFrame, name: str, months: bool) -> DataFrame:
         aggs = [
-            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
             F.count_distinct("data_source").alias("distinct_sources"),
             F.count_distinct("category_type").alias("distinct_category_types"),
             F.count_distinct("category").alias("distinct_categories"),
@@ -109,6 +115,7 @@ def mart_profile(monthly: DataFrame, yearly: DataFrame) -> DataFrame:
         if months:
             aggs += [F.count_distinct("month").alias("distinct_months"), F.min("month").alias("first_month"),
                      F.max("month").alias("last_month")]
-        return df.agg(*aggs).select(F.lit(name).alias("table_name"), "*")
+        counted = df.groupBy(*profiled, *(["month"] if months else [])).agg(F.count(F.lit(1)).alias("rows"))
+        return counted.agg(*aggs).select(F.lit(name).alias("table_name"), "*")
 
     return stack(measures(monthly, "monthly_mart", True), measures(yearly, "yearly_mart", False), pad=True)

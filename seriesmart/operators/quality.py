@@ -20,11 +20,12 @@ from seriesmart.operators.reshape import stack
 def profile_table(df: DataFrame, name: str, month: str = "month") -> DataFrame:
     """One labelled row: rows, exact distinct months, first and last month.
 
-    An empty table gives a row count of 0 and nulls elsewhere.
+    Rows are counted per month first, so the profile itself runs over a few months only. An empty
+    table gives a row count of 0 and nulls elsewhere.
     """
-    stats = df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(month).alias("distinct_months"),
+    stats = df.groupBy(month).agg(F.count(F.lit(1)).alias("rows")).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("row_count"),
+        F.count(month).alias("distinct_months"),
         F.min(month).alias("first_month"),
         F.max(month).alias("last_month"),
     )

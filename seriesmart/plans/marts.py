@@ -86,9 +86,8 @@ def report_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct months and month span of each raw, staging and mart layer table."""
     raw = RawTables(spark, base_dir)
-    staged = materialize(staged_series(raw))
-    calibrated = materialize(cal.calibrate(staged, raw.trend_groups))
-    indicators = materialize(staged_indicators(raw))
+    staged, indicators = staged_series(raw), staged_indicators(raw)
+    calibrated = cal.calibrate(staged, raw.trend_groups)
     return quality.profile_tables({
         "raw_exports": within(raw.trend_exports, PERIOD_START, PERIOD_END),
         "raw_indicators": raw.indicator_obs,
@@ -134,7 +133,7 @@ def profile_indicator_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The monthly and yearly marts profiled side by side."""
-    monthly = materialize(monthly_rows(RawTables(spark, base_dir)))
+    monthly = monthly_rows(RawTables(spark, base_dir))
     return marts.mart_profile(monthly, marts.yearly_mart(monthly))
 
 
