@@ -1,7 +1,6 @@
 """Projections, filters and reshaping of monthly series tables.
 
-Each function takes and returns DataFrames and starts no job, except the two helpers that
-check the size of a small configuration table before it is broadcast or inlined.
+Each function takes and returns DataFrames or columns and starts no job.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def as_date(value) -> Column:
     """A date literal from a ``date`` or an ISO ``yyyy-MM-dd`` string."""
     if isinstance(value, Column):
@@ -63,6 +61,17 @@ def stack(*dfs: DataFrame, pad: bool = False) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=pad), dfs)
 
 
+def latest_rows(df: DataFrame, keys: Sequence[str], loaded_at: str = "loaded_at") -> DataFrame:
+    """The row of each key that was loaded last, whole: its nulls are not filled from earlier rows.
+
+    Of rows loaded at the same time, the one with the largest values stays, so the order of the input
+    does not matter. The choice is made before the shuffle as well as after it.
+    """
+    rest = [name for name in df.columns if name not in (*keys, loaded_at)]
+    last = df.groupBy(*keys).agg(F.max(F.struct(loaded_at, *rest)).alias("last"))
+    return last.select(*keys, "last.*").select(df.columns)
+
+
 def pivot_metrics(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, str],
                   metric: str = "metric_name", value: str = "value") -> DataFrame:
     """Long to wide in one aggregation: one column per listed metric, the largest non-null value.

@@ -85,4 +85,5 @@ JOBS = {
     "scan_long_observations": rl.scan_long_observations,
     "external_observation_table": rl.external_observation_table,
     "stream_observation_files": rl.stream_observation_files,
+    "merge_export_loads": rl.merge_export_loads,
 }

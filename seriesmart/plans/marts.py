@@ -10,7 +10,6 @@ from seriesmart.operators import marts, quality
 from seriesmart.operators.reshape import stack, within
 from seriesmart.plans.indicators import staged_indicators
 from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START, calibrated_series, staged_series
-from seriesmart.session import materialize
 from seriesmart.sources.catalog import read_stored, replace_table
 from seriesmart.sources.tables import RAW_TABLES, RawTables
 
@@ -208,10 +207,8 @@ def audit_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the grain and completeness checks on every layer built from the raw
     tables: duplicate keys of each layer and incomplete years of each staged series."""
     raw = RawTables(spark, base_dir)
-    staged = materialize(staged_series(raw))
-    indicators = materialize(staged_indicators(raw))
-    monthly = materialize(marts.monthly_mart(cal.calibrate(staged, raw.trend_groups), indicators,
-                                             PERIOD_START, PERIOD_END))
+    staged, indicators = staged_series(raw), staged_indicators(raw)
+    monthly = marts.monthly_mart(cal.calibrate(staged, raw.trend_groups), indicators, PERIOD_START, PERIOD_END)
     return layer_audits({"staged_series": staged, "staged_indicators": indicators, "monthly_mart": monthly,
                          "yearly_mart": marts.yearly_mart(monthly)})
 
