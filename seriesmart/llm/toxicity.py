@@ -1,8 +1,8 @@
 """Toxicity scores from class-conditional Kneser-Ney character models.
 
 One interpolated Kneser-Ney model is trained on toxic texts and one on ordinary texts. Both back off
-to the same model of all training texts, so an expression that is too rare to tell the classes apart
-says nothing about them. Character models also know the stems and prefixes of words they have never
+to the same model of the whole corpus, unlabelled texts included, so an expression that is too rare to
+tell the classes apart says nothing about them. Character models also know the stems and prefixes of words they have never
 seen. Most words of a toxic text are ordinary ones, so each word of the toxic model counts as a
 mixture: an ordinary word, or with a small chance a toxic one. A text's score compares the two
 log-likelihoods per word.
@@ -23,11 +23,11 @@ from seriesmart.session import materialize
 #: Characters in an n-gram, each folded to so many bits.
 ORDER, BITS = 4, 10
 DISCOUNT = 0.75
-#: N-grams seen less often in training are left out.
+#: N-grams seen less often in labelled texts tell nothing about the classes.
 MIN_COUNT = 2
 #: Chance of a toxic word in a toxic text.
 TOXIC_WORDS = 0.01
-#: Labelled texts of each class that training reads at most.
+#: Labelled texts of each class that training uses at most.
 MAX_TEXTS = 10_000
 #: The model is a table of fixed size: an n-gram's slot and its check value are remainders.
 SLOTS, TAGS = 2097143, 65521
@@ -92,16 +92,41 @@ def sample_labels(labels: DataFrame, id_col: str, label_col: str, most: int = MA
     return one.union(other)
 
 
+def count_ngrams(columns: list[list]) -> list:
+    """Occurrences of the n-grams of some texts, given with their labels: key, toxic, plain and total.
+
+    So many characters are counted together that a long text, or many short ones, need little memory.
+    """
+    out = [[], [], [], []]
+
+    def flush(label: int | None, parts: list[np.ndarray]) -> None:
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        for values, value in zip(out, (keys, counts * (label == 1), counts * (label == 0), counts)):
+            values.append(value)
+
+    for label in (1, 0, None):
+        parts, size = [], 0
+        for text in (text for text, own in zip(*columns) if own == label):
+            for at in range(0, len(text), CHUNK):
+                parts.append(ngrams(text[at:at + CHUNK]))
+                size += len(parts[-1])
+                if size >= CHUNK:
+                    flush(label, parts)
+                    parts, size = [], 0
+        if parts:
+            flush(label, parts)
+    return [np.concatenate(values) if values else [] for values in out]
+
+
 def _log_ratios(counts: DataFrame) -> DataFrame:
-    """(key, count, ratio) of every n-gram, from its number of occurrences in each class."""
-    classes = ("toxic", "plain")
+    """(key, count, ratio) of the n-grams of labelled texts, from the occurrences of all n-grams."""
+    classes = ("toxic", "plain", "total")
     counts = counts.select(
-        "*", (F.col("toxic") + F.col("plain")).alias("both"), F.shiftright("key", BITS).alias("context"),
-        F.col("key").bitwiseAND((1 << (ORDER - 1) * BITS) - 1).alias("low"),
+        "*", F.shiftright("key", BITS).alias("context"), F.col("key").bitwiseAND((1 << (ORDER - 1) * BITS) - 1).alias("low")
     )
     contexts = counts.groupBy("context").agg(
-        *(F.sum(name).alias(f"{name}_all") for name in (*classes, "both")),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in (*classes, "both")),
+        *(F.sum(name).alias(f"{name}_all") for name in classes),
+        *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in classes),
     )
     # Shorter n-grams count by how many different characters precede them.
     shorter = counts.groupBy("low").agg(F.count("*").alias("before")).withColumn("low_context", F.shiftright("low", BITS))
@@ -112,41 +137,31 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
         seen = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col(f"{name}_kinds") * backoff
         return F.when(F.col(f"{name}_all") > 0, seen / F.col(f"{name}_all")).otherwise(backoff)
 
+    labelled = F.col("toxic") + F.col("plain")
     return (
-        counts.join(contexts, "context").join(shorter, "low").join(totals, "low_context")
-        .withColumn("shared", likelihood("both", continued))
-        .select("key", F.col("both").alias("count"), F.log(
+        counts.filter(labelled >= MIN_COUNT).join(contexts, "context").join(shorter, "low").join(totals, "low_context")
+        .withColumn("shared", likelihood("total", continued))
+        .select("key", labelled.alias("count"), F.log(
             likelihood("toxic", F.col("shared")) / likelihood("plain", F.col("shared"))
         ).alias("ratio"))
     )
 
 
 def train(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
-    """Train on the texts of ``docs`` that ``sample`` (see ``sample_labels``) names.
+    """Train on the labels that ``sample`` (see ``sample_labels``) has for texts of ``docs``.
 
-    A fifth of the sample is kept from the counts and sets the slope and offset that turn ratios into
-    probabilities. Null texts count as empty. Without labelled rows of both classes, every text scores 0.
+    The shared counts cover every text of ``docs``. A fifth of the sample is kept from the counts of the
+    classes and sets the slope and offset that turn ratios into probabilities. Null texts count as
+    empty. Without labelled rows of both classes, every text scores 0.
     """
-    texts = materialize(
-        docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-        .join(F.broadcast(sample), "id")  # bounded by the sample's limit
-        .select("text", "label", "weight", (F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0).alias("tuning"))
-    )
-
-    def count(columns):
-        out = [[], [], []]
-        for label in (0, 1):
-            chosen = [ngrams(text) for text, kind in zip(*columns) if kind == label]
-            if chosen:
-                keys, counts = np.unique(np.concatenate(chosen), return_counts=True)
-                for values, value in zip(out, (keys, counts * label, counts * (1 - label))):
-                    values.append(value)
-        return [np.concatenate(values) if values else [] for values in out]
-
+    tuning = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    labelled = texts.join(F.broadcast(sample), "id", "left")  # bounded by the sample's limit
     counts = materialize(
-        map_rows(texts.filter("not tuning").select("text", "label"), count, "key bigint, toxic bigint, plain bigint")
-        .groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
-        .filter(F.col("toxic") + F.col("plain") >= MIN_COUNT)
+        map_rows(
+            labelled.select("text", F.when(~tuning, F.col("label"))), count_ngrams,
+            "key bigint, toxic bigint, plain bigint, total bigint",
+        ).groupBy("key").agg(*(F.sum(name).alias(name) for name in ("toxic", "plain", "total")))
     )
     # Of the n-grams that share a slot, the most frequent one has it.
     kept = _log_ratios(counts).groupBy((F.col("key") % SLOTS).cast("int").alias("slot")).agg(
@@ -160,7 +175,8 @@ def train(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col:
         return [[model.ratio(text) for text in columns[0]], *columns[1:]]
 
     tuned = map_rows(
-        texts.filter("tuning").select("text", "label", "weight"), rate, "ratio double, label int, weight double"
+        labelled.filter(tuning & F.col("label").isNotNull()).select("text", "label", "weight"), rate,
+        "ratio double, label int, weight double",
     ).toArrow()
     model.slope, model.offset = fit_logistic(*(tuned[name].to_numpy() for name in ("ratio", "label", "weight")))
     return model
