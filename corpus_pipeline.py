@@ -32,14 +32,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, and one row of each document.
+
+    Documents without an id go, since the next stages could not tell them apart.
+    """
     kept = near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi")
+    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
+    """Each document as often as the mix takes it; of rows that share an id, each one as often as the
+    most taken of them. Documents without an id or without words are not taken."""
+    copies = mix_sources(docs).filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     repeated = docs.join(copies.hint("shuffle_hash"), "doc_id")
     return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 

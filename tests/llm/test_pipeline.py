@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 import corpus_pipeline
+from tests.llm.documents import ODD, documents, words
 
 
 def test_stages_hand_documents_on(spark, tiny_dir):
@@ -12,3 +15,17 @@ def test_stages_hand_documents_on(spark, tiny_dir):
         docs = stage(spark, docs, tiny_dir)
         assert docs.columns == columns, name
     assert corpus_pipeline.run(spark, tiny_dir).count() == docs.count() > 0
+
+
+@pytest.mark.parametrize("rows", [[], ODD, [*ODD, *ODD, (1, " ".join(words(5, 90))), (2, " ".join(words(5, 90)) + " end")]])
+def test_stages_take_odd_rows(spark, tiny_dir, rows):
+    """Every stage gets all the rows, with nulls, empty texts, repeated rows and further columns."""
+    docs, left = documents(spark, rows), {}
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, tiny_dir)
+        left[name] = sorted(row.doc_id for row in out.select("doc_id").collect() if row.doc_id is not None)
+        assert name == "piece encoding" or out.columns == docs.columns, name
+    named = sorted(key for key, _ in rows if key is not None)
+    assert left["line dedup"] == left["piece encoding"] == named
+    assert left["near dedup"] == sorted(set(named) - {2})
+    assert set(left["source mixing"]) <= set(named) - {100, 101, 102}
