@@ -1,16 +1,16 @@
 """Line deduplication by pairwise alignment.
 
-The first holder of a line is the earliest document that has it. A later document that repeats
-enough text first held by one earlier document overlaps with it. The two are aligned line by line,
-anchored on matching lines in longest common order as in a patience diff, and aligned blocks are
-deleted from the later document. First holders keep their lines, so no text is lost altogether.
+The first holder of a line, or of a run of lines, is the earliest document that has it. A later
+document overlaps with the first holder of any run of enough words that it repeats, and with an
+earlier document that was first to hold enough of its single lines. The two are aligned locally:
+runs that both have are the anchors, and the blocks they cover are deleted from the later document.
+First holders keep their lines, so no text is lost altogether.
 """
 
 from __future__ import annotations
 
-import bisect
 import hashlib
-from collections import Counter
+from array import array
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,52 +22,41 @@ from seriesmart.session import materialize
 MIN_WORDS = 20
 
 
-def _numbered(lines: list[int]) -> list[tuple[int, int]]:
-    """Each line with the number of times it occurred before, which makes all of them distinct."""
-    seen: Counter = Counter()
-    out = []
-    for line in lines:
-        out.append((line, seen[line]))
-        seen[line] += 1
-    return out
+def _mark(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
+
 
+def shortest_runs(lines: list[int], words: list[int], min_words: int) -> list[tuple[int, int, int]]:
+    """The shortest runs with ``min_words`` words from every line on and up to every line.
 
-def align(earlier: list[int], later: list[int]) -> list[tuple[int, int]]:
-    """Places (in ``earlier``, in ``later``) of matching lines, both ascending."""
-    places = {line: at for at, line in enumerate(_numbered(earlier))}
-    matches = [(places[line], at) for at, line in enumerate(_numbered(later)) if line in places]
-    # Longest ascending run of places, by patience sorting.
-    tops: list[int] = []
-    piles: list[int] = []
-    before: list[int | None] = []
-    for number, (place, _) in enumerate(matches):
-        pile = bisect.bisect_left(tops, place)
-        before.append(piles[pile - 1] if pile else None)
-        tops[pile:pile + 1], piles[pile:pile + 1] = [place], [number]
-    kept, at = [], piles[-1] if piles else None
-    while at is not None:
-        kept.append(matches[at])
-        at = before[at]
-    return kept[::-1]
+    Each is (start, end, mark). Any longer run is covered by those inside it.
+    """
+    data, out = array("q", lines).tobytes(), []
+    start = total = 0
+    for end, count in enumerate(words, 1):
+        first, total = start, total + count
+        while start < end and total >= min_words:
+            total -= words[start]
+            start += 1
+        # Runs from first..start-1 on have enough words only now; the last of them is the shortest up to here.
+        for at in range(max(0, min(first, start - 1)), start):
+            out.append((at, end, lines[at] if end - at == 1 else _mark(data[8 * at:8 * end])))
+    return out
 
 
 def repeated_lines(earlier: list[int], later: list[int], words: list[int], min_words: int) -> list[int]:
-    """Places in ``later`` of the aligned blocks with at least ``min_words`` words.
+    """Places in ``later`` of the blocks with at least ``min_words`` words that ``earlier`` has too.
 
-    Aligns again without the lines found, until nothing is found, so that moved and repeated blocks
-    count too.
+    Aligns again without the lines found, until nothing is found, so that blocks that others tear
+    apart count too.
     """
+    counts = dict(zip(later, words))
+    # A line that only the earlier text has matches nothing, so runs may end there.
+    known = {mark for _, _, mark in shortest_runs(earlier, [counts.get(line, min_words) for line in earlier], min_words)}
     open_places, out = list(range(len(later))), []
     while True:
-        pairs = align(earlier, [later[at] for at in open_places])
-        blocks: list[list[int]] = []
-        last = None
-        for one, other in pairs:
-            if last != (one - 1, other - 1):
-                blocks.append([])
-            blocks[-1].append(open_places[other])
-            last = one, other
-        found = {at for block in blocks if sum(words[at] for at in block) >= min_words for at in block}
+        runs = shortest_runs([later[at] for at in open_places], [words[at] for at in open_places], min_words)
+        found = {at for start, end, mark in runs if mark in known for at in open_places[start:end]}
         if not found:
             return sorted(out)
         out += found
@@ -82,22 +71,24 @@ def drop_repeated_lines(
     Returns every input column and row, with the text column changed, plus ``lines_deleted`` (replaced
     if it is there already).
     Documents are ordered by id. Lines are equal if they are so without outer white space; blank
-    lines never count and stay. A document overlaps with an earlier one if at least ``min_words``
-    words are in lines that the earlier one was first to hold. Rows with a null id, and null and
+    lines never count and stay. Every block of consecutive lines with at least ``min_words`` words that
+    any earlier document has goes, whichever documents were first to hold its lines. Rows with a null id, and null and
     empty texts, stay unchanged; rows that share an id are not compared with each other, and lose
     their lines by their own texts.
     """
 
     def split(columns):
         rows, ids, texts = columns
-        places, marks, words = [], [], []
+        places, marks, words, runs = [], [], [], []
         for text in texts:
             lines = [(at, line.strip()) for at, line in enumerate(text.split("\n"))]
             lines = [(at, line) for at, line in lines if line]
             places.append([at for at, _ in lines])
-            marks.append([int.from_bytes(hashlib.blake2b(line.encode(), digest_size=8).digest(), "big", signed=True) for _, line in lines])
+            marks.append([_mark(line.encode()) for _, line in lines])
             words.append([len(line.split()) for _, line in lines])
-        return [rows, ids, places, marks, words]
+            found = shortest_runs(marks[-1], words[-1], min_words)
+            runs.append(list({mark for start, end, mark in found if end - start > 1}))
+        return [rows, ids, places, marks, words, runs]
 
     def compare(columns):
         rows, places, marks, words, earlier = columns
@@ -112,9 +103,11 @@ def drop_repeated_lines(
     row = F.xxhash64(F.col(id_col), F.col(text_col))
     texts = docs.filter(F.col(id_col).isNotNull()).select(row.alias("row"), F.col(id_col).alias("id"), text_of(text_col).alias("text"))
     lines = materialize(map_rows(
-        texts, split, f"row bigint, id {kind}, places array<int>, marks array<bigint>, words array<int>"
+        texts, split, f"row bigint, id {kind}, places array<int>, marks array<bigint>, words array<int>, runs array<bigint>"
     ).filter(F.size("marks") > 0))
-    each = lines.select("row", "id", F.explode(F.array_distinct(F.arrays_zip("marks", "words"))).alias("line")).select(
+    # A run has enough words by itself.
+    runs = F.transform("runs", lambda mark: F.struct(mark.alias("marks"), F.lit(min_words).alias("words")))
+    each = lines.select("row", "id", F.explode(F.array_distinct(F.concat(F.arrays_zip("marks", "words"), runs))).alias("line")).select(
         "row", "id", F.col("line.marks").alias("mark"), F.col("line.words").alias("words")
     )
     # Stored first, so that the join can split a line that a large share of the documents has.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -108,6 +108,43 @@ def test_repeated_blocks_of_lines_go(spark):
     assert got[6].text is None and got[7].text == "" and got[7].lines_deleted == 0
 
 
+def test_blocks_go_whoever_held_their_lines_first(spark):
+    lines = [" ".join(words(at, 8)) for at in range(30, 36)]
+    long = " ".join(words(40, 25))
+    rows = {
+        1: "\n".join([lines[0], "one"]),
+        2: "\n".join([lines[1], "two"]),
+        3: "\n".join([lines[0], lines[1], lines[2], "three"]),
+        4: "\n".join(["four", lines[0], lines[1], lines[2]]),  # each line was first in another document
+        5: "\n".join([long, lines[3], lines[4]]),
+        6: "\n".join([lines[3], lines[4], long]),  # the short lines are in order, the long one is not
+        7: "\n".join([lines[2], lines[1], lines[0]]),  # no block, only single short lines
+    }
+    got = {row.doc_id: row.text for row in drop_repeated_lines(documents(spark, list(rows.items()))).collect()}
+    assert got == rows | {4: "four", 6: "\n".join([lines[3], lines[4]])}
+
+
+def test_no_block_of_an_earlier_document_stays(spark):
+    rng, size = random.Random(6), 12
+    lines = [" ".join(words(at, rng.randrange(1, 9))) for at in range(60, 100)]
+    rows, runs, repeated = [], set(), {}
+    for key in range(80):
+        text = [rng.choice(lines) for _ in range(6)]
+        if key:
+            old = rng.choice(rows)[1].split("\n")
+            start = rng.randrange(len(old))
+            text += old[start:start + 4]
+        spans = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len(" ".join(text[a:b]).split()) >= size]
+        repeated[key] = {at for a, b in spans if tuple(text[a:b]) in runs for at in range(a, b)}
+        runs |= {tuple(text[a:b]) for a, b in spans}
+        rows.append((key, "\n".join(text)))
+    got = {row.doc_id: row for row in drop_repeated_lines(documents(spark, rows), min_words=size).collect()}
+    assert sum(map(len, repeated.values())) > 100
+    for key, text in rows:
+        own = Counter(line for at, line in enumerate(text.split("\n")) if at not in repeated[key])
+        assert Counter(got[key].text.split("\n") if got[key].text else []) <= own, key
+
+
 def test_line_dedup_of_odd_rows(spark):
     out = drop_repeated_lines(documents(spark, ODD))
     assert {(row.doc_id, row.text) for row in out.collect()} == set(ODD) and out.count() == len(ODD)
