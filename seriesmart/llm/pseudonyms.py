@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,18 +21,31 @@ from seriesmart.llm.rows import map_rows, text_of
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
-#: What is looked for, the first alternative that fits winning at each place.
+IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+CARD = r"[0-9](?:[ -]?[0-9]){12,18}"
+UNCHECKED = (
+    r"(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"
+    r"|(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
+    r"|\+[0-9]{8,15})(?![\w])"
+)
+#: What is looked for, the first alternative that fits being tried first at each place.
 PATTERN = re.compile(
     r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?<![\w.])(?:"
-    r"(?P<iban>[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
+    r"(?P<iban>" + IBAN + r")(?!\w)"
     r"|(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w])"
     r"|(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])"
-    r"|(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w])"
-    r"|(?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"
-    r"|(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
-    r"|\+[0-9]{8,15})(?![\w]))",
+    r"|(?P<card>" + CARD + r")(?![\w])"
+    r"|" + UNCHECKED + r")",
+)
+#: Kinds of several lengths, which can run on into the words or numbers behind them.
+LONG = {"iban": re.compile(IBAN), "card": re.compile(CARD)}
+UNCHECKED = re.compile(UNCHECKED)
+#: Card numbers as they are printed.
+GROUPED = re.compile(
+    r"[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1){2}[0-9]{4}(?:\1[0-9]{1,3})?|[0-9]{4}([ -])[0-9]{6}\2[0-9]{4,5}"
 )
+WORD, MORE_DIGITS = re.compile(r"\w"), re.compile(r"[ -]?[0-9]")
 
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -133,6 +147,64 @@ def pseudonym(kind: str, found: str, key: bytes) -> str | None:
     return code + _refill(found[len(code):], DIGITS, new)
 
 
+def _values(kind: str, text: str, start: int, end: int, key: bytes) -> Iterator[tuple[int, str]]:
+    """Ends and pseudonyms of the values of a long kind from ``start`` to at most ``end``, the longest first."""
+    while match := LONG[kind].match(text, start, end):
+        end = match.end()
+        if not WORD.match(text, end) and (new := pseudonym(kind, match[0], key)) is not None:
+            yield end, new
+        end -= 1
+
+
+def _read_card(match: re.Match, key: bytes) -> tuple[int, str | None, str]:
+    """What stands where a card number may start: its end, kind and pseudonym; the kind is None if it stays.
+
+    Numbers side by side can look like one card number, and every tenth has the right check digit. So
+    a card number must be grouped as printed or end where the digits end, or else nothing else fits.
+    """
+    text, (start, end) = match.string, match.span()
+    cards = list(_values("card", text, start, end, key))
+    for stop, new in cards:
+        if GROUPED.fullmatch(text, start, stop) or not MORE_DIGITS.match(text, stop):
+            return stop, "card", new
+    if GROUPED.fullmatch(text, start, end) and not MORE_DIGITS.match(text, end):
+        return end, None, ""  # one number with a wrong check digit
+    other = UNCHECKED.match(text, start)
+    if other and not any(
+        GROUPED.fullmatch(text, at, stop)
+        for at in range(start + 1, other.end()) if text[at - 1] in " -" for stop, _ in _values("card", text, at, at + 23, key)
+    ):
+        return other.end(), other.lastgroup, pseudonym(other.lastgroup, other[0], key)
+    if cards and not re.search(r"[0-9][ -]$", text[max(0, start - 2):start]):
+        return cards[0][0], "card", cards[0][1]
+    return start + 1, None, ""
+
+
+def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
+    """The text with its personal values replaced, and the kind of each."""
+    out, kinds, done, at, failed = [], [], 0, 0, 0
+    while match := PATTERN.search(text, at):
+        kind, (start, end) = match.lastgroup, match.span()
+        if kind == "card":
+            end, kind, new = _read_card(match, key)
+        elif kind == "iban":
+            found = next(_values(kind, text, start, end, key), None)
+            # Behind the start of a failed one, other values may follow; its own digits are no phone number.
+            failed = failed if found else end
+            end, kind, new = (found[0], kind, found[1]) if found else (start + 1, None, "")
+        else:
+            new = pseudonym(kind, match[0], key)
+            kind = kind if new is not None else None
+        if kind in ("ssn", "phone") and start < failed:
+            end, kind = start + 1, None
+        if kind:
+            out += text[done:start], new
+            kinds.append(kind)
+            done = end
+        at = end
+    return "".join([*out, text[done:]]), kinds
+
+
 def pseudonymise(
     docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -141,7 +213,8 @@ def pseudonymise(
     Returns one row per input row: the id column, ``text`` with the replacements, ``n_replaced`` and
     ``kinds`` (the kinds replaced, sorted and comma-joined). Found are e-mail addresses, IBANs and
     payment-card numbers with right check digits, calendar dates of 1900-2099, IPv4 addresses,
-    phone numbers and social security numbers. Numbers that fail their checks stay. ``key`` (16 to
+    phone numbers and social security numbers, also right behind other numbers. Numbers that fail their
+    checks stay. ``key`` (16 to
     64 bytes) must be kept secret. Null and empty texts give an empty text; repeated rows and null
     ids are kept as they are.
     """
@@ -150,16 +223,8 @@ def pseudonymise(
         ids, texts = columns
         out, counts, kinds = [], [], []
         for text in texts:
-            seen: list[str] = []
-
-            def swap(match: re.Match) -> str:
-                new = pseudonym(match.lastgroup, match[0], key)
-                if new is None:
-                    return match[0]
-                seen.append(match.lastgroup)
-                return new
-
-            out.append(PATTERN.sub(swap, text))
+            new, seen = replace_values(text, key)
+            out.append(new)
             counts.append(len(seen))
             kinds.append(",".join(sorted(set(seen))))
         return [ids, out, counts, kinds]

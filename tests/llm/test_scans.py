@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seriesmart.llm.license_scan import TEMPLATES, scan_licenses
-from seriesmart.llm.pseudonyms import luhn_digit, permute, pseudonym, pseudonymise
+from seriesmart.llm.pseudonyms import luhn_digit, permute, pseudonym, pseudonymise, replace_values
 from seriesmart.llm.secret_scan import scan_secrets
 from tests.llm.documents import ODD, documents, words
 
@@ -79,3 +79,22 @@ def test_pseudonyms_keep_their_format(spark):
     assert rows[100].text == "" and rows[103].text == "a short text"
     assert pseudonym("iban", "GB82 WEST 1234 5698 7654 32", KEY) not in (None, "GB82 WEST 1234 5698 7654 32")
     assert pseudonymise(documents(spark, []), KEY).count() == 0
+
+
+def test_values_side_by_side_are_all_replaced():
+    """All numbers are made up or published examples."""
+    card, iban = ("card", "4111 1111 1111 1111"), ("iban", "BE68 5390 0754 7034")
+    phone, other, ssn = ("phone", "555-123-4567"), ("phone", "555-987-6543"), ("ssn", "123-45-6789")
+    for parts in [
+        [card, " 123"], [card, " 12/27"], [phone, " ", other], [ssn, " ", other, " x"], ["1234 ", card], [phone, " ", card],
+        ["12345 ", ("date", "2024-01-15"), " 10:20"], [iban, " CODE"], ["ID12 ", card],
+    ]:
+        text = "".join(part if isinstance(part, str) else part[1] for part in parts)
+        new, kinds = replace_values(text, KEY)
+        assert kinds == [part[0] for part in parts if not isinstance(part, str)] and len(new) == len(text), text
+        for part in parts:
+            old = part if isinstance(part, str) else part[1]
+            assert (new[:len(old)] == old) == isinstance(part, str), text
+            new = new[len(old):]
+    for text in ("4111 1111 1111 1112", "4111-1111-1111-1112.", "GB82 WEST 1234 5698 7654 33", "999.888.777.666", "2023-02-30 1"):
+        assert replace_values(text, KEY) == (text, [])
