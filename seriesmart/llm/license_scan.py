@@ -91,14 +91,16 @@ def _blocks(words: Column, rare: Column, label: str, text: str, order: dict[str,
         return F.size(F.array_intersect(_literals(some), block)) if some else F.lit(0)
 
     def share(start: Column) -> Column:
-        # Blocks are twice as long as the template and overlap by half: any passage of its length is in one.
+        # Blocks are twice as long as the template, to leave room for words put into it.
         block = F.slice(words, start + 1, 2 * length)
         early = overlap(block, prefix)
         enough = (F.size(block) >= need) & (early > 0) & (early + len(rest) >= need)
         return F.when(enough, (early + overlap(block, rest)) / len(tokens)).otherwise(0.0)
 
+    # A block that starts with another word holds no more of the template than the one at its next template word.
+    starts = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda at: F.array_contains(_literals(tokens), F.get(words, at)))
     blocks = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 1, F.lit(length)),
+        starts,
         lambda start: F.struct(F.lit(label).alias("label"), start.alias("start"), share(start).alias("containment")),
     )
     return F.when(
@@ -113,7 +115,8 @@ def scan_licenses(
     """Find license phrases and every text block that holds enough of a license template.
 
     Returns one row per input row: the id column, ``n_words``, ``phrases`` (an array of label and
-    start) and ``blocks`` (an array of label, start and containment); starts count words from 0.
+    start) and ``blocks`` (an array of label, start and containment); starts count words from 0. Blocks
+    are twice as long as their template and start at each of its words, so those of one notice overlap.
     Null and empty texts have no words and no finds; repeated rows and null ids are kept as they are.
     """
     phrases = PHRASES if phrases is None else phrases

@@ -40,6 +40,14 @@ def test_license_blocks_match_brute_force(spark):
     assert all(max(block.containment for block in row.blocks) == 1.0 for row in rows)
 
 
+def test_license_notice_with_inserted_words_is_found_anywhere(spark):
+    notice = "licensed under the terms of CC BY-NC 4.0"
+    texts = [" ".join([*words(9, at), notice, *words(10, 20)]) for at in range(15)]
+    rows = scan_licenses(documents(spark, texts), templates=[("cc-by-nc", "Licensed under CC BY-NC 4.0.")]).collect()
+    assert [max((block.containment for block in row.blocks), default=0) for row in rows] == [1.0] * 15
+    assert all(row.doc_id in {block.start for block in row.blocks} for row in rows)
+
+
 def test_secrets_and_their_owners(spark):
     key = "Zx9Qw8Er7Ty6Ui5Op4As3"  # made up
     shared = "Ab1Cd2Ef3Gh4Ij5Kl6Mn7"  # made up
