@@ -29,8 +29,6 @@ MIN_COUNT = 2
 TOXIC_WORDS = 0.01
 #: Labelled texts of each class that training uses at most.
 MAX_TEXTS = 10_000
-#: The model is a table of fixed size: an n-gram's slot and its check value are remainders.
-SLOTS, TAGS = 2097143, 65521
 CHUNK = 1 << 20
 BLANK = 32
 #: Letters by code point, folded to the range; all else is blank.
@@ -52,7 +50,12 @@ def ngrams(text: str) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    tags: np.ndarray
+    """The log-likelihood ratio of every n-gram counted; all others are neutral.
+
+    ``keys`` ascend and end with one above all n-grams, so that each search ends at a key.
+    """
+
+    keys: np.ndarray
     ratios: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
@@ -60,8 +63,8 @@ class ToxicityModel:
     def _word_ratios(self, text: str) -> np.ndarray:
         """Toxic against ordinary log-likelihood of every word."""
         keys = ngrams(text + " ")
-        slots = keys % SLOTS
-        sums = np.cumsum(np.where(self.tags[slots] == keys % TAGS, self.ratios[slots], 0), dtype=np.float64)
+        places = np.searchsorted(self.keys, keys)
+        sums = np.cumsum(np.where(self.keys[places] == keys, self.ratios[places], 0), dtype=np.float64)
         ends = np.flatnonzero(keys & ((1 << BITS) - 1) == BLANK)
         return np.diff(sums[ends], prepend=0.0)[np.diff(ends, prepend=-1) > 1]
 
@@ -119,7 +122,7 @@ def count_ngrams(columns: list[list]) -> list:
 
 
 def _log_ratios(counts: DataFrame) -> DataFrame:
-    """(key, count, ratio) of the n-grams of labelled texts, from the occurrences of all n-grams."""
+    """(key, ratio) of the n-grams of labelled texts, from the occurrences of all n-grams."""
     classes = ("toxic", "plain", "total")
     counts = counts.select(
         "*", F.shiftright("key", BITS).alias("context"), F.col("key").bitwiseAND((1 << (ORDER - 1) * BITS) - 1).alias("low")
@@ -141,7 +144,7 @@ def _log_ratios(counts: DataFrame) -> DataFrame:
     return (
         counts.filter(labelled >= MIN_COUNT).join(contexts, "context").join(shorter, "low").join(totals, "low_context")
         .withColumn("shared", likelihood("total", continued))
-        .select("key", labelled.alias("count"), F.log(
+        .select("key", F.log(
             likelihood("toxic", F.col("shared")) / likelihood("plain", F.col("shared"))
         ).alias("ratio"))
     )
@@ -163,13 +166,11 @@ def train(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", text_col:
             "key bigint, toxic bigint, plain bigint, total bigint",
         ).groupBy("key").agg(*(F.sum(name).alias(name) for name in ("toxic", "plain", "total")))
     )
-    # Of the n-grams that share a slot, the most frequent one has it.
-    kept = _log_ratios(counts).groupBy((F.col("key") % SLOTS).cast("int").alias("slot")).agg(
-        F.max(F.struct("count", (F.col("key") % TAGS).cast("int").alias("tag"), F.col("ratio").cast("float").alias("ratio"))).alias("best")
-    ).select("slot", "best.tag", "best.ratio").toArrow()
-    model = ToxicityModel(np.full(SLOTS, TAGS, np.uint16), np.zeros(SLOTS, np.float32))
-    slots = kept["slot"].to_numpy()
-    model.tags[slots], model.ratios[slots] = kept["tag"].to_numpy(), kept["ratio"].to_numpy()
+    # As many as the texts of the sample have, whose number is limited.
+    kept = _log_ratios(counts).select("key", F.col("ratio").cast("float").alias("ratio")).toArrow().sort_by("key")
+    model = ToxicityModel(
+        np.append(kept["key"].to_numpy(), np.int64(1 << ORDER * BITS)), np.append(kept["ratio"].to_numpy(), np.float32(0))
+    )
 
     def rate(columns):
         return [[model.ratio(text) for text in columns[0]], *columns[1:]]

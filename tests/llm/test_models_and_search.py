@@ -9,7 +9,7 @@ import pytest
 
 from seriesmart.llm import source_mixing
 from seriesmart.llm.source_mixing import mix_sources
-from seriesmart.llm.toxicity import sample_labels, score_toxicity, train
+from seriesmart.llm.toxicity import ngrams, sample_labels, score_toxicity, train
 from seriesmart.llm.vector_search import nearest_vectors
 from tests.llm.documents import ODD, documents, words
 
@@ -32,6 +32,20 @@ def test_toxicity_of_held_out_texts(spark):
     assert len(right) == 100 and np.mean(right) >= 0.95
 
 
+def test_toxicity_keeps_every_ngram(spark):
+    """Texts of many different characters, made up, have far more n-grams than a small vocabulary."""
+    rng = random.Random(8)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(400)) for _ in range(100)]
+    docs = documents(spark, [f"{text} {text}" for text in texts])
+    labels = spark.createDataFrame([(at, at % 2) for at in range(100)], "doc_id bigint, toxic int")
+    sample = sample_labels(labels, "doc_id", "toxic")
+    model = train(docs, sample)
+    tuning = {row.id for row in sample.filter("pmod(xxhash64(id, 1), 5) = 0").collect()}
+    expected = np.unique(np.concatenate([ngrams(text)[3:] for at, text in enumerate(texts) if at not in tuning]))
+    assert len(expected) > 25_000 and np.isin(expected, model.keys).all()
+    assert (model.ratios[np.searchsorted(model.keys, expected)] != 0).all()
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ODD)
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
