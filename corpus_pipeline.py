@@ -17,7 +17,7 @@ from seriesmart.llm.queries import tokenizer_model, toxicity_model
 from seriesmart.llm.rows import read_table
 from seriesmart.llm.source_mixing import mix_sources
 from seriesmart.llm.toxicity import score_toxicity
-from seriesmart.session import scratch_path
+from seriesmart.session import scratch_path, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, and one row of each document.
+    """One document of each group of near copies, the one with the smallest id if any has one.
 
-    Documents without an id go, since the next stages could not tell them apart.
+    Rows are told apart by a stored number, so that rows without an id, and different texts that share
+    one, stay. Of rows without words that share an id, one stays.
     """
-    kept = near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = store(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, id_col="__row").join(rows.select("__row", "doc_id"), "__row")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    kept = groups.groupBy(F.when(by_id, F.col("doc_id")).alias("id"), F.when(~by_id, F.col("component_id")).alias("group")).agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    ).select("first.__row")
+    return rows.join(kept.hint("shuffle_hash"), "__row", "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

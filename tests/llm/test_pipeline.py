@@ -29,3 +29,10 @@ def test_stages_take_odd_rows(spark, tiny_dir, rows):
     assert left["line dedup"] == left["piece encoding"] == named
     assert left["near dedup"] == sorted(set(named) - {2})
     assert set(left["source mixing"]) <= set(named) - {100, 101, 102}
+
+
+def test_near_dedup_keeps_different_texts_without_own_ids(spark, tiny_dir):
+    one, two, three, four = (" ".join(words(at, 60)) for at in range(70, 74))
+    rows = [(None, one), (None, two), (7, three), (7, four), (8, one), (9, three)]
+    out = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), tiny_dir)
+    assert {(row.doc_id, row.text) for row in out.collect()} == {(8, one), (None, two), (7, three), (7, four)} and out.count() == 4
