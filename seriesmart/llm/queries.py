@@ -16,11 +16,13 @@ from seriesmart.llm.line_dedup import drop_repeated_lines
 from seriesmart.llm.near_dedup import near_duplicates
 from seriesmart.llm.piece_encoding import encode_texts
 from seriesmart.llm.pseudonyms import pseudonymise
+from seriesmart.llm.quality_rules import clean_lines
 from seriesmart.llm.rows import read_table
 from seriesmart.llm.secret_scan import KINDS, scan_secrets
 from seriesmart.llm.source_mixing import mix_sources
 from seriesmart.llm.toxicity import ToxicityModel, sample_labels, score_toxicity, train
 from seriesmart.llm.vector_search import nearest_vectors
+from seriesmart.llm.whitening import whiten
 
 TOKENIZER = "piece_bpe_32k.model"
 #: Names the environment variable with the secret key of the pseudonyms; without it, a fixed key is
@@ -128,3 +130,24 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies",
     )
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept once its bad lines are removed."""
+    cleaned = clean_lines(read_table(spark, base_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        F.size("faults").cast("long").alias("lines_removed"), "lost",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding, one row for each."""
+    white = whiten(read_table(spark, base_dir, "embeddings"))
+    return white.select(
+        "vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "of"),
+    ).select(
+        "vec_id", (F.col("place") + 1).cast("int").alias("component"), "n", "deviation", "of.whitened", "of.explained",
+        "identity_error",
+    )
