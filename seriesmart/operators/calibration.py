@@ -140,14 +140,16 @@ def anchor_factors(staged: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def group_factors(staged: DataFrame, groups: DataFrame) -> DataFrame:
+def group_factors(staged: DataFrame, groups: DataFrame, rescaled: DataFrame | None = None) -> DataFrame:
     """Factor of every configured group: exactly 1.0 for base and stand-alone groups, the
     anchor ratio for rescaled groups, null for groups with no role. One row per group.
+    ``rescaled`` (export_id, factor) replaces the anchor ratios.
 
     The factors are computed at once and stored, so that Spark knows their size when it joins the
     long series to them, and does not shuffle the series if they are few.
     """
-    rescaled = anchor_factors(staged, groups).select("export_id", F.col("factor").alias("ratio"))
+    rescaled = anchor_factors(staged, groups) if rescaled is None else rescaled
+    rescaled = rescaled.select("export_id", F.col("factor").alias("ratio"))
     g = groups.select("export_id", "role").join(rescaled, "export_id", "left")
     factor = (
         F.when(F.col("role").isin(BASE, STANDALONE), F.lit(1.0))
@@ -171,7 +173,8 @@ def apply_factors(staged: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "null") -> DataFrame:
+def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "null",
+              rescaled: DataFrame | None = None) -> DataFrame:
     """Put rescaled groups on their family's base scale and drop their duplicate anchor rows.
 
     Results are neither rounded nor clamped. ``on_missing_anchor`` decides what happens when a
@@ -181,10 +184,12 @@ def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "nu
       are unaffected.
     - ``"error"``: the job fails, naming these groups.
     - ``"empty"``: the result is empty, as when the factor relation of a cross join is empty.
+
+    ``rescaled`` (export_id, factor) gives the rescaled groups other factors than those of their anchors.
     """
     if on_missing_anchor not in ("null", "error", "empty"):
         raise ValueError("on_missing_anchor must be 'null', 'error' or 'empty'")
-    adjusted = apply_factors(staged, group_factors(staged, groups))
+    adjusted = apply_factors(staged, group_factors(staged, groups, rescaled))
     keep = ~(F.coalesce(F.col("role") == RESCALED, F.lit(False)) & F.col("is_anchor"))
     out = adjusted.filter(keep).select(
         "month", "export_id", "family_id", "keyword", "keyword_type",

@@ -77,6 +77,22 @@ def resolve_sheets(files: DataFrame, sheets: DataFrame, targets: DataFrame) -> D
     )
 
 
+def suggest_sheet_names(files: DataFrame, sheets: DataFrame, targets: DataFrame) -> DataFrame:
+    """The closest existing sheet of the same file for every wanted sheet that a workbook lacks.
+
+    Names are compared without outer white space, by the fewest characters to insert, delete or replace. Of
+    equally close sheets, the first in the workbook is named. Nothing is renamed or resolved by it.
+    """
+    missing = resolve_sheets(files, sheets, targets).filter(F.col("sheet").isNull()).select(
+        "path", strip_outer_space("wanted_sheet").alias("wanted_sheet")
+    )
+    distance = F.levenshtein(strip_outer_space("sheet"), F.col("wanted_sheet"))
+    closest = missing.join(sheets, "path").groupBy("path", "wanted_sheet").agg(
+        F.min(F.struct(distance.alias("distance"), "sheet_index", "sheet")).alias("closest")
+    )
+    return closest.select("path", "wanted_sheet", F.col("closest.sheet").alias("closest_sheet"), "closest.distance")
+
+
 def layout_violations(resolved: DataFrame, cells: DataFrame, entity_rows: DataFrame,
                       label_col: int = LABEL_COL) -> DataFrame:
     """Resolved sheets whose entity label cell is missing, numeric, or holds, once stripped,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
-from seriesmart.operators.reshape import stack
+from seriesmart.operators.reshape import as_date, stack
 
 
 def profile_table(df: DataFrame, name: str, month: str = "month") -> DataFrame:
@@ -53,6 +53,31 @@ def incomplete_years(df: DataFrame, month: str = "month", by: Sequence[str] = ()
     return counts.filter(F.col("month_count") != 12)
 
 
+def missing_months(df: DataFrame, by: Sequence[str], start, end, month: str = "month") -> DataFrame:
+    """Every unbroken run of calendar months between ``start`` and ``end`` without a row of a series.
+
+    One row per run: the ``by`` columns, ``first_month``, ``last_month`` and ``month_count``. A row covers the
+    month of its date. Runs may cross years, and may lie before a series begins or after it ends. Series without
+    any row in the period give none. A series is reduced to its covered months before the shuffle, so it
+    takes no more room than the calendar.
+    """
+    first = F.trunc(as_date(start), "month")
+
+    def place(date):
+        return F.year(date) * 12 + F.month(date) - F.year(first) * 12 - F.month(first)
+
+    count = place(as_date(end)) + 1
+    placed = df.select(*by, place(F.col(month)).alias("_place")).filter((F.col("_place") >= 0) & (F.col("_place") < count))
+    covered = placed.groupBy(*by).agg(F.collect_set("_place").alias("_covered"))
+    # The months before and after the period close the runs at its ends.
+    edges = covered.select(*by, F.concat(F.array(F.lit(-1)), F.array_sort("_covered"), F.array(count)).alias("_edges"))
+    runs = F.transform("_edges", lambda at, i: F.struct((at + 1).alias("first"), (F.get("_edges", i + 1) - at - 1).alias("months")))
+    return edges.select(*by, F.inline(F.filter(runs, lambda run: run.months > 0))).select(
+        *by, F.add_months(first, F.col("first")).alias("first_month"),
+        F.add_months(first, F.col("first") + F.col("months") - 1).alias("last_month"), F.col("months").cast("long").alias("month_count"),
+    )
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys occurring more than once, with their row counts; nulls in a key group together."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)

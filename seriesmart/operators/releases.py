@@ -13,6 +13,7 @@ from typing import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesmart.functions.columns import strip_outer_space
 from seriesmart.operators.reshape import as_date
 
 #: Columns of a long observation table, in their stored order.
@@ -138,3 +139,33 @@ def reconcile(obs: DataFrame, pairs: Iterable[tuple[str, str, str, str]],
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def revision_history(obs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """How the releases that hold a key changed its value, one after the other.
+
+    Releases follow each other by publication date, then id; unlisted ones are preliminary and come first.
+    One row per key (occupation names without outer white space) that two releases or more hold:
+    ``release_count``, ``first_value``, ``last_value``, ``revision_count`` (changes from one release to the
+    next; null equals null and differs from any number) and ``largest_change`` (between two numbers in a row). A
+    release's value is its largest; repeats collapse before the only shuffle, and a key keeps one value for each
+    release.
+    """
+    listed = manifest.select(F.col("release_id").alias("source_file"), "published_on")
+    order = F.struct(F.col("published_on").isNotNull().alias("listed"), "published_on", "source_file")
+    key = [F.col("month"), F.col("office_code"), strip_outer_space("occupation_name").alias("occupation_name"), F.col("metric_name")]
+    held = obs.join(listed, "source_file", "left").select(*key, F.struct(order.alias("release"), "value").alias("held"))
+    sorted_values = held.groupBy(*OBSERVATION_KEY).agg(F.array_sort(F.collect_set("held")).alias("held"))
+    # Nulls sort first, so a release's largest value is its last entry.
+    last = F.filter("held", lambda one, i: ~one.release.eqNullSafe(F.get("held", i + 1).release))
+    values = sorted_values.select(*OBSERVATION_KEY, F.transform(last, lambda one: one.value).alias("values")).filter(F.size("values") > 1)
+
+    def steps(change):
+        return F.transform(F.sequence(F.lit(1), F.size("values") - 1), lambda i: change(F.get("values", i - 1), F.get("values", i)))
+
+    return values.select(
+        *OBSERVATION_KEY, F.size("values").cast("long").alias("release_count"), F.get("values", F.lit(0)).alias("first_value"),
+        F.element_at("values", -1).alias("last_value"),
+        F.size(F.filter(steps(lambda old, new: ~old.eqNullSafe(new)), lambda changed: changed)).cast("long").alias("revision_count"),
+        F.array_max(steps(lambda old, new: F.abs(new - old))).alias("largest_change"),
+    )

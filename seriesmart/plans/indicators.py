@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesmart.functions.columns import year_of
-from seriesmart.operators import quality, releases
+from seriesmart.operators import demand, quality, releases
 from seriesmart.operators.reshape import keep_members, pivot_metrics, within
 from seriesmart.sources.catalog import parquet_source, publish_view, replace_table
 from seriesmart.sources.tables import RawTables
@@ -21,6 +21,11 @@ DEMAND_COLUMNS = {
     "有効求人倍率": "active_job_opening_to_applicant_ratio",
 }
 DEMAND_METRICS = tuple(DEMAND_COLUMNS)
+#: Head counts that add up over offices: new and active openings, new and active applicants.
+HEAD_COUNTS = {
+    "新規求人": "new_job_openings", "有効求人": "active_job_openings",
+    "新規求職": "new_job_applicants", "有効求職": "active_job_applicants",
+}
 #: Consecutive releases and the months in which both hold data: (old, new, first, last).
 OVERLAPS = (
     ("2004_2012", "2012_2022", "2012-03-01", "2012-12-01"),
@@ -129,6 +134,26 @@ def reconcile_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return releases.reconcile(RawTables(spark, base_dir).indicator_obs, OVERLAPS)
 
 
+def revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How successive releases revised each indicator value that two releases or more hold."""
+    raw = RawTables(spark, base_dir)
+    return releases.revision_history(raw.indicator_obs, raw.release_periods)
+
+
+def national_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly head counts of all offices together per occupation, and openings per applicant from the totals."""
+    totals = demand.national_totals(
+        spliced(RawTables(spark, base_dir)), HEAD_COUNTS, "active_job_opening_to_applicant_ratio",
+        ("active_job_openings", "active_job_applicants"),
+    )
+    return totals.select("month", "occupation_name", *HEAD_COUNTS.values(), "active_job_opening_to_applicant_ratio", "office_count")
+
+
+def adjust_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spliced indicator series with its trend, seasonal factors and adjusted values."""
+    return demand.adjust_seasonality(spliced(RawTables(spark, base_dir)))
+
+
 def with_year(df: DataFrame) -> DataFrame:
     """Add the calendar year after ``month``; a text month (as in an external CSV table) is
     parsed with an explicit ``yyyy-MM-dd`` format first."""

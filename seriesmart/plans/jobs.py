@@ -15,6 +15,7 @@ JOBS = {
     "anchor_means": si.anchor_means,
     "anchor_factors": si.anchor_factors,
     "apply_factors": si.apply_factors,
+    "calibrate_linked_groups": si.calibrate_linked_groups,
     "missing_anchor_groups": si.missing_anchor_groups,
     "tag_series": si.tag_series,
     "unpivot_series": si.unpivot_series,
@@ -38,6 +39,9 @@ JOBS = {
     "check_expected_counts": ind.check_expected_counts,
     "reconcile_overlap": ind.reconcile_overlap,
     "release_overlaps": ind.release_overlaps,
+    "revision_history": ind.revision_history,
+    "national_demand": ind.national_demand,
+    "adjust_seasonality": ind.adjust_seasonality,
     "unified_view": ind.unified_view,
     "wide_indicator_view": ind.wide_indicator_view,
     "publish_view": ind.publish_wide_view,
@@ -61,6 +65,8 @@ JOBS = {
     "profile_yearly_groups": marts.profile_yearly_groups,
     "yearly_values_by_method": marts.yearly_values_by_method,
     "duplicate_mart_keys": marts.duplicate_mart_keys,
+    "find_series_gaps": marts.find_series_gaps,
+    "interest_demand_lag": marts.interest_demand_lag,
     "table_row_counts": marts.table_row_counts,
     "refresh_marts": marts.refresh_marts,
     "audit_layers": marts.audit_layers,
@@ -71,6 +77,7 @@ JOBS = {
     "scan_workbook_cells": wb.scan_workbook_cells,
     "workbook_sheet_catalog": wb.workbook_sheet_catalog,
     "resolve_sheets": wb.resolve_sheets,
+    "suggest_sheet_names": wb.suggest_sheet_names,
     "check_sheet_layout": wb.check_sheet_layout,
     "workbook_faults": wb.workbook_faults,
     "header_months": wb.header_months,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesmart.operators import calibration as cal
-from seriesmart.operators import marts, quality
+from seriesmart.operators import demand, marts, quality
 from seriesmart.operators.reshape import stack, within
-from seriesmart.plans.indicators import staged_indicators
+from seriesmart.plans.indicators import spliced, staged_indicators
 from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START, calibrated_series, staged_series
 from seriesmart.sources.catalog import read_stored, replace_table
 from seriesmart.sources.tables import RAW_TABLES, RawTables
@@ -26,6 +26,11 @@ def yearly_rows(raw: RawTables) -> DataFrame:
     return marts.yearly_mart(monthly_rows(raw))
 
 
+def yearly_demand(raw: RawTables) -> DataFrame:
+    """The indicator rows of the yearly mart; no search series are read for them."""
+    return marts.yearly_mart(marts.conform_indicators(within(staged_indicators(raw), PERIOD_START, PERIOD_END)))
+
+
 def monthly_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calibrated search interest and staged indicators in one long table; replaces ``monthly_mart``."""
     return replace_table(monthly_rows(RawTables(spark, base_dir)), "monthly_mart")
@@ -44,8 +49,8 @@ def store_yearly_mart(spark: SparkSession, base_dir: str, name: str = "yearly_ma
 def report_demand_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly new and active job openings per office."""
     return marts.trend(
-        yearly_rows(RawTables(spark, base_dir)),
-        {"data_source": marts.INDICATOR_SOURCE, "metric_name": HEAD_COUNT_METRICS},
+        yearly_demand(RawTables(spark, base_dir)),
+        {"metric_name": HEAD_COUNT_METRICS},
         ["year", "scope", "metric_name", "unit", "value"],
     )
 
@@ -53,8 +58,8 @@ def report_demand_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_demand_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly openings-per-applicant ratio per office (a mean of monthly ratios)."""
     return marts.trend(
-        yearly_rows(RawTables(spark, base_dir)),
-        {"data_source": marts.INDICATOR_SOURCE, "metric_name": RATIO_METRIC},
+        yearly_demand(RawTables(spark, base_dir)),
+        {"metric_name": RATIO_METRIC},
         ["year", "scope", "unit", "value"],
     )
 
@@ -170,6 +175,30 @@ def duplicate_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("table_name", "month", "year", *mart_key, "row_count")
 
 
+def find_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stretch of months of the reporting period that a search or indicator series has no row for."""
+    raw = RawTables(spark, base_dir)
+    searches = quality.missing_months(staged_series(raw), ["export_id", "keyword"], PERIOD_START, PERIOD_END)
+    indicators = quality.missing_months(demand.stripped(spliced(raw)), demand.SERIES_KEY, PERIOD_START, PERIOD_END)
+    run = ["first_month", "last_month", "month_count"]
+    return stack(
+        searches.select(
+            F.lit(marts.TRENDS_SOURCE).alias("data_source"), F.col("export_id").cast("string").alias("scope"),
+            F.col("keyword").alias("category"), F.lit(marts.INTEREST_METRIC).alias("metric_name"), *run),
+        indicators.select(
+            F.lit(marts.INDICATOR_SOURCE).alias("data_source"), F.col("office_code").alias("scope"),
+            F.col("occupation_name").alias("category"), "metric_name", *run),
+    )
+
+
+def interest_demand_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """By how many months each search series leads or follows the demand for IT staff, and how closely."""
+    raw = RawTables(spark, base_dir)
+    series = staged_series(raw).select("export_id", "keyword", "month", F.col("trend_value").cast("double").alias("value"))
+    wanted = within(staged_indicators(raw), PERIOD_START, "2025-12-31")
+    return demand.lead_and_lag(series, wanted, ["export_id", "keyword"])
+
+
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count of every raw table, in one labelled result."""
     raw = RawTables(spark, base_dir)

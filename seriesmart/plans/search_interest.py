@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
 from seriesmart.operators import calibration as cal
+from seriesmart.operators.linking import linked_factors
 from seriesmart.operators.reshape import unpivot_columns, within
+from seriesmart.session import store
 from seriesmart.sources.catalog import replace_table
 from seriesmart.sources.tables import RawTables
 
@@ -52,6 +54,18 @@ def anchor_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     return cal.anchor_factors(staged_series(raw), raw.trend_groups)
 
 
+def calibrate_linked_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scale factor of every rescaled group, found through other shared series where its anchor is of no use.
+
+    The series calibrated with these factors replace the table ``linked_series``.
+    """
+    raw = RawTables(spark, base_dir)
+    staged = staged_series(raw)
+    factors = store(linked_factors(staged, raw.trend_groups), "linked-factors")
+    replace_table(cal.calibrate(staged, raw.trend_groups, rescaled=factors), "linked_series")
+    return factors
+
+
 def apply_factors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every staged row with its group's factor and rescaled value, anchor rows included."""
     raw = RawTables(spark, base_dir)

@@ -43,6 +43,12 @@ def resolve_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     return crosstab.resolve_sheets(raw.workbook_files, raw.workbook_sheets, raw.sheet_targets)
 
 
+def suggest_sheet_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The closest existing sheet for every wanted sheet that a workbook lacks, so that it can be mapped."""
+    raw = RawTables(spark, base_dir)
+    return crosstab.suggest_sheet_names(raw.workbook_files, raw.workbook_sheets, raw.sheet_targets)
+
+
 def check_sheet_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Resolved sheets whose entity label cells are missing or unexpected."""
     raw = RawTables(spark, base_dir)

@@ -67,3 +67,14 @@ def test_release_pairs_are_folded_without_a_join(spark, tiny_dir, capsys):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
     tree = plan.split("\n\n")[0]
     assert tree.count("Exchange (") == len(indicators.OVERLAPS)
+
+
+@pytest.mark.parametrize("job", [marts.report_demand_counts, marts.report_demand_ratio])
+def test_demand_reports_read_no_search_series(spark, tiny_dir, capsys, job):
+    plan = _plan(job(spark, tiny_dir), capsys)
+    assert "indicator_obs.parquet" in plan and "trend_exports.parquet" not in plan
+
+
+@pytest.mark.parametrize("job", [indicators.adjust_seasonality, indicators.revision_history])
+def test_series_are_shuffled_once(spark, tiny_dir, capsys, job):
+    assert _plan(job(spark, tiny_dir), capsys).split("\n\n")[0].count(" Exchange (") == 1
