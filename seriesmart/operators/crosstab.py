@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import MONTH_PATTERN, YEAR_PATTERN, month_from_headers, strip_outer_space
-from seriesmart.operators.reshape import rows_as_array
+from seriesmart.operators.reshape import rows_as_array, within
 
 #: Sheet rows holding the year and month headings, and the column holding entity labels.
 YEAR_ROW, MONTH_ROW, LABEL_COL = 2, 4, 1
@@ -179,6 +179,46 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     )
 
 
+def labelled_rows(cells: DataFrame, occupations: DataFrame, label_col: int = LABEL_COL) -> DataFrame:
+    """The rows labelled with an occupation, alone or after an office code, wherever they stand.
+
+    Returns path, sheet, row, ``occupation_name`` as in ``occupations``, and ``label_code``, null if the label is
+    the occupation alone.
+    """
+    label = strip_outer_space("text")
+    code, name = r"(?sU)^([^\s\x1c-\x1f]+)[\s\x1c-\x1f]+(.+)$", "_name"
+    readings = F.array(
+        F.struct(F.lit(None).cast("string").alias("label_code"), label.alias(name)),
+        F.struct(F.regexp_extract(label, code, 1).alias("label_code"), F.regexp_extract(label, code, 2).alias(name)),
+    )
+    read = cells.filter((F.col("col") == label_col) & F.col("text").isNotNull()).select("path", "sheet", "row", F.inline(readings))
+    known = occupations.groupBy(strip_outer_space("occupation_name").alias(name)).agg(F.min("occupation_name").alias("occupation_name"))
+    # A label that is an occupation as a whole is not read as a code and another occupation.
+    return read.join(known, name).groupBy("path", "sheet", "row").agg(
+        F.min(F.struct(F.col("label_code").isNotNull().alias("coded"), "label_code", "occupation_name")).alias("found")
+    ).select("path", "sheet", "row", "found.occupation_name", "found.label_code")
+
+
+def delivered_observations(cells: DataFrame, resolved: DataFrame, occupations: DataFrame, start, end) -> DataFrame:
+    """Monthly observations from the cells of resolved sheets, whatever the rows and files they stand in.
+
+    ``resolved`` is the result of :func:`resolve_sheets`; files that lack a wanted sheet give no rows. The office is the
+    one of the row's label, else the one in the path behind ``office_``. Text in a value cell gives a null value.
+    """
+    lacking = resolved.filter(F.col("sheet").isNull()).select("path")
+    wanted = resolved.join(lacking, "path", "left_anti").select("path", "sheet", "metric_name", "unit")
+    wanted_cells = cells.join(wanted.select("path", "sheet").distinct(), ["path", "sheet"], "left_semi")
+    months = within(header_months(wanted_cells), start, end).select("path", "sheet", "col", "month")
+    office = r"office_([^/]*)/"
+    path_code = F.when(F.col("path").rlike(office), F.regexp_extract("path", office, 1))
+    return (
+        wanted_cells.join(labelled_rows(wanted_cells, occupations), ["path", "sheet", "row"])
+        .join(months, ["path", "sheet", "col"]).join(wanted, ["path", "sheet"])
+        .select("path", "month", F.coalesce("label_code", path_code).alias("office_code"), "occupation_name", "metric_name",
+                F.col("number").alias("value"), "unit")
+    )
+
+
 def search_cells(cells: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Cells whose text contains any keyword as a literal, case- and width-sensitive substring;
     one row per cell however many keywords it holds."""

@@ -87,6 +87,7 @@ JOBS = {
     "ingest_workbooks": wb.ingest_workbooks,
     "export_release_csv": wb.export_release_csv,
     "decode_workbooks": wb.decode_workbooks,
+    "ingest_delivery": wb.ingest_delivery,
     # raw layer
     "scan_wide_exports": rl.scan_wide_exports,
     "scan_long_observations": rl.scan_long_observations,

@@ -7,12 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesmart.functions.columns import strip_outer_space
 from seriesmart.operators import crosstab
+from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START
 from seriesmart.session import output_root
 from seriesmart.sources.catalog import replace_table
 from seriesmart.sources.files import read_release_csv, write_release_csv
-from seriesmart.sources.tables import RawTables, table_path
-from seriesmart.sources.xlsx import decode_workbook_contents, unreadable_workbooks
+from seriesmart.sources.tables import WORKBOOK_BYTES, RawTables, table_path
+from seriesmart.sources.xlsx import decode_contents
 
 LOG = logging.getLogger(__name__)
 
@@ -124,9 +126,40 @@ def export_release_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_release_csv(spark, path).groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def delivered_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spark.read.schema(WORKBOOK_BYTES).parquet(table_path(base_dir, "workbook_bytes"))
+
+
+def report_faults(faults: DataFrame, name: str) -> None:
+    """Store the faults of delivered files and log how many there are."""
+    count = replace_table(faults, name).count()
+    if count:
+        LOG.warning("%d fault(s) in delivered workbooks; see table %s", count, name)
+
+
 def decode_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-empty cells of the workbooks delivered as bytes; unreadable ones are logged by path."""
-    contents = spark.read.parquet(table_path(base_dir, "workbook_bytes"))
-    for row in unreadable_workbooks(contents).toLocalIterator():
-        LOG.warning("unreadable workbook: %s", row.path)
-    return decode_workbook_contents(contents)
+    """Non-empty cells of the workbooks delivered as bytes.
+
+    Files that cannot be read to their end give no cells; their paths and faults replace the table
+    ``unreadable_workbooks``.
+    """
+    cells, _, faults = decode_contents(delivered_workbooks(spark, base_dir))
+    report_faults(faults, "unreadable_workbooks")
+    return cells
+
+
+def ingest_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly observations of every office and occupation in the workbooks delivered as bytes.
+
+    They replace the table ``delivered_observations``. Files that cannot be read, or lack a wanted sheet, give none;
+    each such fault is listed with its path in the table ``delivery_faults``.
+    """
+    raw = RawTables(spark, base_dir)
+    cells, sheets, unreadable = decode_contents(delivered_workbooks(spark, base_dir))
+    resolved = crosstab.resolve_sheets(sheets.select("path").distinct(), sheets, raw.sheet_targets)
+    missing = resolved.filter(F.col("sheet").isNull()).select(
+        "path", F.lit(crosstab.FAULT_MISSING_SHEET).alias("fault"), strip_outer_space("wanted_sheet").alias("detail"))
+    report_faults(
+        unreadable.select("path", F.lit("unreadable").alias("fault"), F.col("fault").alias("detail")).union(missing), "delivery_faults")
+    observations = crosstab.delivered_observations(cells, resolved, raw.entity_rows, PERIOD_START, PERIOD_END)
+    return replace_table(observations, "delivered_observations")

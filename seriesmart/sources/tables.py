@@ -52,6 +52,8 @@ SHEET_CELLS = _schema(
     ("path", _S), ("sheet", _S), ("sheet_index", _I), ("row", _I), ("col", _I),
     ("address", _S), ("text", _S), ("number", _D),
 )
+#: Delivered workbooks, each a whole .xlsx file.
+WORKBOOK_BYTES = _schema(("path", _S), ("content", T.BinaryType()))
 #: Wanted sheets and the metric and unit each one holds.
 SHEET_TARGETS = _schema(("wanted_sheet", _S), ("metric_name", _S), ("unit", _S))
 #: Cross-tab layout: the occupation label expected in column A of each entity row.

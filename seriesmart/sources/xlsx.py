@@ -3,7 +3,7 @@
 Spark's ``binaryFile`` source hands each task whole files; a small decoder built on ``zipfile``
 and ``xml.etree`` turns each workbook into one row per non-empty cell (cached values in place of
 formulas) inside ``mapInPandas``, so files decode in parallel and only Arrow batches cross the
-JVM boundary. A workbook cannot be split, so parallelism is per file.
+JVM boundary. Files on disk decode one per task; workbooks delivered as bytes decode sheet by sheet.
 
 The decoder follows the workbook's relationships to its sheet parts and reads shared, inline and
 rich-text strings, skipping phonetic (``rPh``) runs. Sheet and row selections let a caller read
@@ -12,8 +12,11 @@ only what it needs, since Spark cannot push filters into the decoder.
 
 from __future__ import annotations
 
+import gzip
 import io
+import math
 import posixpath
+import struct
 import zipfile
 import zlib
 from itertools import islice
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesmart.operators.crosstab import read_cells
+from seriesmart.session import store
 from seriesmart.sources.tables import SHEET_CELLS, WORKBOOK_SHEETS
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -234,37 +238,97 @@ def read_listed_workbooks(spark: SparkSession, files: DataFrame, folder: str, ro
     return read_cells(read_workbook_cells(spark, folder, root=root), files, sheets, on_missing)
 
 
-def is_readable(content: bytes | None) -> bool:
-    """Whether ``content`` is a whole workbook: an intact archive with a sheet index."""
-    try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as zf:
-            return zf.testzip() is None and _sheet_parts(zf) is not None
-    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError):
-        return False
+#: What reading a damaged archive, sheet or shared-string number raises.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, LookupError, ValueError, NotImplementedError, struct.error
+)
+DECODED = T.StructType([*SHEET_CELLS.fields, T.StructField("fault", T.StringType())])
+#: Compressed bytes of sheets that one task decodes, one sheet after the other.
+TASK_BYTES = 32 << 20
 
 
-def unreadable_workbooks(contents: DataFrame) -> DataFrame:
-    """Paths of the rows of ``contents`` (path, content) that do not hold a readable workbook."""
-    def check(batches):
-        for batch in batches:
-            yield batch.loc[[not is_readable(content) for content in batch["content"]], ["path"]]
+def _packed(content: bytes, info: zipfile.ZipInfo) -> bytes:
+    """A part of an archive as a gzip stream, without inflating it."""
+    name, extra = struct.unpack_from("<HH", content, info.header_offset + 26)
+    start = info.header_offset + 30 + name + extra
+    data = content[start:start + info.compress_size]
+    if info.compress_type == zipfile.ZIP_STORED:
+        deflate = zlib.compressobj(1, wbits=-15)
+        data = deflate.compress(data) + deflate.flush()
+    elif info.compress_type != zipfile.ZIP_DEFLATED:
+        raise NotImplementedError(f"compression {info.compress_type}")
+    return b"\x1f\x8b\x08" + bytes(6) + b"\xff" + data + struct.pack("<II", info.CRC, info.file_size & 0xFFFFFFFF)
+
+
+def sheet_items(content: bytes | None) -> list[tuple[str, int, bytes, bytes | None]]:
+    """(sheet, sheet_index, sheet part, shared strings) of a workbook, the parts as gzip streams."""
+    content = content or b""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        infos = {info.filename: info for info in zf.infolist()}
+        strings = infos.get("xl/sharedStrings.xml")
+        packed = None if strings is None else _packed(content, strings)
+        return [(name, index, _packed(content, infos[part]), packed) for index, (name, part) in enumerate(_sheet_parts(zf))]
+
 
-    return contents.select("path", "content").mapInPandas(check, "path string")
+def decode_item(sheet: str, index: int, part: bytes, strings: bytes | None) -> Iterator[tuple]:
+    """The non-empty cells of one sheet as in :func:`decode_cells`."""
+    shared = []
+    if strings is not None:
+        with gzip.open(io.BytesIO(strings)) as stream:
+            shared = [_text_of(item) for item in ET.parse(stream).getroot().iter(f"{_MAIN}si")]
+    with gzip.open(io.BytesIO(part)) as stream:
+        yield from (cell for cell in _decode_sheet(stream, sheet, index, shared, None) if cell[5] != "")
 
 
-def decode_workbook_contents(contents: DataFrame, chunk_rows: int = 100_000) -> DataFrame:
-    """One row per non-empty cell of the workbooks in ``contents`` (path, content).
+def decode_contents(contents: DataFrame, chunk_rows: int = 100_000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Cells, sheets and faults of the workbooks in ``contents`` (path, content), from one pass.
 
-    Unreadable content gives no rows; :func:`unreadable_workbooks` lists it.
+    Archives are first taken apart into their sheets, still compressed. The sheets are dealt out by
+    themselves, so that a file with very large sheets keeps several tasks busy, and a task decodes one at a
+    time. ``faults`` has the path and fault of each file that cannot be read to its end; such files give no
+    cells and no sheets. ``sheets`` includes the empty ones.
     """
+    item_schema = "path string, sheet string, sheet_index int, part binary, strings binary, fault string"
+
+    def take_apart(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows = [(path, *item, None) for item in sheet_items(content)]
+                except UNREADABLE as error:
+                    rows = [(path, None, None, None, None, _fault(error))]
+                yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_index", "part", "strings", "fault"]).astype({"sheet_index": "Int32"})
+
+    def frame(rows):
+        return pd.DataFrame(rows, columns=DECODED.fieldNames()).astype({name: "Int32" for name in ("sheet_index", "row", "col")})
+
     def decode(batches):
         for batch in batches:
-            cells = (
-                (path, *cell) for path, content in zip(batch["path"], batch["content"]) if is_readable(content)
-                for cell in decode_cells(content) if cell[5] != ""
-            )
-            while rows := list(islice(cells, chunk_rows)):
-                yield pd.DataFrame(rows, columns=SHEET_CELLS.fieldNames()).astype(
-                    {"sheet_index": "int32", "row": "int32", "col": "int32"})
-
-    return contents.select("path", "content").mapInPandas(decode, SHEET_CELLS)
+            for path, sheet, index, part, strings, fault in batch.itertuples(index=False):
+                if fault is not None:
+                    yield frame([(path, *[None] * 7, fault)])
+                    continue
+                # One row stands for the sheet itself.
+                yield frame([(path, sheet, index, *[None] * 6)])
+                cells = decode_item(sheet, index, part, strings)
+                try:
+                    while rows := [(path, *cell, None) for cell in islice(cells, chunk_rows)]:
+                        yield frame(rows)
+                except UNREADABLE as error:
+                    yield frame([(path, *[None] * 7, f"{sheet}: {_fault(error)}")])
+
+    spark = contents.sparkSession
+    items = store(contents.select("path", "content").mapInPandas(take_apart, item_schema), "workbook-sheets")
+    size = items.agg(F.sum(F.octet_length("part"))).first()[0] or 0
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
+    decoded = store(items.repartition(tasks, "path", "sheet_index").mapInPandas(decode, DECODED), "decoded-workbooks")
+    faults = decoded.filter("fault IS NOT NULL").groupBy("path").agg(F.min("fault").alias("fault"))
+    sound = decoded.join(faults, "path", "left_anti")
+    return (
+        sound.filter(F.col("row").isNotNull()).select(*SHEET_CELLS.fieldNames()),
+        sound.filter(F.col("row").isNull()).select("path", "sheet", "sheet_index"), faults,
+    )
+
+
+def _fault(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

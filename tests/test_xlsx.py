@@ -5,15 +5,24 @@ The workbook, its sheet names, labels and values are made up for the test.
 
 from __future__ import annotations
 
+import datetime as dt
+import io
 import os
+import re
 import tempfile
 import zipfile
 
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
+
 from seriesmart.operators import crosstab as ct
-from seriesmart.sources.xlsx import (
-    decode_cells, decode_workbook_contents, read_workbook_cells, read_workbook_sheets, sheet_names, unreadable_workbooks,
-)
-from tests.builders import entity_rows, files, manifest, month, targets
+from seriesmart.plans.workbooks import ingest_delivery
+from seriesmart.sources.catalog import read_stored
+from seriesmart.sources.tables import WORKBOOK_BYTES
+from seriesmart.sources.xlsx import decode_cells, decode_contents, read_workbook_cells, read_workbook_sheets, sheet_names
+from tests.builders import cells, entity_rows, files, manifest, month, targets
+from tests.compare import normalise
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -116,7 +125,6 @@ def test_workbooks_decode_on_executors_and_feed_the_extraction(spark):
 
 
 def test_listed_workbooks_fail_on_absent_files_unless_skipping(spark):
-    import pytest
     from seriesmart.sources.xlsx import read_listed_workbooks
 
     d = tempfile.mkdtemp(prefix="seriesmart-xlsx-")
@@ -131,10 +139,79 @@ def test_listed_workbooks_fail_on_absent_files_unless_skipping(spark):
     assert cells.count() == len(EXPECTED)
 
 
-def test_delivered_bytes_decode_and_cut_files_are_reported(spark, tmp_path):
+def _changed(content: bytes, part: str, old: str, new: str) -> bytes:
+    """The workbook with one text of one part replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old_zip, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new_zip:
+        for name in old_zip.namelist():
+            data = old_zip.read(name)
+            new_zip.writestr(name, data.replace(old.encode(), new.encode()) if name == part else data)
+    return out.getvalue()
+
+
+def test_delivered_bytes_decode_and_damaged_files_are_reported(spark, tmp_path):
     _workbook(f"{tmp_path}/a.xlsx")
     content = (tmp_path / "a.xlsx").read_bytes()
-    rows = [("a.xlsx", content), ("cut.xlsx", content[:len(content) // 2]), ("none.xlsx", None)]  # deliberately damaged
-    table = spark.createDataFrame(rows, "path string, content binary")
-    assert sorted(tuple(row)[1:] for row in decode_workbook_contents(table, chunk_rows=2).collect()) == sorted(EXPECTED)
-    assert {row.path for row in unreadable_workbooks(table).collect()} == {"cut.xlsx", "none.xlsx"}
+    sheet = "xl/worksheets/data.xml"
+    rows = [  # all but the first two are deliberately damaged
+        ("a.xlsx", content), ("deflated.xlsx", _changed(content, sheet, "", "")), ("cut.xlsx", content[:len(content) // 2]), ("none.xlsx", None),
+        ("malformed.xlsx", _changed(content, sheet, "</row>", "</raw>")), ("string.xlsx", _changed(content, sheet, "<v>1</v>", "<v>99</v>")),
+        ("number.xlsx", _changed(content, sheet, "<v>688</v>", "<v>6 8</v>")), ("index.xlsx", _changed(content, "xl/workbook.xml", "rId2", "rId9")),
+        ("flipped.xlsx", content.replace("職業安定業務統計".encode(), "職業安定業務統訃".encode())),
+    ]
+    cells, sheets, faults = decode_contents(spark.createDataFrame(rows, WORKBOOK_BYTES), chunk_rows=2)
+    for path in ("a.xlsx", "deflated.xlsx"):
+        assert sorted(tuple(row)[1:] for row in cells.filter(F.col("path") == path).collect()) == sorted(EXPECTED)
+    assert {row.path for row in faults.collect()} == {path for path, _ in rows[2:]} and cells.count() == 2 * len(EXPECTED)
+    assert sheets.count() == 6 and sheets.filter("sheet = '空'").count() == 2
+
+
+def _plain_observations(base_dir):
+    """The observations of a delivery, read file by file."""
+    targets = {row["wanted_sheet"].strip(): (row["metric_name"], row["unit"]) for row in pq.read_table(f"{base_dir}/sheet_targets.parquet").to_pylist()}
+    names = {row["occupation_name"].strip(): row["occupation_name"] for row in pq.read_table(f"{base_dir}/entity_rows.parquet").to_pylist()}
+    out = []
+    for row in pq.read_table(f"{base_dir}/workbook_bytes.parquet").to_pylist():
+        try:
+            cells, sheets = list(decode_cells(row["content"])), sheet_names(row["content"])
+        except zipfile.BadZipFile:
+            continue
+        found = {name: next((at for at, sheet in enumerate(sheets) if sheet.strip() == name), None) for name in targets}
+        if None in found.values():
+            continue
+        for name, at in found.items():
+            grid = {(r, c): number if text is None else text for _, index, r, c, _, text, number in cells if index == at and text != ""}
+            months = {}
+            for c in {c for _, c in grid}:
+                year, month_ = (re.search(p, str(grid.get((r, c), ""))) for r, p in ((2, r"(20\d\d)年"), (4, r"(\d{1,2})月")))
+                if year and month_ and isinstance(grid[2, c], str) and isinstance(grid[4, c], str) and 1 <= int(month_[1]) <= 12:
+                    months[c] = dt.date(int(year[1]), int(month_[1]), 1)
+            for (r, c), value in grid.items():
+                label = grid.get((r, 1))
+                if c not in months or not dt.date(2013, 1, 1) <= months[c] <= dt.date(2025, 12, 1) or not isinstance(label, str):
+                    continue
+                code, _, rest = "\t".join(label.strip().split(None, 1)).partition("\t")
+                if label.strip() in names:
+                    code, rest = re.search("office_([^/]*)/", row["path"]), label.strip()
+                    code = code and code[1]
+                if rest in names:
+                    out.append((row["path"], months[c], code, names[rest], targets[name][0], None if isinstance(value, str) else value, targets[name][1]))
+    return out
+
+
+@pytest.mark.parametrize("table_set", ["tiny_dir", "small_dir", "odd_dir"])
+def test_delivery_becomes_observations(spark, request, table_set):
+    base_dir = request.getfixturevalue(table_set)
+    found = ingest_delivery(spark, base_dir)
+    assert found.columns == ["path", "month", "office_code", "occupation_name", "metric_name", "value", "unit"]
+    assert normalise(found.collect()) == normalise(_plain_observations(base_dir)) and found.count() > 0
+    faults = {row.path for row in read_stored(spark, "delivery_faults").collect()}
+    paths = set(pq.read_table(f"{base_dir}/workbook_bytes.parquet", columns=["path"])["path"].to_pylist())
+    assert faults <= paths and not faults & {row.path for row in found.select("path").distinct().collect()}
+
+
+def test_labels_with_and_without_office_codes(spark):
+    table = cells(spark, [("p", "s", row, 1, label) for row, label in enumerate(["営業", " 0101　営業 ", "01 01 営業", "営業 計", "A B", "B", "営業営業", 7.0], 1)])
+    names = entity_rows(spark, [(1, "営業 "), (2, "B"), (3, "A B"), (4, "営業 ")])
+    found = {row.row: (row.label_code, row.occupation_name) for row in ct.labelled_rows(table, names).collect()}
+    assert found == {1: (None, "営業 "), 2: ("0101", "営業 "), 5: (None, "A B"), 6: (None, "B")}
