@@ -10,6 +10,7 @@ from seriesmart.functions.columns import year_of
 from seriesmart.operators import demand, quality, releases
 from seriesmart.operators.reshape import keep_members, pivot_metrics, within
 from seriesmart.sources.catalog import parquet_source, publish_view, replace_table
+from seriesmart.sources.layers import store_layer
 from seriesmart.sources.tables import RawTables
 
 #: The one occupation the staged indicators keep: IT and communications engineers.
@@ -67,7 +68,7 @@ def release_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stage_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """IT occupation demand metrics from the spliced releases; replaces ``staged_indicators``."""
-    return replace_table(staged_indicators(RawTables(spark, base_dir)), "staged_indicators")
+    return store_layer(staged_indicators(RawTables(spark, base_dir)), "staged_indicators")
 
 
 def indicator_completeness(spark: SparkSession, base_dir: str) -> DataFrame:

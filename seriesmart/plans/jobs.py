@@ -69,6 +69,7 @@ JOBS = {
     "interest_demand_lag": marts.interest_demand_lag,
     "table_row_counts": marts.table_row_counts,
     "refresh_marts": marts.refresh_marts,
+    "describe_tables": marts.describe_tables,
     "audit_layers": marts.audit_layers,
     "profile_series_groups": marts.profile_series_groups,
     "profile_series_keywords": marts.profile_series_keywords,
@@ -94,4 +95,5 @@ JOBS = {
     "external_observation_table": rl.external_observation_table,
     "stream_observation_files": rl.stream_observation_files,
     "merge_export_loads": rl.merge_export_loads,
+    "keep_calibration_current": rl.keep_calibration_current,
 }

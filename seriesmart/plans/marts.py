@@ -10,7 +10,9 @@ from seriesmart.operators import demand, marts, quality
 from seriesmart.operators.reshape import stack, within
 from seriesmart.plans.indicators import spliced, staged_indicators
 from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START, calibrated_series, staged_series
+from seriesmart.sources.catalog import describe_tables as stored_descriptions
 from seriesmart.sources.catalog import read_stored, replace_table
+from seriesmart.sources.layers import store_layer
 from seriesmart.sources.tables import RAW_TABLES, RawTables
 
 #: Head-count metrics (new and active job openings) and the openings-per-applicant ratio.
@@ -33,12 +35,12 @@ def yearly_demand(raw: RawTables) -> DataFrame:
 
 def monthly_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calibrated search interest and staged indicators in one long table; replaces ``monthly_mart``."""
-    return replace_table(monthly_rows(RawTables(spark, base_dir)), "monthly_mart")
+    return store_layer(monthly_rows(RawTables(spark, base_dir)), "monthly_mart")
 
 
 def yearly_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly means of the monthly mart; replaces ``yearly_mart``."""
-    return replace_table(yearly_rows(RawTables(spark, base_dir)), "yearly_mart")
+    return store_layer(yearly_rows(RawTables(spark, base_dir)), "yearly_mart")
 
 
 def store_yearly_mart(spark: SparkSession, base_dir: str, name: str = "yearly_mart_published") -> DataFrame:
@@ -253,14 +255,14 @@ def refresh(spark: SparkSession, base_dir: str, partition_marts: bool = False) -
     raw = RawTables(spark, base_dir)
     by_year = ("year",) if partition_marts else ()
     layers = {}
-    layers["staged_series"] = replace_table(staged_series(raw), "staged_series")
-    layers["calibrated_series"] = replace_table(
+    layers["staged_series"] = store_layer(staged_series(raw), "staged_series")
+    layers["calibrated_series"] = store_layer(
         cal.calibrate(layers["staged_series"], raw.trend_groups), "calibrated_series")
-    layers["staged_indicators"] = replace_table(staged_indicators(raw), "staged_indicators")
-    layers["monthly_mart"] = replace_table(
+    layers["staged_indicators"] = store_layer(staged_indicators(raw), "staged_indicators")
+    layers["monthly_mart"] = store_layer(
         marts.monthly_mart(layers["calibrated_series"], layers["staged_indicators"], PERIOD_START, PERIOD_END),
         "monthly_mart", partition_by=by_year)
-    layers["yearly_mart"] = replace_table(marts.yearly_mart(layers["monthly_mart"]), "yearly_mart",
+    layers["yearly_mart"] = store_layer(marts.yearly_mart(layers["monthly_mart"]), "yearly_mart",
                                           partition_by=by_year)
     layers["refresh_audits"] = replace_table(layer_audits(layers), "refresh_audits")
     return layers
@@ -274,3 +276,9 @@ def refresh_marts(spark: SparkSession, base_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count")
         for name in REFRESHED_TABLES
     ])
+
+
+def describe_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The data dictionary of the five stored layers, as the catalog has it after a refresh."""
+    refresh(spark, base_dir)
+    return stored_descriptions(spark, REFRESHED_TABLES)

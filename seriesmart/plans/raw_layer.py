@@ -5,13 +5,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from seriesmart.operators.reshape import latest_rows
+from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START
 from seriesmart.sources.catalog import parquet_source, publish_view, register_parquet_table, replace_table
 from seriesmart.sources.files import read_long_observations, read_wide_exports
-from seriesmart.sources.tables import INDICATOR_OBS, TREND_EXPORTS, RawTables
+from seriesmart.sources.tables import INDICATOR_OBS, RawTables
 from seriesmart.streaming.landing import land_files
+from seriesmart.streaming.merging import current_calibration, current_exports
 
 
 def scan_wide_exports(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,27 +28,30 @@ def scan_long_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return replace_table(read_long_observations(spark, raw.path("indicator_obs"), fmt="parquet"), "raw_indicator_obs")
 
 
-def _land_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Land the files ``<name>*.parquet`` of a folder; every folder has a landed table of its own."""
-    source = f"{base_dir.rstrip('/')}/{name}*.parquet"
-    return land_files(spark, source, schema, f"landed_{name}_{hashlib.sha1(source.encode()).hexdigest()[:12]}")
+def export_files(base_dir: str) -> str:
+    return f"{base_dir.rstrip('/')}/trend_exports*.parquet"
 
 
 def stream_observation_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the observation files (``indicator_obs*.parquet`` in ``base_dir``) as they arrive, resuming
-    after a stop without loss or repetition."""
-    return _land_table(spark, base_dir, "indicator_obs", INDICATOR_OBS)
+    after a stop without loss or repetition. Every folder has a landed table of its own."""
+    source = f"{base_dir.rstrip('/')}/indicator_obs*.parquet"
+    return land_files(spark, source, INDICATOR_OBS, f"landed_indicator_obs_{hashlib.sha1(source.encode()).hexdigest()[:12]}")
 
 
 def merge_export_loads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the export files (``trend_exports*.parquet``) as they arrive and keep the latest load of
-    every export and month in the ``current_trend_exports`` table.
-
-    Every load stays in the landed files, and the table is rebuilt from them. A late or repeated file
-    and a run that stopped half-way therefore lead to the same table.
-    """
-    landed = _land_table(spark, base_dir, "trend_exports", TREND_EXPORTS)
-    return replace_table(latest_rows(landed, ["export_id", "month"]), "current_trend_exports")
+    """Take in the export files (``trend_exports*.parquet``) as they arrive and keep the latest load of every export
+    and month in the ``current_trend_exports`` table. Only the buckets of the table that a load belongs to are
+    rewritten."""
+    return current_exports(spark, export_files(base_dir), "current_trend_exports")
+
+
+def keep_calibration_current(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take in the export files as they arrive and keep the calibrated series of their latest loads in the
+    ``current_series`` table. A load renews the series of its whole family and no others."""
+    raw = RawTables(spark, base_dir)
+    return current_calibration(
+        spark, export_files(base_dir), raw.trend_slots, raw.trend_groups, PERIOD_START, PERIOD_END, "current_series")
 
 
 def external_observation_table(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from seriesmart.operators.linking import linked_factors
 from seriesmart.operators.reshape import unpivot_columns, within
 from seriesmart.session import store
 from seriesmart.sources.catalog import replace_table
+from seriesmart.sources.layers import store_layer
 from seriesmart.sources.tables import RawTables
 
 #: Reporting period, first and last month inclusive.
@@ -34,12 +35,12 @@ def calibrated_series(raw: RawTables, start=PERIOD_START, end=PERIOD_END) -> Dat
 
 def stage_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labelled long series within the period; replaces the stored ``staged_series`` table."""
-    return replace_table(staged_series(RawTables(spark, base_dir)), "staged_series")
+    return store_layer(staged_series(RawTables(spark, base_dir)), "staged_series")
 
 
 def calibrate_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rescaled groups on their family's base scale; replaces ``calibrated_series``."""
-    return replace_table(calibrated_series(RawTables(spark, base_dir)), "calibrated_series")
+    return store_layer(calibrated_series(RawTables(spark, base_dir)), "calibrated_series")
 
 
 def anchor_means(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 ``declare_layers`` creates the namespace and every table, empty and typed, with a table
 description and column descriptions, so that reporting tools can browse the layers before the
-first refresh. The jobs that fill the tables replace them in full, data and schema.
+first refresh. The jobs that fill the tables replace their data in full and keep the descriptions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from typing import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from seriesmart.sources import tables
-from seriesmart.sources.catalog import declare_tables
+from seriesmart.sources.catalog import declare_tables, replace_table
 
 
 def _schema(*fields: tuple[str, T.DataType, str]) -> T.StructType:
@@ -40,7 +42,12 @@ CALIBRATED_SERIES = _schema(
     ("adjustment_factor", _D, "base anchor mean over own anchor mean; 1.0 for base and stand-alone groups"),
     ("is_anchor", _B, "the group's anchor series"),
 )
-STAGED_INDICATORS = _schema(*[(f.name, f.dataType, "as in the spliced observations") for f in tables.INDICATOR_OBS])
+STAGED_INDICATORS = _schema(
+    ("month", _DT, "first day of the month"), ("office_code", _S, "employment office"),
+    ("occupation_name", _S, "occupation as published"), ("metric_name", _S, "demand metric"),
+    ("value", _D, "head count or openings per applicant; null if suppressed"), ("unit", _S, "unit of the metric"),
+    ("source_file", _S, "release that the value was taken from"),
+)
 MONTHLY_MART = _schema(
     ("month", _DT, "first day of the month"), ("year", _L, "calendar year"),
     ("data_source", _S, "google_trends or estat"), ("scope", _S, "calibration family or employment office"),
@@ -64,14 +71,20 @@ LAYERS: dict[str, tuple[T.StructType, str]] = {
     "raw_release_periods": (tables.RELEASE_PERIODS, "raw release manifest with trusted periods"),
     "mst_keyword": (KEYWORD_MASTER, "keyword attributes"),
     "mst_metric": (tables.METRIC_MASTER, "metric attributes and aggregation methods"),
-    "staged_series": (STAGED_SERIES, "labelled long search-interest series within the period"),
-    "calibrated_series": (CALIBRATED_SERIES, "search-interest series on their family's base scale"),
-    "staged_indicators": (STAGED_INDICATORS, "spliced IT occupation demand indicators"),
-    "monthly_mart": (MONTHLY_MART, "search interest and indicators in one long monthly table"),
-    "yearly_mart": (YEARLY_MART, "yearly aggregates of the monthly mart"),
+    "staged_series": (STAGED_SERIES, "one loaded value of a labelled search series in a month of the period"),
+    "calibrated_series": (CALIBRATED_SERIES, "one value of a search series in a month, on its family's base scale"),
+    "staged_indicators": (STAGED_INDICATORS, "one demand value of IT staff for an office and month, from its trusted release"),
+    "monthly_mart": (MONTHLY_MART, "one monthly value of search interest or job demand"),
+    "yearly_mart": (YEARLY_MART, "one yearly aggregate of search interest or job demand"),
 }
 
 
 def declare_layers(spark: SparkSession) -> list[str]:
     """Create the database and every layer table that does not exist yet, empty and typed."""
     return declare_tables(spark, LAYERS)
+
+
+def store_layer(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the layer table ``name`` by ``df``, with the descriptions of the layer."""
+    layout, comment = LAYERS[name]
+    return replace_table(df, name, partition_by, layout, comment)

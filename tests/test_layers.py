@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from seriesmart.plans import indicators, marts, search_interest
+from seriesmart.sources.catalog import read_stored, replace_table
 from seriesmart.sources.layers import LAYERS, declare_layers
 
 
@@ -37,3 +38,25 @@ def test_declare_layers_creates_typed_empty_tables(spark):
 ])
 def test_jobs_fill_the_declared_columns(spark, tiny_dir, name, job):
     assert _shape(job(spark, tiny_dir).schema) == _shape(LAYERS[name][0])
+
+
+def test_descriptions_survive_a_refresh(spark, tiny_dir):
+    first = marts.describe_tables(spark, tiny_dir).collect()
+    assert marts.describe_tables(spark, tiny_dir).collect() == first
+    assert all(row.description.strip() and row.table_description.strip() for row in first)
+    found = {name: [(row.column_name, row.column_type) for row in first if row.table_name == name] for name in marts.REFRESHED_TABLES}
+    for name, columns in found.items():
+        stored = read_stored(spark, name)
+        assert columns == [(column, kind.upper()) for column, kind in stored.dtypes]
+        assert all(field.metadata["comment"] for field in stored.schema.fields)
+    marts.yearly_mart(spark, tiny_dir)
+    assert spark.catalog.getTable("seriesmart.yearly_mart").description == LAYERS["yearly_mart"][1]
+
+
+def test_a_replaced_table_keeps_its_own_descriptions(spark):
+    replace_table(spark.range(3), "t_described", comment="a number")
+    spark.sql("ALTER TABLE seriesmart.t_described ALTER COLUMN id COMMENT 'the number'")
+    for rows in (spark.range(5), spark.range(4).selectExpr("id", "id AS other")):
+        out = replace_table(rows, "t_described")
+        assert out.count() == rows.count() and out.schema["id"].metadata["comment"] == "the number"
+        assert spark.catalog.getTable("seriesmart.t_described").description == "a number"
