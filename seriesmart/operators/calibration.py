@@ -173,6 +173,11 @@ def apply_factors(staged: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
+def is_kept(role, is_anchor) -> F.Column:
+    """False for the anchor rows of rescaled groups, which repeat those of the base group."""
+    return ~(F.coalesce(role == RESCALED, F.lit(False)) & is_anchor)
+
+
 def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "null",
               rescaled: DataFrame | None = None) -> DataFrame:
     """Put rescaled groups on their family's base scale and drop their duplicate anchor rows.
@@ -190,8 +195,7 @@ def calibrate(staged: DataFrame, groups: DataFrame, on_missing_anchor: str = "nu
     if on_missing_anchor not in ("null", "error", "empty"):
         raise ValueError("on_missing_anchor must be 'null', 'error' or 'empty'")
     adjusted = apply_factors(staged, group_factors(staged, groups, rescaled))
-    keep = ~(F.coalesce(F.col("role") == RESCALED, F.lit(False)) & F.col("is_anchor"))
-    out = adjusted.filter(keep).select(
+    out = adjusted.filter(is_kept(F.col("role"), F.col("is_anchor"))).select(
         "month", "export_id", "family_id", "keyword", "keyword_type",
         "original_trend_value", "adjusted_trend_value", "adjustment_factor", "is_anchor",
     )

@@ -78,6 +78,38 @@ def yearly_mart(monthly: DataFrame, method: str = "AVG", methods: DataFrame | No
     return grouped.select(*YEARLY_KEY[:-1], value.alias("value"), "aggregation_method", "unit")
 
 
+def repeated_keys(monthly: DataFrame) -> DataFrame:
+    """Keys that more than one row of the calibrated series, the monthly or the yearly mart holds, from one pass.
+
+    ``monthly`` holds the rows of the monthly mart; their values are not used. The calibrated series are its
+    search-interest rows, and the yearly mart has one row per year and unit, so a yearly key repeats if its unit
+    changes. Columns outside a table's key are null.
+    """
+    key = ["data_source", "scope", "category_type", "category", "metric_name"]
+    months = monthly.groupBy("year", "month", *key).agg(F.count("*").alias("rows"), F.collect_set(F.struct("unit")).alias("units"))
+    # A year has few months, and a metric few units.
+    years = months.groupBy("year", *key).agg(
+        F.collect_list(F.when(F.col("rows") > 1, F.struct("month", "rows"))).alias("repeated"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("units")))).alias("units"),
+    ).filter((F.size("repeated") > 0) | (F.col("units") > 1))
+
+    def found(name: str, month, year, rows, whole: bool = True):
+        text = F.lit(None).cast("string")
+        return F.struct(
+            F.lit(name).alias("table_name"), month.cast("date").alias("month"), year.cast("long").alias("year"),
+            (F.col("data_source") if whole else text).alias("data_source"), "scope", "category_type", "category",
+            (F.col("metric_name") if whole else text).alias("metric_name"), rows.cast("long").alias("row_count"),
+        )
+
+    none = F.lit(None)
+    series = F.transform("repeated", lambda one: found("calibrated_series", one.month, none, one.rows, whole=False))
+    return years.select(F.inline(F.concat(
+        F.transform("repeated", lambda one: found("monthly_mart", one.month, none, one.rows)),
+        F.filter(series, lambda one: F.col("data_source") == TRENDS_SOURCE),
+        F.filter(F.array(found("yearly_mart", none, F.col("year"), F.col("units"))), lambda one: one.row_count > 1),
+    )))
+
+
 def trend(yearly: DataFrame, where: dict, columns: Sequence[str]) -> DataFrame:
     """Report rows of the yearly mart: exact-match filters on mart columns, chosen columns."""
     condition = F.lit(True)

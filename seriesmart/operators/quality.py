@@ -83,6 +83,21 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
 
 
+def series_violations(df: DataFrame, by: Sequence[str], name: str, month: str = "month") -> DataFrame:
+    """Number of repeated (series, month) keys and of incomplete years of a table's series, from one pass.
+
+    Two rows: ``check_name``, ``table_name`` and ``violations``, as :func:`duplicate_keys` and
+    :func:`incomplete_years` would list them.
+    """
+    months = df.groupBy(*by, month).agg(F.count("*").alias("rows"))
+    years = months.groupBy(*by, year_of(month)).agg(F.count("*").alias("months"), F.count_if(F.col("rows") > 1).alias("repeated"))
+    found = years.agg(
+        F.coalesce(F.sum("repeated"), F.lit(0)).alias("duplicate_keys"), F.count_if(F.col("months") != 12).alias("incomplete_years"))
+    return found.select(F.stack(
+        F.lit(2), F.lit("duplicate_keys"), "duplicate_keys", F.lit("incomplete_years"), "incomplete_years"
+    ).alias("check_name", "violations")).select("check_name", F.lit(name).alias("table_name"), "violations")
+
+
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Total rows and the nulls of each column in one pass.
 

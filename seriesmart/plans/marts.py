@@ -158,23 +158,16 @@ def yearly_values_by_method(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.yearly_mart(monthly_rows(raw), methods=raw.metric_master)
 
 
+def monthly_keys(raw: RawTables) -> DataFrame:
+    """The rows of the monthly mart without the search series' values, which need no factors then."""
+    cells = cal.labelled_cells(within(raw.trend_exports, PERIOD_START, PERIOD_END), raw.trend_slots, raw.trend_groups)
+    series = cells.filter(cal.is_kept(F.col("role"), F.col("is_anchor"))).withColumn("adjusted_trend_value", F.lit(None).cast("double"))
+    return marts.monthly_mart(series, staged_indicators(raw), PERIOD_START, PERIOD_END)
+
+
 def duplicate_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys that more than one row of the calibrated series, the monthly or the yearly mart holds."""
-    raw = RawTables(spark, base_dir)
-    monthly = monthly_rows(raw)
-    calibrated = calibrated_series(raw).select(
-        "month", F.col("family_id").cast("string").alias("scope"), F.col("keyword_type").alias("category_type"),
-        F.col("keyword").alias("category"),
-    )
-    mart_key = ["data_source", "scope", "category_type", "category", "metric_name"]
-    found = stack(*[
-        quality.duplicate_keys(df, keys).withColumn("table_name", F.lit(name)) for name, df, keys in (
-            ("calibrated_series", calibrated, calibrated.columns),
-            ("monthly_mart", monthly, ["month", *mart_key]),
-            ("yearly_mart", marts.yearly_mart(monthly), ["year", *mart_key]),
-        )
-    ], pad=True)
-    return found.select("table_name", "month", "year", *mart_key, "row_count")
+    return marts.repeated_keys(monthly_keys(RawTables(spark, base_dir)))
 
 
 def find_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,37 +204,23 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 REFRESHED_TABLES = ("staged_series", "calibrated_series", "staged_indicators", "monthly_mart", "yearly_mart")
 
 
-def layer_audits(layers: dict[str, DataFrame]) -> DataFrame:
-    """Violation counts of the grain and completeness checks on the rebuilt layers."""
-    checks = {
-        ("duplicate_keys", "staged_series"): quality.duplicate_keys(
-            layers["staged_series"], ["month", "export_id", "keyword"]),
-        ("duplicate_keys", "staged_indicators"): quality.duplicate_keys(
-            layers["staged_indicators"], ["month", "office_code", "occupation_name", "metric_name"]),
-        ("duplicate_keys", "monthly_mart"): quality.duplicate_keys(
-            layers["monthly_mart"], ["month", "data_source", "scope", "category_type", "category", "metric_name"]),
-        ("duplicate_keys", "yearly_mart"): quality.duplicate_keys(
-            layers["yearly_mart"], ["year", "data_source", "scope", "category_type", "category", "metric_name"]),
-        ("incomplete_years", "staged_series"): quality.incomplete_years(
-            layers["staged_series"], by=("export_id", "keyword")),
-        ("incomplete_years", "staged_indicators"): quality.incomplete_years(
-            layers["staged_indicators"], by=("office_code", "occupation_name", "metric_name")),
-    }
-    return stack(*[
-        df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(check).alias("check_name"), F.lit(table).alias("table_name"), "violations")
-        for (check, table), df in checks.items()
-    ])
+def layer_audits(staged: DataFrame, indicators: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Violation counts of the grain and completeness checks: repeated keys of every layer, and incomplete
+    years of the staged series. The yearly mart is checked through the monthly rows that it is made of."""
+    names = F.explode(F.array(F.lit("monthly_mart"), F.lit("yearly_mart"))).alias("table_name")
+    repeated = marts.repeated_keys(monthly).groupBy("table_name").agg(F.count("*").alias("found"))
+    checked = staged.sparkSession.range(1).select(names).join(repeated, "table_name", "left")
+    return stack(
+        quality.series_violations(staged, ("export_id", "keyword"), "staged_series"),
+        quality.series_violations(indicators, demand.SERIES_KEY, "staged_indicators"),
+        checked.select(F.lit("duplicate_keys").alias("check_name"), "table_name", F.coalesce("found", F.lit(0)).cast("long").alias("violations")),
+    )
 
 
 def audit_layers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violation counts of the grain and completeness checks on every layer built from the raw
-    tables: duplicate keys of each layer and incomplete years of each staged series."""
+    """Violation counts of the grain and completeness checks on every layer built from the raw tables."""
     raw = RawTables(spark, base_dir)
-    staged, indicators = staged_series(raw), staged_indicators(raw)
-    monthly = marts.monthly_mart(cal.calibrate(staged, raw.trend_groups), indicators, PERIOD_START, PERIOD_END)
-    return layer_audits({"staged_series": staged, "staged_indicators": indicators, "monthly_mart": monthly,
-                         "yearly_mart": marts.yearly_mart(monthly)})
+    return layer_audits(staged_series(raw), staged_indicators(raw), monthly_keys(raw))
 
 
 def refresh(spark: SparkSession, base_dir: str, partition_marts: bool = False) -> dict[str, DataFrame]:
@@ -264,7 +243,8 @@ def refresh(spark: SparkSession, base_dir: str, partition_marts: bool = False) -
         "monthly_mart", partition_by=by_year)
     layers["yearly_mart"] = store_layer(marts.yearly_mart(layers["monthly_mart"]), "yearly_mart",
                                           partition_by=by_year)
-    layers["refresh_audits"] = replace_table(layer_audits(layers), "refresh_audits")
+    layers["refresh_audits"] = replace_table(
+        layer_audits(layers["staged_series"], layers["staged_indicators"], layers["monthly_mart"]), "refresh_audits")
     return layers
 
 

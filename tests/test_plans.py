@@ -78,3 +78,10 @@ def test_demand_reports_read_no_search_series(spark, tiny_dir, capsys, job):
 @pytest.mark.parametrize("job", [indicators.adjust_seasonality, indicators.revision_history])
 def test_series_are_shuffled_once(spark, tiny_dir, capsys, job):
     assert _plan(job(spark, tiny_dir), capsys).split("\n\n")[0].count(" Exchange (") == 1
+
+
+@pytest.mark.parametrize("job", [marts.duplicate_mart_keys, marts.audit_layers])
+def test_audits_read_each_raw_table_at_most_twice(spark, tiny_dir, capsys, job):
+    tree = _plan(job(spark, tiny_dir), capsys)
+    for name in ("trend_exports", "indicator_obs"):
+        assert 1 <= tree.count(f"{name}.parquet]") <= 2, name
