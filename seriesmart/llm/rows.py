@@ -38,3 +38,11 @@ def map_rows(df: DataFrame, func: Callable[[list[list]], list[list]], schema: st
 def text_of(column: str):
     """The text column with nulls read as empty texts."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one that ``docs`` has no column of."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

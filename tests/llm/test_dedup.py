@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seriesmart.llm import near_dedup
 from seriesmart.llm.exact_dedup import Fingerprint, group_copies
-from seriesmart.llm.line_dedup import drop_repeated_lines
+from seriesmart.llm.line_dedup import drop_repeated_lines, longest_ascent
 from seriesmart.llm.near_dedup import near_duplicates
 from tests.llm.documents import ODD, documents, words
 
@@ -145,6 +146,37 @@ def test_no_block_of_an_earlier_document_stays(spark):
         assert Counter(got[key].text.split("\n") if got[key].text else []) <= own, key
 
 
+def test_only_planted_passages_go(spark):
+    """Passages of earlier documents, whole and in another order, go; short quotations and all else stay."""
+    rng, texts, expected = random.Random(9), [], []
+    for key in range(60):
+        own = [" ".join(words(1000 * key + at, rng.randrange(3, 12), 10 ** 6)) for at in range(rng.randrange(8, 20))]
+        text, left = list(own), list(own)
+        for _ in range(rng.randrange(3) if key >= 10 else 0):
+            source = rng.choice(texts[:10])
+            start = rng.randrange(len(source) - 6)
+            passage, place = source[start:start + 6], rng.randrange(len(own))
+            if len(" ".join(passage).split()) >= 20 and own[place] in text:
+                text[text.index(own[place]):text.index(own[place])] = passage
+        quoted = next((line for line in texts[0] if len(line.split()) < 12), None) if key else None
+        for some in (text, left):
+            some += [quoted] if quoted else []
+        texts.append(own)
+        expected.append((key, "\n".join(text), "\n".join(left)))
+    got = {row.doc_id: row.text for row in drop_repeated_lines(documents(spark, [one[:2] for one in expected])).collect()}
+    assert sum(text != left for _, text, left in expected) > 20
+    for key, _, left in expected:
+        assert got[key] == left, key
+
+
+def test_alignment_takes_the_longest_common_order():
+    for seed in range(50):
+        places = random.Random(seed).sample(range(100), 9)
+        found = longest_ascent(places)
+        longest = max(size for size in range(10) for some in combinations(places, size) if list(some) == sorted(some))
+        assert len(found) == longest and [places[at] for at in found] == sorted(places[at] for at in found) and found == sorted(found)
+
+
 def test_line_dedup_of_odd_rows(spark):
     out = drop_repeated_lines(documents(spark, ODD))
     assert {(row.doc_id, row.text) for row in out.collect()} == set(ODD) and out.count() == len(ODD)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.documents import ODD, documents, words
@@ -36,3 +39,26 @@ def test_near_dedup_keeps_different_texts_without_own_ids(spark, tiny_dir):
     rows = [(None, one), (None, two), (7, three), (7, four), (8, one), (9, three)]
     out = corpus_pipeline.keep_one_of_near_copies(spark, documents(spark, rows), tiny_dir)
     assert {(row.doc_id, row.text) for row in out.collect()} == {(8, one), (None, two), (7, three), (7, four)} and out.count() == 4
+
+
+def test_mix_takes_rows_without_own_ids(spark, tiny_dir):
+    """Two sources with equal weights of text: rows without an id, or with a shared one, count like all others."""
+    rows = [(None if at % 3 else 7, " ".join(words(at, 30))) for at in range(90)]
+    docs = documents(spark, rows, ["a" if at % 2 else "b" for at in range(90)])
+    out = corpus_pipeline.mix(spark, docs, tiny_dir).collect()
+    taken = Counter(row.source for row in out)
+    assert sum(taken.values()) == 90 and abs(taken["a"] - 90 * 5 / 7) <= 1 and {row.doc_id for row in out} == {None, 7}
+    assert max(Counter(row.text for row in out).values()) <= 3
+
+
+def test_stages_return_other_columns_unchanged(spark, tiny_dir):
+    names = ["copies", "copy", "toxicity", "lines_deleted", "row", "__row", "id", "a.b", "Group"]
+    docs = documents(spark, [(at, " ".join(words(at, 40))) for at in range(20)]).select(
+        "doc_id", "text", "lang", "source", "n_chars", *(F.concat(F.lit(name), "doc_id").alias(name) for name in names)
+    )
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, tiny_dir)
+        assert out.columns == docs.columns, name
+        rows = out.collect()
+        assert rows and all(row[column] == f"{column}{row.doc_id}" for row in rows for column in names), name
+    assert corpus_pipeline.encode(spark, docs, tiny_dir).count() == 20
