@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Generator, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from seriesmart.llm.rows import map_rows, text_of
 
 ROUNDS = 8
+#: Characters that are permuted together at most.
+PIECE = 256
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 IBAN = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
@@ -28,10 +31,12 @@ UNCHECKED = (
     r"|(?P<phone>(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
     r"|\+[0-9]{8,15})(?![\w])"
 )
-#: What is looked for, the first alternative that fits being tried first at each place.
+#: E-mail addresses from the @ on, the characters before it, and the one that a name starts with.
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+NAME_CHARS, NAME_START = frozenset(string.ascii_letters + string.digits + "._%+-"), re.compile(r"[A-Za-z0-9]")
+#: What else is looked for, the first alternative that fits being tried first at each place.
 PATTERN = re.compile(
-    r"(?P<email>[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
-    r"|(?<![\w.])(?:"
+    r"(?<![\w.])(?:"
     r"(?P<iban>" + IBAN + r")(?!\w)"
     r"|(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}[./][0-9]{2}[./][0-9]{4})(?![\w])"
     r"|(?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?!\w|\.[0-9])"
@@ -86,7 +91,12 @@ def _digits(text: str) -> str:
 
 
 def _permute_mixed(text: str, key: bytes, tweak: str) -> str:
-    """Permute digits among digits and letters among letters of the same case; the rest stays."""
+    """Permute digits among digits and letters among letters of the same case; the rest stays.
+
+    Very long values are permuted in pieces.
+    """
+    if len(text) > PIECE:
+        return "".join(_permute_mixed(text[at:at + PIECE], key, f"{tweak}/{at}") for at in range(0, len(text), PIECE))
     value, size, sets = 0, 1, []
     for char in text:
         kind = next((kind for kind in (DIGITS, UPPER, UPPER.lower()) if char in kind), None)
@@ -180,20 +190,54 @@ def _read_card(match: re.Match, key: bytes) -> tuple[int, str | None, str]:
     return start + 1, None, ""
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int, int]]:
+    """Start of the name, place of the @ and end of every e-mail address. Found from the @ on, since a search
+    from the front would try every letter of a long unbroken text."""
+    at = text.find("@")
+    while at >= 0:
+        if domain := DOMAIN.match(text, at):
+            start = at
+            while start and text[start - 1] in NAME_CHARS:
+                start -= 1
+            yield start, at, domain.end()
+        at = text.find("@", at + 1)
+
+
+def _findings(text: str) -> Generator[tuple[str, int, int, re.Match | None], int, None]:
+    """Kind, start, end and match of what may be a personal value, from left to right. Each time, the place to go
+    on from is sent back."""
+    addresses, match, at = _addresses(text), PATTERN.search(text), 0
+    address = next(addresses, None)
+    while True:
+        if match and match.start() < at:
+            match = PATTERN.search(text, at)
+        name = None
+        while address and not (name := NAME_START.search(text, max(address[0], at), address[1])):
+            address = next(addresses, None)
+        if name and (not match or name.start() <= match.start()):
+            at = yield "email", name.start(), address[2], None
+        elif match:
+            at = yield match.lastgroup, *match.span(), match
+        else:
+            return
+
+
 def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with its personal values replaced, and the kind of each."""
-    out, kinds, done, at, failed = [], [], 0, 0, 0
-    while match := PATTERN.search(text, at):
-        kind, (start, end) = match.lastgroup, match.span()
+    out, kinds, done, failed = [], [], 0, 0
+    findings = _findings(text)
+    found = next(findings, None)
+    while found:
+        kind, start, end, match = found
         if kind == "card":
             end, kind, new = _read_card(match, key)
         elif kind == "iban":
-            found = next(_values(kind, text, start, end, key), None)
+            value = next(_values(kind, text, start, end, key), None)
             # Behind the start of a failed one, other values may follow; its own digits are no phone number.
-            failed = failed if found else end
-            end, kind, new = (found[0], kind, found[1]) if found else (start + 1, None, "")
+            failed = failed if value else end
+            end, kind, new = (value[0], kind, value[1]) if value else (start + 1, None, "")
         else:
-            new = pseudonym(kind, match[0], key)
+            new = pseudonym(kind, text[start:end], key)
             kind = kind if new is not None else None
         if kind in ("ssn", "phone") and start < failed:
             end, kind = start + 1, None
@@ -201,7 +245,10 @@ def replace_values(text: str, key: bytes) -> tuple[str, list[str]]:
             out += text[done:start], new
             kinds.append(kind)
             done = end
-        at = end
+        try:
+            found = findings.send(end)
+        except StopIteration:
+            break
     return "".join([*out, text[done:]]), kinds
 
 

@@ -1,8 +1,8 @@
 """Secret scan that weighs every candidate by how many owners publish it.
 
 Patterns find candidates in each text. The corpus then tells examples from live credentials: a
-value that several owners hold was copied from a manual or a template, while a value that only one
-owner has looks live. Loose candidates, which no pattern vouches for, are reported only if they
+value that several owners hold, or that stands in very many repositories, was copied from a manual or a template,
+while a value that one owner has in few places looks live. Loose candidates, which no pattern vouches for, are reported only if they
 look live.
 """
 
@@ -35,24 +35,27 @@ def candidates(text: str) -> list[tuple[str, int, int, str]]:
     found = [("assign", *m.span(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= MIN_ASSIGNED]
     found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in found]
-    found += [
-        ("loose", *m.span(), m[0]) for m in LOOSE.finditer(text)
-        if MIXED.match(m[0]) and not any(start < m.end() and m.start() < end for start, end in taken)
-    ]
+    # Both lists are read once: spans that start before a loose one ends overlap it if any of them ends behind its start.
+    taken, at, reach = sorted((start, end) for _, start, end, _ in found), 0, 0
+    for m in LOOSE.finditer(text):
+        while at < len(taken) and taken[at][0] < m.end():
+            reach, at = max(reach, taken[at][1]), at + 1
+        if reach <= m.start() and MIXED.match(m[0]):
+            found.append(("loose", *m.span(), m[0]))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
 def scan_secrets(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-    repository_col: str | None = None, example_owners: int = 3,
+    repository_col: str | None = None, example_owners: int = 3, example_repositories: int = 100,
 ) -> DataFrame:
     """Find the secrets in every text, marked as live-looking or as widely copied examples.
 
     Returns one row per input row: the id column and ``findings``, an array of structs (kind,
     start, end, owners, repositories, live) by start and then kind, with offsets in characters. A
-    value is an example once ``example_owners`` distinct owners hold it; loose candidates are then
-    left out, all others stay with ``live`` false. ``repository_col`` defaults to the id column.
+    value is an example once ``example_owners`` distinct owners hold it, or once it stands in
+    ``example_repositories`` distinct repositories, as in a template that one owner copies everywhere; loose
+    candidates are then left out, all others stay with ``live`` false. ``repository_col`` defaults to the id column.
     Null owners count as one owner. Null and empty texts have no findings; repeated rows are kept
     and do not add owners.
     """
@@ -80,7 +83,7 @@ def scan_secrets(
     places = spans.select("value", "repository").distinct().groupBy("value").agg(F.count("*").alias("repositories"))
     # Stored first, so that the join can split a value that a large share of the rows holds.
     spread = materialize(owners.join(places, "value"))
-    live = F.col("owners") < example_owners
+    live = (F.col("owners") < example_owners) & (F.col("repositories") < example_repositories)
     judged = (
         spans.join(spread, "value")
         .filter(live | (F.col("span.kind") != "loose"))

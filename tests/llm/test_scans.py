@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seriesmart.llm.license_scan import TEMPLATES, scan_licenses
 from seriesmart.llm.pseudonyms import luhn_digit, permute, pseudonym, pseudonymise, replace_values
-from seriesmart.llm.secret_scan import scan_secrets
+from seriesmart.llm.secret_scan import candidates, scan_secrets
 from tests.llm.documents import ODD, documents, words
 
 KEY = b"a key made up for the tests"
@@ -106,3 +108,25 @@ def test_values_side_by_side_are_all_replaced():
             new = new[len(old):]
     for text in ("4111 1111 1111 1112", "4111-1111-1111-1112.", "GB82 WEST 1234 5698 7654 33", "999.888.777.666", "2023-02-30 1"):
         assert replace_values(text, KEY) == (text, [])
+
+
+def test_long_texts_are_scanned_in_linear_time():
+    """Unbroken letters, a very long made-up address, and tens of thousands of made-up secrets."""
+    start = time.monotonic()
+    assert replace_values("a" * 1_000_000, KEY) == ("a" * 1_000_000, [])
+    new, kinds = replace_values("ab." * 300_000 + "c@mail.example.com joe@mail.example.com", KEY)
+    assert kinds == ["email", "email"] and new.count(".") == 300_004 and "joe@" not in new
+    assert replace_values("jo@example.org " * 20_000, KEY)[1] == ["email"] * 20_000
+    found = candidates("token=abcdefgh1 " + "aB3" * 9 + " " + "0123456789abcdef" * 2 + " \n")
+    assert [kind for kind, *_ in found] == ["assign", "loose", "hex"]
+    many = candidates(("token=abcdefgh1 " + "aB3" * 9 + " ") * 50_000)
+    assert Counter(kind for kind, *_ in many) == {"assign": 50_000, "loose": 50_000}
+    assert time.monotonic() - start < 30
+
+
+def test_values_in_few_repositories_of_few_owners_look_live(spark):
+    """The keys are made up."""
+    keys = [letter + "aB3" * 9 for letter in "XYZ"]
+    rows = [(at, keys[0]) for at in range(3)] + [(at, keys[1]) for at in range(3, 9)] + [(9, keys[2])]
+    found = scan_secrets(documents(spark, rows, ["a", "b", "c", *"aaaaaa", "b"]), example_repositories=5).collect()
+    assert {row.doc_id: [one.live for one in row.findings] for row in found} == {at: [True] if at == 9 else [] for at in range(10)}
