@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from seriesmart.llm import source_mixing
 from seriesmart.llm.source_mixing import mix_sources
-from seriesmart.llm.toxicity import ngrams, sample_labels, score_toxicity, train
+from seriesmart.llm.toxicity import BITS, DISCOUNT, ORDER, log_ratios, ngrams, sample_labels, score_toxicity, train
 from seriesmart.llm.vector_search import nearest_vectors
 from tests.llm.documents import ODD, documents, words
 
@@ -46,6 +48,42 @@ def test_toxicity_keeps_every_ngram(spark):
     assert (model.ratios[np.searchsorted(model.keys, expected)] != 0).all()
 
 
+def test_log_ratios_match_a_plain_model(spark):
+    """Interpolated Kneser-Ney in plain Python, on random counts."""
+    rng, size = random.Random(5), 1 << BITS
+    letters = [33, 34, 35, 36]
+    counts = {}
+    for _ in range(120):
+        key = 0
+        for _ in range(ORDER):
+            key = key * size + rng.choice(letters)
+        toxic, plain = rng.choice([0, 0, 1, 2.5]), rng.choice([0, 0, 1, 4])
+        counts[key] = (toxic, plain, toxic + plain + rng.choice([1, 3]))
+    before = Counter(key % size ** (ORDER - 1) for key in counts)
+
+    def likelihood(at, key, backoff):
+        same = [one[at] for other, one in counts.items() if other // size == key // size]
+        if not sum(same):
+            return backoff
+        return (max(counts.get(key, (0, 0, 0))[at] - DISCOUNT, 0) + sum(min(one, DISCOUNT) for one in same) * backoff) / sum(same)
+
+    def ratio(key):
+        low = key % size ** (ORDER - 1)
+        others = [count for other, count in before.items() if other // size == low // size]
+        backoff = (before[low] - DISCOUNT + DISCOUNT * len(others) / size) / sum(others) if before[low] else 1 / size
+        shared = likelihood(2, key, backoff)
+        return math.log(likelihood(0, key, shared) / likelihood(1, key, shared))
+
+    table = spark.createDataFrame(
+        [(key, *(float(one) for one in some), some[0] + some[1] > 0) for key, some in counts.items()],
+        "key bigint, toxic double, plain double, total double, labelled boolean")
+    seen, unseen = (dict(map(tuple, part.collect())) for part in log_ratios(table))
+    assert set(seen) == {key for key, some in counts.items() if some[0] + some[1]} and len(seen) > 50
+    assert all(math.isclose(value, ratio(key), abs_tol=1e-9) for key, value in seen.items())
+    for context, value in unseen.items():  # followed by a letter that nothing has
+        assert math.isclose(value, ratio(context * size + 99), abs_tol=1e-9)
+
+
 def test_toxicity_without_labels(spark):
     docs = documents(spark, ODD)
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")
