@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from seriesmart.functions.columns import year_of
 from seriesmart.operators import demand, quality, releases
-from seriesmart.operators.reshape import keep_members, pivot_metrics, within
+from seriesmart.operators.reshape import as_date, keep_members, pivot_metrics, within
+from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START
 from seriesmart.sources.catalog import parquet_source, publish_view, replace_table
 from seriesmart.sources.layers import store_layer
+from seriesmart.sources.partitions import refresh_partitions
 from seriesmart.sources.tables import RawTables
 
 #: The one occupation the staged indicators keep: IT and communications engineers.
@@ -54,6 +56,18 @@ def splice_releases(spark: SparkSession, base_dir: str) -> DataFrame:
     return replace_table(spliced(RawTables(spark, base_dir)), "spliced_indicators")
 
 
+def splice_reporting_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The spliced releases of the reporting period, from observations stored by release.
+
+    Only releases whose rows changed are stored anew, in ``observations_by_release``, and only those
+    trusted for a part of the period are read.
+    """
+    raw = RawTables(spark, base_dir)
+    stored = refresh_partitions(raw.indicator_obs, "observations_by_release", "source_file")
+    recent = raw.release_periods.filter((F.col("end_month") >= as_date(PERIOD_START)) & (F.col("start_month") <= as_date(PERIOD_END)))
+    return within(releases.splice(stored, recent), PERIOD_START, PERIOD_END)
+
+
 def untrusted_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows the splice drops, with the reason; stored as ``untrusted_indicators``."""
     raw = RawTables(spark, base_dir)

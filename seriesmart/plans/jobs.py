@@ -27,6 +27,7 @@ JOBS = {
     "reconcile_series_labels": si.reconcile_series_labels,
     # indicators
     "splice_releases": ind.splice_releases,
+    "splice_reporting_period": ind.splice_reporting_period,
     "untrusted_rows": ind.untrusted_rows,
     "release_coverage": ind.release_coverage,
     "stage_indicators": ind.stage_indicators,

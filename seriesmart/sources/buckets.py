@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesmart.sources.catalog import create_table, qualified
+from seriesmart.sources.catalog import create_table, matching_paths, qualified
 
 #: Number of buckets. Part of the stored layout: tables written with another number cannot be continued.
 BUCKETS = 32
@@ -37,9 +37,7 @@ class BucketedTable:
 
     def _found(self, pattern: str) -> list[str]:
         """Paths in the table's folder that match a pattern."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{pattern}")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or []]
+        return matching_paths(self.spark, f"{self.folder}/{pattern}")
 
     def _places(self, before: int | None = None) -> dict[int, str]:
         """Where each bucket lies after the last change, or after the last one below ``before``."""

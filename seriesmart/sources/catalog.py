@@ -17,21 +17,28 @@ from pyspark.sql import types as T
 from seriesmart.session import database, output_root
 
 
-def _quote(name: str) -> str:
+def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sql_text(text: str) -> str:
+def sql_text(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def qualified(spark: SparkSession, name: str) -> str:
     """``database.name`` for an unqualified table name, creating the database if needed."""
     if "." in name:
         return name
     db = database(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(db)}")
-    return f"{_quote(db)}.{_quote(name)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(db)}")
+    return f"{quote(db)}.{quote(name)}"
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -44,18 +51,18 @@ def table_location(spark: SparkSession, name: str) -> str:
 def _columns_sql(schema: T.StructType) -> str:
     """Column definitions, with the descriptions in the fields' ``comment`` metadata."""
     return ", ".join(
-        f"{_quote(f.name)} {f.dataType.simpleString()}"
-        + (f" COMMENT '{_sql_text(f.metadata['comment'])}'" if f.metadata.get("comment") else "") for f in schema.fields
+        f"{quote(f.name)} {f.dataType.simpleString()}"
+        + (f" COMMENT '{sql_text(f.metadata['comment'])}'" if f.metadata.get("comment") else "") for f in schema.fields
     )
 
 
 def create_table(spark: SparkSession, full: str, schema: T.StructType, location: str, partition_by: Sequence[str] = (),
                  comment: str | None = None) -> None:
     """Drop the table ``full`` and create it over the Parquet files at ``location``; files are neither moved nor removed."""
-    parts = f"PARTITIONED BY ({', '.join(map(_quote, partition_by))})" if partition_by else ""
-    said = f"COMMENT '{_sql_text(comment)}'" if comment else ""
+    parts = f"PARTITIONED BY ({', '.join(map(quote, partition_by))})" if partition_by else ""
+    said = f"COMMENT '{sql_text(comment)}'" if comment else ""
     spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} ({_columns_sql(schema)}) USING parquet {parts} LOCATION '{_sql_text(location)}' {said}")
+    spark.sql(f"CREATE TABLE {full} ({_columns_sql(schema)}) USING parquet {parts} LOCATION '{sql_text(location)}' {said}")
 
 
 def _described(spark: SparkSession, full: str, schema: T.StructType, layout: T.StructType | None) -> T.StructType:
@@ -91,7 +98,7 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), la
         (f.name, f.dataType.simpleString(), f.metadata.get("comment"), False) for f in schema.fields
     ]
     if same and not partition_by and comment == old.description:
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{_sql_text(location)}'")
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{sql_text(location)}'")
         spark.catalog.refreshTable(full)
     else:
         create_table(spark, full, schema, location, partition_by, comment)
@@ -161,7 +168,7 @@ def declare_tables(spark: SparkSession, specs: dict[str, tuple[T.StructType, str
         location = table_location(spark, name)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {full} ({_columns_sql(schema)}) USING parquet "
-            f"LOCATION '{location}' COMMENT '{_sql_text(comment)}'"
+            f"LOCATION '{location}' COMMENT '{sql_text(comment)}'"
         )
         created.append(full)
     return created
