@@ -19,6 +19,8 @@ from seriesmart.session import materialize
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 16
+#: Texts are compared in smaller chunks, so that two equal ones side by side compress to little more than one.
+COMPARED_BYTES = 1 << 13
 PRIMES = (2147483647, 2147483629)
 BASES = (1000003, 998244353)
 
@@ -95,21 +97,19 @@ def group_copies(
         out = [[], [], [], []]
         for text in map(strip, columns[0]):
             mark = hasher().of(text)
-            for number, start in enumerate(range(0, len(text), CHUNK_BYTES)):
-                for values, value in zip(out, (mark, len(text), number, text[start:start + CHUNK_BYTES])):
+            for number, start in enumerate(range(0, len(text), COMPARED_BYTES)):
+                for values, value in zip(out, (mark, len(text), number, text[start:start + COMPARED_BYTES])):
                     values.append(value)
         return out
 
     rows = materialize(map_rows(texts, digest, f"id {kind}, points bigint, mark bigint, bytes bigint, text_sha256 string"))
     same = ["mark", "bytes"]
-    repeated = rows.groupBy(same).count().filter("count > 1").select(same)
-    # Equal chunks collapse before they are shuffled; a place with two different chunks is a collision.
+    # Each task sends on the least and the greatest chunk of every place, however many copies it has.
+    # If they differ in the end, different texts share a fingerprint.
     mixed = materialize(
         map_rows(texts.select("text"), chunks, "mark bigint, bytes bigint, number bigint, chunk binary")
-        .join(repeated.hint("shuffle_hash"), same, "left_semi")
-        .groupBy(*same, "number", "chunk").agg(F.lit(1).alias("one"))
-        .groupBy(*same, "number").count().filter("count > 1")
-        .select(*same).distinct().withColumn("mixed", F.lit(True))
+        .groupBy(*same, "number").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
+        .filter("least <> greatest").select(*same).distinct().withColumn("mixed", F.lit(True))
     )
     group = list(same)
     if not mixed.isEmpty():  # equal fingerprints of different texts: their digests tell them apart
