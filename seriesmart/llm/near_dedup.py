@@ -25,8 +25,8 @@ BANDS, ROWS = 26, 5
 SKETCH_BITS = 512
 #: Sketches rule a pair out below this estimate; the estimate's standard error is about 0.04.
 SKETCH_MARGIN = 0.2
-#: Shingles that one task compares at a time.
-BLOCK_SHINGLES = 4_000_000
+#: Shingles and documents that one task compares at a time.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 4_000_000, 2048
 WORDS_AT_ONCE = 1 << 16
 
 
@@ -180,7 +180,8 @@ def near_duplicates(
         banded.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other")).filter("leader <> other")
     )
     members = materialize(banded.join(leaders, "band").select("leader", "id", "n_shingles").distinct())
-    blocks = materialize(members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)
+    blocks = materialize(members.groupBy("leader").agg(F.ceil(needed).alias("blocks")))
     own = F.pmod(F.xxhash64("id"), "blocks")
     placed = members.join(blocks, "leader").withColumn("own", own)
     # A group's leader is in all of its blocks and so ties them together.

@@ -28,7 +28,7 @@ def test_fingerprints_combine(data, cut):
     assert HASH.of(data) == Fingerprint(chunk_bytes=512).of(data)
 
 
-def _copies(rows):
+def plain_copies(rows):
     groups = defaultdict(list)
     for key, text in rows:
         groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), key))
@@ -40,15 +40,15 @@ def test_exact_copies(spark):
     rows = [(1, "a b"), (2, "ab "), (3, "ab"), (4, "abc"), (5, None), (6, ""), (7, "\t"), (8, long), (9, long + "\n"), (10, long + "x")]
     for settings_ in (None, {"primes": (3, 5), "bases": (2, 2)}):  # tiny primes make different texts collide
         got = group_copies(documents(spark, rows), fingerprint=settings_).collect()
-        assert {row.doc_id: (row.keep_id, row.group_size) for row in got} == _copies(rows)
+        assert {row.doc_id: (row.keep_id, row.group_size) for row in got} == plain_copies(rows)
         assert all(row.kept == (row.keep_id == row.doc_id) for row in got)
     assert group_copies(documents(spark, ODD)).count() == len(ODD) and group_copies(documents(spark, [])).count() == 0
 
 
-def _components(rows, size, percent):
+def plain_components(rows, size, percent):
     sets = {}
     for key, text in rows:
-        tokens = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
+        tokens = re.findall(r"[^\x20\x09-\x0D]+", (text or "").encode().lower().decode())
         sets[key] = {tuple(tokens[at:at + size]) for at in range(max(1, len(tokens) - size + 1))} if tokens else set()
     parent = {key: key for key in sets}
 
@@ -76,10 +76,10 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     base, other = words(1, 200, 10**6), words(2, 150, 10**6)
     rows = [(at, _edited(at, base, at % 9)) for at in range(60)] + [(at, _edited(at, other, at % 7)) for at in range(60, 90)]
     rows += [(200, None), (201, ""), (202, " "), (203, "Two words"), (204, "two  WORDS"), (205, " ".join(words(3, 50_000, 10**6)))]
-    for block in (near_dedup.BLOCK_SHINGLES, 1500):  # small blocks split the groups over several tasks
-        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    for limit, block in (("BLOCK_SHINGLES", near_dedup.BLOCK_SHINGLES), ("BLOCK_DOCUMENTS", 7), ("BLOCK_SHINGLES", 1500)):
+        monkeypatch.setattr(near_dedup, limit, block)  # small blocks split the groups over several tasks
         got = near_duplicates(documents(spark, rows)).collect()
-        assert {row.doc_id: (row.component_id, row.n_shingles) for row in got} == _components(rows, 5, 80)
+        assert {row.doc_id: (row.component_id, row.n_shingles) for row in got} == plain_components(rows, 5, 80)
         assert all(row.kept == (row.component_id == row.doc_id) for row in got)
 
 
