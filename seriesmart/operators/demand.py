@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import strip_outer_space
-from seriesmart.operators.reshape import pivot_metrics
+from seriesmart.operators.reshape import deal_out, pivot_metrics
 
 #: The columns that tell indicator series apart.
 SERIES_KEY = ("office_code", "occupation_name", "metric_name")
@@ -44,18 +44,18 @@ def national_totals(obs: DataFrame, columns: Mapping[str, str], ratio: str, of:
     )
 
 
-def adjust_seasonality(obs: DataFrame) -> DataFrame:
+def adjust_seasonality(obs: DataFrame, rows: int | None = None) -> DataFrame:
     """Take the yearly pattern out of every series by classical multiplicative decomposition.
 
     One row per series and month with a value: ``value``; ``trend``, the yearly mean centred on the month, null
     without the six months on both sides; ``seasonal_factor`` of the calendar month, null if the series lacks one
     of the twelve; and ``adjusted_value``, null if the factor is null or 0. Series are dealt out once, and every
-    step runs where they lie.
+    step runs where they lie. ``rows`` bounds the number of observations; without it they are counted.
     """
     series = Window.partitionBy(*SERIES_KEY)
     near = series.orderBy("_number")
     monthly = (
-        stripped(obs).filter(F.col("value").isNotNull()).repartition(*SERIES_KEY).groupBy("month", *SERIES_KEY)
+        deal_out(stripped(obs).filter(F.col("value").isNotNull()), SERIES_KEY, rows).groupBy("month", *SERIES_KEY)
         .agg(F.max("value").alias("value")).withColumn("_number", month_number("month"))
     )
     year, inner = near.rangeBetween(-6, 6), near.rangeBetween(-5, 5)

@@ -1,17 +1,21 @@
 """Projections, filters and reshaping of monthly series tables.
 
-Each function takes and returns DataFrames or columns and starts no job.
+Each function takes and returns DataFrames or columns. Only :func:`deal_out` may start a job, to count rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from functools import reduce
 from typing import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one task sorts or groups at most, unless a single series has more.
+TASK_ROWS = 500_000
+
 
 def as_date(value) -> Column:
     """A date literal from a ``date`` or an ISO ``yyyy-MM-dd`` string."""
@@ -72,6 +76,17 @@ def latest_rows(df: DataFrame, keys: Sequence[str], loaded_at: str = "loaded_at"
     return last.select(*keys, "last.*").select(df.columns)
 
 
+def deal_out(df: DataFrame, by: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Bring the rows of every series (the ``by`` columns) together, in parts small enough for one task each.
+
+    ``rows`` is the number of rows, or a bound for it; without it they are counted. Spark by itself sizes parts by
+    their compressed bytes, and series repeat their names so often that few such bytes fill a task's memory.
+    Groupings and windows by these columns and others need no further shuffle.
+    """
+    rows = df.count() if rows is None else rows
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS)), *by)
+
+
 def pivot_metrics(df: DataFrame, keys: Sequence[str], metrics: Mapping[str, str],
                   metric: str = "metric_name", value: str = "value") -> DataFrame:
     """Long to wide in one aggregation: one column per listed metric, the largest non-null value.

@@ -166,7 +166,8 @@ def national_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def adjust_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every spliced indicator series with its trend, seasonal factors and adjusted values."""
-    return demand.adjust_seasonality(spliced(RawTables(spark, base_dir)))
+    raw = RawTables(spark, base_dir)
+    return demand.adjust_seasonality(spliced(raw), raw.indicator_obs.count())
 
 
 def with_year(df: DataFrame) -> DataFrame:

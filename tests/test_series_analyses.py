@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from seriesmart.operators import demand, reshape
 from seriesmart.operators.calibration import stage_series
 from seriesmart.operators.crosstab import suggest_sheet_names
 from seriesmart.operators.linking import linked_factors
@@ -16,7 +17,7 @@ from seriesmart.operators.quality import missing_months
 from seriesmart.plans import search_interest, workbooks
 from seriesmart.sources.catalog import read_stored
 from seriesmart.sources.tables import RawTables
-from tests.builders import exports, files, groups, month, sheets, slots, targets
+from tests.builders import exports, files, groups, month, observations, sheets, slots, targets
 
 
 def plain_factors(staged, group_rows, anchors):
@@ -149,3 +150,16 @@ def test_gaps_cross_years_and_reach_the_ends(spark):
         ("a", month(2013, 1), month(2013, 2), 2), ("a", month(2013, 5), month(2014, 12), 20), ("a", month(2015, 2), month(2015, 12), 11),
         (None, month(2013, 2), month(2015, 12), 35),
     }
+
+
+@pytest.fixture
+def many_series(spark, monkeypatch):
+    """480 rows of 40 made-up series, of which a task may take 20."""
+    monkeypatch.setattr(reshape, "TASK_ROWS", 20)
+    return observations(spark, [(month(2015, at), f"{office}", "x", "m", float(at), "人", "r") for office in range(40) for at in range(1, 13)])
+
+
+def test_seasonality_deals_series_out_by_rows(many_series):
+    """However well the rows compress, their number per task is bounded."""
+    found = demand.adjust_seasonality(many_series)
+    assert found.rdd.getNumPartitions() >= 24 and found.count() == 480
