@@ -1,9 +1,10 @@
 """Data-quality operators. Each returns a DataFrame; the violation finders return only the
 offending keys, so an empty result is a pass.
 
-All are plain grouped or global aggregates, which Spark splits into partial aggregation before
+Most are plain grouped or global aggregates, which Spark splits into partial aggregation before
 the shuffle and a final merge after it, so a key holding a large share of the rows does not
-land whole in one task.
+land whole in one task. The checks of monthly series have nearly as many keys as rows; they deal the
+series out first, in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -46,9 +47,13 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()])
 
 
-def incomplete_years(df: DataFrame, month: str = "month", by: Sequence[str] = ()) -> DataFrame:
-    """Years (per ``by`` group) whose number of distinct month values is not twelve."""
-    months = df.select(*by, month).distinct()
+def incomplete_years(df: DataFrame, month: str = "month", by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
+    """Years (per ``by`` group) whose number of distinct month values is not twelve.
+
+    ``rows`` bounds the number of rows of grouped series; without it they are counted.
+    """
+    dates = df.select(*by, month)
+    months = (deal_out(dates, by, rows) if by else dates).distinct()
     counts = months.groupBy(*by, year_of(month).alias("year")).agg(F.count(F.lit(1)).alias("month_count"))
     return counts.filter(F.col("month_count") != 12)
 
@@ -83,13 +88,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).filter(F.col("row_count") > 1)
 
 
-def series_violations(df: DataFrame, by: Sequence[str], name: str, month: str = "month") -> DataFrame:
+def series_violations(df: DataFrame, by: Sequence[str], name: str, month: str = "month", rows: int | None = None) -> DataFrame:
     """Number of repeated (series, month) keys and of incomplete years of a table's series, from one pass.
 
     Two rows: ``check_name``, ``table_name`` and ``violations``, as :func:`duplicate_keys` and
-    :func:`incomplete_years` would list them.
+    :func:`incomplete_years` would list them. ``rows`` bounds the number of rows; without it they are counted.
     """
-    months = df.groupBy(*by, month).agg(F.count("*").alias("rows"))
+    months = deal_out(df.select(*by, month), by, rows).groupBy(*by, month).agg(F.count("*").alias("rows"))
     years = months.groupBy(*by, year_of(month)).agg(F.count("*").alias("months"), F.count_if(F.col("rows") > 1).alias("repeated"))
     found = years.agg(
         F.coalesce(F.sum("repeated"), F.lit(0)).alias("duplicate_keys"), F.count_if(F.col("months") != 12).alias("incomplete_years"))

@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from seriesmart.operators import demand, reshape
+from seriesmart.operators import demand, marts, quality, reshape
 from seriesmart.operators.calibration import stage_series
 from seriesmart.operators.crosstab import suggest_sheet_names
 from seriesmart.operators.linking import linked_factors
@@ -163,3 +163,11 @@ def test_seasonality_deals_series_out_by_rows(many_series):
     """However well the rows compress, their number per task is bounded."""
     found = demand.adjust_seasonality(many_series)
     assert found.rdd.getNumPartitions() >= 24 and found.count() == 480
+
+
+def test_violations_deal_series_out_by_rows(many_series, capsys):
+    found = quality.series_violations(many_series.union(many_series), demand.SERIES_KEY, "t")
+    assert {(row.check_name, row.violations) for row in found.collect()} == {("duplicate_keys", 480), ("incomplete_years", 0)}
+    capsys.readouterr()
+    found.explain()
+    assert "metric_name#" in (plan := capsys.readouterr().out) and ", 48), REPARTITION_BY_NUM" in plan
