@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
-from seriesmart.operators.reshape import stack, within
+from seriesmart.operators.reshape import deal_out, stack, within
 
 #: Mart labels: search-interest source, job-statistics source, the search-interest metric
 #: (検索関心指数, "search-interest index") and its unit, and the indicators' category type.
@@ -78,15 +78,16 @@ def yearly_mart(monthly: DataFrame, method: str = "AVG", methods: DataFrame | No
     return grouped.select(*YEARLY_KEY[:-1], value.alias("value"), "aggregation_method", "unit")
 
 
-def repeated_keys(monthly: DataFrame) -> DataFrame:
+def repeated_keys(monthly: DataFrame, rows: int | None = None) -> DataFrame:
     """Keys that more than one row of the calibrated series, the monthly or the yearly mart holds, from one pass.
 
     ``monthly`` holds the rows of the monthly mart; their values are not used. The calibrated series are its
     search-interest rows, and the yearly mart has one row per year and unit, so a yearly key repeats if its unit
-    changes. Columns outside a table's key are null.
+    changes. Columns outside a table's key are null. ``rows`` bounds the number of rows; without it they are counted.
     """
     key = ["data_source", "scope", "category_type", "category", "metric_name"]
-    months = monthly.groupBy("year", "month", *key).agg(F.count("*").alias("rows"), F.collect_set(F.struct("unit")).alias("units"))
+    dealt = deal_out(monthly.select("year", "month", *key, "unit"), key, rows)
+    months = dealt.groupBy("year", "month", *key).agg(F.count("*").alias("rows"), F.collect_set(F.struct("unit")).alias("units"))
     # A year has few months, and a metric few units.
     years = months.groupBy("year", *key).agg(
         F.collect_list(F.when(F.col("rows") > 1, F.struct("month", "rows"))).alias("repeated"),

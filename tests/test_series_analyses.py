@@ -171,3 +171,9 @@ def test_violations_deal_series_out_by_rows(many_series, capsys):
     capsys.readouterr()
     found.explain()
     assert "metric_name#" in (plan := capsys.readouterr().out) and ", 48), REPARTITION_BY_NUM" in plan
+
+
+def test_repeated_keys_deal_series_out_by_rows(many_series):
+    monthly = marts.conform_indicators(many_series.union(many_series))
+    found = marts.repeated_keys(monthly)
+    assert found.rdd.getNumPartitions() >= 48 and found.filter("table_name = 'monthly_mart' AND row_count = 2").count() == 480
