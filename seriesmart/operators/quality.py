@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
-from seriesmart.operators.reshape import as_date, stack
+from seriesmart.operators.reshape import as_date, deal_out, stack
 
 
 def profile_table(df: DataFrame, name: str, month: str = "month") -> DataFrame:

@@ -87,8 +87,9 @@ def stage_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def indicator_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spliced series years with other than twelve distinct months, per office, occupation, metric."""
+    raw = RawTables(spark, base_dir)
     return quality.incomplete_years(
-        spliced(RawTables(spark, base_dir)), by=("office_code", "occupation_name", "metric_name")
+        spliced(raw), by=("office_code", "occupation_name", "metric_name"), rows=raw.indicator_obs.count()
     ).select("office_code", "occupation_name", "metric_name", "year", "month_count")
 
 

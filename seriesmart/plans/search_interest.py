@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import year_of
 from seriesmart.operators import calibration as cal
+from seriesmart.operators import quality
 from seriesmart.operators.linking import linked_factors
 from seriesmart.operators.reshape import unpivot_columns, within
 from seriesmart.session import store
@@ -28,6 +29,11 @@ def staged_series(raw: RawTables, start=PERIOD_START, end=PERIOD_END) -> DataFra
     return cal.stage_series(raw.trend_exports, raw.trend_slots, raw.trend_groups, start, end)
 
 
+def most_cells(raw: RawTables) -> int:
+    """A bound for the number of search values: all cells of the exports, whose rows the file footers count."""
+    return len(cal.SLOTS) * raw.trend_exports.count()
+
+
 def calibrated_series(raw: RawTables, start=PERIOD_START, end=PERIOD_END) -> DataFrame:
     """Calibrated series over the raw tables, not stored."""
     return cal.calibrate(staged_series(raw, start, end), raw.trend_groups)
@@ -126,11 +132,7 @@ def unlabelled_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def series_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Years of a staged series (export, keyword) with other than twelve distinct months."""
     raw = RawTables(spark, base_dir)
-    staged = staged_series(raw).select("export_id", "keyword", "month").distinct()
-    counts = staged.groupBy("export_id", "keyword", year_of("month").alias("year")).agg(
-        F.count(F.lit(1)).alias("month_count")
-    )
-    return counts.filter(F.col("month_count") != 12)
+    return quality.incomplete_years(staged_series(raw), by=("export_id", "keyword"), rows=most_cells(raw))
 
 
 def incomplete_years(spark: SparkSession, base_dir: str) -> DataFrame:

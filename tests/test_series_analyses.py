@@ -177,3 +177,8 @@ def test_repeated_keys_deal_series_out_by_rows(many_series):
     monthly = marts.conform_indicators(many_series.union(many_series))
     found = marts.repeated_keys(monthly)
     assert found.rdd.getNumPartitions() >= 48 and found.filter("table_name = 'monthly_mart' AND row_count = 2").count() == 480
+
+
+def test_completeness_deals_series_out_by_rows(many_series):
+    found = quality.incomplete_years(many_series.filter("month(month) > 1"), by=demand.SERIES_KEY)
+    assert found.rdd.getNumPartitions() >= 22 and {row.month_count for row in found.collect()} == {11}
