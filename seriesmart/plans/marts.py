@@ -9,7 +9,7 @@ from seriesmart.operators import calibration as cal
 from seriesmart.operators import demand, marts, quality
 from seriesmart.operators.reshape import stack, within
 from seriesmart.plans.indicators import spliced, staged_indicators
-from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START, calibrated_series, staged_series
+from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START, calibrated_series, most_cells, staged_series
 from seriesmart.sources.catalog import describe_tables as stored_descriptions
 from seriesmart.sources.catalog import read_stored, replace_table
 from seriesmart.sources.layers import store_layer
@@ -167,7 +167,8 @@ def monthly_keys(raw: RawTables) -> DataFrame:
 
 def duplicate_mart_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys that more than one row of the calibrated series, the monthly or the yearly mart holds."""
-    return marts.repeated_keys(monthly_keys(RawTables(spark, base_dir)))
+    raw = RawTables(spark, base_dir)
+    return marts.repeated_keys(monthly_keys(raw), most_cells(raw) + raw.indicator_obs.count())
 
 
 def find_series_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,15 +205,16 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 REFRESHED_TABLES = ("staged_series", "calibrated_series", "staged_indicators", "monthly_mart", "yearly_mart")
 
 
-def layer_audits(staged: DataFrame, indicators: DataFrame, monthly: DataFrame) -> DataFrame:
+def layer_audits(staged: DataFrame, indicators: DataFrame, monthly: DataFrame, searched: int, observed: int) -> DataFrame:
     """Violation counts of the grain and completeness checks: repeated keys of every layer, and incomplete
-    years of the staged series. The yearly mart is checked through the monthly rows that it is made of."""
+    years of the staged series. The yearly mart is checked through the monthly rows that it is made of.
+    ``searched`` and ``observed`` bound the rows of the first two tables."""
     names = F.explode(F.array(F.lit("monthly_mart"), F.lit("yearly_mart"))).alias("table_name")
-    repeated = marts.repeated_keys(monthly).groupBy("table_name").agg(F.count("*").alias("found"))
+    repeated = marts.repeated_keys(monthly, searched + observed).groupBy("table_name").agg(F.count("*").alias("found"))
     checked = staged.sparkSession.range(1).select(names).join(repeated, "table_name", "left")
     return stack(
-        quality.series_violations(staged, ("export_id", "keyword"), "staged_series"),
-        quality.series_violations(indicators, demand.SERIES_KEY, "staged_indicators"),
+        quality.series_violations(staged, ("export_id", "keyword"), "staged_series", rows=searched),
+        quality.series_violations(indicators, demand.SERIES_KEY, "staged_indicators", rows=observed),
         checked.select(F.lit("duplicate_keys").alias("check_name"), "table_name", F.coalesce("found", F.lit(0)).cast("long").alias("violations")),
     )
 
@@ -220,7 +222,7 @@ def layer_audits(staged: DataFrame, indicators: DataFrame, monthly: DataFrame) -
 def audit_layers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violation counts of the grain and completeness checks on every layer built from the raw tables."""
     raw = RawTables(spark, base_dir)
-    return layer_audits(staged_series(raw), staged_indicators(raw), monthly_keys(raw))
+    return layer_audits(staged_series(raw), staged_indicators(raw), monthly_keys(raw), most_cells(raw), raw.indicator_obs.count())
 
 
 def refresh(spark: SparkSession, base_dir: str, partition_marts: bool = False) -> dict[str, DataFrame]:
@@ -244,7 +246,8 @@ def refresh(spark: SparkSession, base_dir: str, partition_marts: bool = False) -
     layers["yearly_mart"] = store_layer(marts.yearly_mart(layers["monthly_mart"]), "yearly_mart",
                                           partition_by=by_year)
     layers["refresh_audits"] = replace_table(
-        layer_audits(layers["staged_series"], layers["staged_indicators"], layers["monthly_mart"]), "refresh_audits")
+        layer_audits(layers["staged_series"], layers["staged_indicators"], layers["monthly_mart"],
+                     layers["staged_series"].count(), layers["staged_indicators"].count()), "refresh_audits")
     return layers
 
 
