@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +76,39 @@ def yearly_changes(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.select(*by, "number", (F.col("value") - F.first("value").over(earlier)).alias("change")).filter("change IS NOT NULL")
 
 
-def lead_and_lag(series: DataFrame, demand: DataFrame, by: Sequence[str]) -> DataFrame:
+def best_lags(searched: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lag of the strongest correlation, the correlation and its months, per row of ``searched`` and of ``wanted``.
+
+    Both hold one change per month, or NaN. ``wanted`` begins ``MOST_LAG`` months earlier and ends as much later. Where no
+    lag counts, there are 0 months.
+    """
+    shape = (len(searched), len(wanted))
+    lags, best, months = np.zeros(shape, "int32"), np.zeros(shape), np.zeros(shape, "int64")
+    width = searched.shape[1]
+    for at, row in enumerate(wanted):
+        # Of equally strong lags the first tried stays: the one nearest 0, then the positive one.
+        for lag in sorted(range(-MOST_LAG, MOST_LAG + 1), key=lambda lag: (abs(lag), -lag)):
+            demand = row[MOST_LAG + lag:MOST_LAG + lag + width]
+            held = ~np.isnan(demand)
+            x, both = searched[:, held], ~np.isnan(searched[:, held])
+            y = np.where(both, demand[held], np.nan)
+            count = both.sum(axis=1)
+            usable = count >= LEAST_MONTHS
+            x, y, count = x[usable], y[usable], count[usable]
+            if not len(x):
+                continue
+            moves = (np.nanmin(x, axis=1) < np.nanmax(x, axis=1)) & (np.nanmin(y, axis=1) < np.nanmax(y, axis=1))
+            places = np.flatnonzero(usable)[moves]
+            x, y, count = x[moves], y[moves], count[moves]
+            x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (x, y))
+            found = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+            better = (months[places, at] == 0) | (np.abs(found) > np.abs(best[places, at]))
+            places = places[better]
+            lags[places, at], best[places, at], months[places, at] = lag, found[better], count[better]
+    return lags, best, months
+
+
+def lead_and_lag(series: DataFrame, demand: DataFrame, by: Sequence[str], rows: int | None = None) -> DataFrame:
     """By how many months each series leads the demand, and how closely their yearly changes agree.
 
     ``series`` holds the ``by`` columns, month and value; ``demand`` holds metric_name, office_code, month and
@@ -83,21 +117,33 @@ def lead_and_lag(series: DataFrame, demand: DataFrame, by: Sequence[str]) -> Dat
     with the strongest correlation (ties to the one nearest 0, then the positive one), ``correlation`` and
     ``month_count``. Positive lags mean that the series leads.
 
-    The demand is one short series per metric, whatever the number of offices, so Spark broadcasts it.
+    The demand is one short series per metric, whatever the number of offices; it is computed at once and sent to every
+    task, which compares whole series with it. ``rows`` bounds the number of rows of ``series``; without it they are counted.
     """
     number = month_number("month")
-    searched = yearly_changes(series.groupBy(*by, number.alias("number")).agg(F.avg("value").alias("value")), by)
     offices = ["metric_name", "office_code"]
-    wanted = yearly_changes(demand.groupBy(*offices, number.alias("number")).agg(F.max("value").alias("value")), offices)
-    wanted = wanted.groupBy("metric_name", "number").agg(F.avg("change").alias("demand")).select(
-        "metric_name", "number", "demand", F.explode(F.sequence(F.lit(-MOST_LAG), F.lit(MOST_LAG))).alias("lag")
-    ).select("metric_name", "demand", "lag", (F.col("number") - F.col("lag")).alias("number"))
-    compared = searched.join(wanted, "number").groupBy(*by, "metric_name", "lag").agg(
-        # corr() fails on equal values under ANSI arithmetic.
-        F.try_divide(F.covar_pop("change", "demand"), F.stddev_pop("change") * F.stddev_pop("demand")).alias("correlation"), F.count("*").alias("month_count"),
-        (F.min("change") < F.max("change")).alias("moves"), (F.min("demand") < F.max("demand")).alias("demand_moves"),
-    ).filter((F.col("month_count") >= LEAST_MONTHS) & F.col("moves") & F.col("demand_moves"))
-    best = F.max(F.struct(
-        F.abs("correlation").alias("strength"), (-F.abs("lag")).alias("near"), "lag", "correlation", "month_count"
-    )).alias("best")
-    return compared.groupBy(*by, "metric_name").agg(best).select(*by, "metric_name", "best.lag", "best.correlation", "best.month_count")
+    changes = yearly_changes(demand.groupBy(*offices, number.alias("number")).agg(F.max("value").alias("value")), offices)
+    wanted = changes.groupBy("metric_name", "number").agg(F.avg("change").alias("change")).collect()
+    names = sorted({row.metric_name for row in wanted})
+    first, last = (pick((row.number for row in wanted), default=0) for pick in (min, max))
+    # Searches count from MOST_LAG months before the first change of demand to as many after the last.
+    start, width = first - MOST_LAG, last - first + 1 + 2 * MOST_LAG
+    table = np.full((len(names), width + 2 * MOST_LAG), np.nan)
+    for row in wanted:
+        table[names.index(row.metric_name), row.number - first + 2 * MOST_LAG] = row.change
+
+    @F.pandas_udf("lag array<int>, correlation array<double>, month_count array<bigint>")
+    def compare(numbers: pd.Series, values: pd.Series) -> pd.DataFrame:
+        monthly = np.full((len(numbers), width + 12), np.nan)
+        places = np.concatenate(numbers.to_list()) - start + 12
+        known = (places >= 0) & (places < width + 12)
+        monthly[np.repeat(np.arange(len(numbers)), numbers.str.len())[known], places[known]] = np.concatenate(values.to_list())[known]
+        found = best_lags(monthly[:, 12:] - monthly[:, :-12], table)
+        return pd.DataFrame(dict(zip(("lag", "correlation", "month_count"), map(list, found))))
+
+    monthly = deal_out(series.select(*by, number.alias("number"), "value"), by, rows).groupBy(*by, "number").agg(F.avg("value").alias("value"))
+    whole = monthly.filter("value IS NOT NULL").groupBy(*by).agg(F.collect_list(F.struct("number", "value")).alias("months"))
+    compared = whole.select(*by, compare("months.number", "months.value").alias("found"))
+    metrics = F.array(*map(F.lit, names)).cast("array<string>").alias("metric_name")
+    return compared.select(*by, F.inline(F.arrays_zip(metrics, "found.lag", "found.correlation", "found.month_count"))).toDF(
+        *by, "metric_name", "lag", "correlation", "month_count").filter("month_count > 0")

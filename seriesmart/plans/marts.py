@@ -192,7 +192,7 @@ def interest_demand_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = RawTables(spark, base_dir)
     series = staged_series(raw).select("export_id", "keyword", "month", F.col("trend_value").cast("double").alias("value"))
     wanted = within(staged_indicators(raw), PERIOD_START, "2025-12-31")
-    return demand.lead_and_lag(series, wanted, ["export_id", "keyword"])
+    return demand.lead_and_lag(series, wanted, ["export_id", "keyword"], most_cells(raw))
 
 
 def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:

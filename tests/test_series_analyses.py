@@ -182,3 +182,20 @@ def test_repeated_keys_deal_series_out_by_rows(many_series):
 def test_completeness_deals_series_out_by_rows(many_series):
     found = quality.incomplete_years(many_series.filter("month(month) > 1"), by=demand.SERIES_KEY)
     assert found.rdd.getNumPartitions() >= 22 and {row.month_count for row in found.collect()} == {11}
+
+
+def test_lags_are_compared_without_a_row_for_each(spark, capsys):
+    """A made-up demand repeats the search series three months later, with gaps."""
+    values = np.random.default_rng(1).integers(1, 100, 84).tolist()
+    dates = [month(2013 + at // 12, at % 12 + 1) for at in range(84)]
+    series = spark.createDataFrame([(1, d, float(v)) for d, v in zip(dates, values) if d.month != 5 or d.year != 2015], "id long, month date, value double")
+    series = series.union(spark.createDataFrame([(2, d, 7.0) for d in dates], series.schema)).union(series.limit(20).replace(1, 3, "id"))
+    wanted = spark.createDataFrame([("m", "1", d, -2.0 * v) for d, v in zip(dates[3:], values)], "metric_name string, office_code string, month date, value double")
+    found = demand.lead_and_lag(series, wanted, ["id"])
+    (row,) = found.collect()
+    # 69 changes of demand, of which the missing month takes two.
+    assert tuple(row) == (1, "m", 3, pytest.approx(-1), 67)
+    assert demand.lead_and_lag(series, wanted.limit(0), ["id"]).count() == 0
+    capsys.readouterr()
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
