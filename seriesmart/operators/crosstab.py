@@ -164,17 +164,24 @@ def extract_crosstab(cells: DataFrame, entity_rows: DataFrame, months: DataFrame
 def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame, targets: DataFrame,
                          entity_rows: DataFrame, manifest: DataFrame, faults: DataFrame | None = None) -> DataFrame:
     """Monthly observations from the resolved sheets of fault-free workbooks, each limited to its
-    release's trusted period. Text in a value cell gives a null value."""
+    release's trusted period. Text in a value cell gives a null value.
+
+    All that is known of a sheet's columns is put together first, so the cells are shuffled once at most, and by
+    sheet: they compress best side by side. The join keeps the columns of sheets in memory and needs no sorting of cells."""
     faults = workbook_faults(files, sheets, cells, targets, entity_rows) if faults is None else faults
     resolved = resolve_sheets(files, sheets, targets).filter(F.col("sheet").isNotNull())
     good = resolved.join(faults.select("path"), "path", "left_anti").select("path", "sheet", "metric_name", "unit")
     months = header_months(cells).filter(F.col("month").isNotNull()).select("path", "sheet", "col", "month")
-    values = _at_entity_rows(cells, entity_rows).join(good, ["path", "sheet"]).join(months, ["path", "sheet", "col"])
     file_info = files.select("path", F.col("release_id").alias("source_file"), "office_code")
     periods = manifest.select(F.col("release_id").alias("source_file"), "start_month", "end_month")
-    dated = values.join(file_info, "path").join(periods, "source_file")
-    trusted = dated.filter(F.col("month").between(F.col("start_month"), F.col("end_month")))
-    return trusted.select(
+    dated = months.join(good, ["path", "sheet"]).join(file_info, "path").join(periods, "source_file")
+    trusted = dated.filter(F.col("month").between(F.col("start_month"), F.col("end_month")) & F.col("col").isNotNull())
+    headings = F.collect_list(F.struct("month", "office_code", "metric_name", "unit", "source_file")).alias("headings")
+    columns = trusted.groupBy("path", "sheet", "col").agg(headings).groupBy("path", "sheet").agg(
+        F.map_from_entries(F.collect_list(F.struct("col", "headings"))).alias("columns"))
+    values = _at_entity_rows(cells, entity_rows).select("path", "sheet", "col", "occupation_name", "number")
+    found = values.join(columns.hint("shuffle_hash"), ["path", "sheet"]).select("occupation_name", "number", F.inline(F.try_element_at("columns", F.col("col"))))
+    return found.select(
         "month", "office_code", "occupation_name", "metric_name", F.col("number").alias("value"), "unit", "source_file"
     )
 

@@ -85,3 +85,17 @@ def test_audits_read_each_raw_table_at_most_twice(spark, tiny_dir, capsys, job):
     tree = _plan(job(spark, tiny_dir), capsys)
     for name in ("trend_exports", "indicator_obs"):
         assert 1 <= tree.count(f"{name}.parquet]") <= 2, name
+
+
+def test_extraction_shuffles_the_cells_once(spark, tiny_dir, capsys):
+    """Even if no table is small enough to be sent to every task."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = RawTables(spark, tiny_dir)
+        plan = _plan(workbooks.extracted_observations(raw, workbooks.workbook_faults(spark, tiny_dir)), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0]]
+    # Without broadcasts, the cells also meet the entity rows by a shuffle.
+    assert sum("number#" in block for block in shuffles) == 2
