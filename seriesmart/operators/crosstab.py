@@ -214,15 +214,15 @@ def delivered_observations(cells: DataFrame, resolved: DataFrame, occupations: D
     """
     lacking = resolved.filter(F.col("sheet").isNull()).select("path")
     wanted = resolved.join(lacking, "path", "left_anti").select("path", "sheet", "metric_name", "unit")
-    wanted_cells = cells.join(wanted.select("path", "sheet").distinct(), ["path", "sheet"], "left_semi")
-    months = within(header_months(wanted_cells), start, end).select("path", "sheet", "col", "month")
+    # Headings and labels are few beside the cells, so they are matched with the wanted sheets before the cells meet them.
+    columns = within(header_months(cells), start, end).join(wanted, ["path", "sheet"]).select(
+        "path", "sheet", "col", "month", "metric_name", "unit")
+    rows = labelled_rows(cells, occupations).join(wanted, ["path", "sheet"], "left_semi")
     office = r"office_([^/]*)/"
     path_code = F.when(F.col("path").rlike(office), F.regexp_extract("path", office, 1))
-    return (
-        wanted_cells.join(labelled_rows(wanted_cells, occupations), ["path", "sheet", "row"])
-        .join(months, ["path", "sheet", "col"]).join(wanted, ["path", "sheet"])
-        .select("path", "month", F.coalesce("label_code", path_code).alias("office_code"), "occupation_name", "metric_name",
-                F.col("number").alias("value"), "unit")
+    values = cells.select("path", "sheet", "row", "col", F.col("number").alias("value"))
+    return values.join(rows.hint("shuffle_hash"), ["path", "sheet", "row"]).join(columns.hint("shuffle_hash"), ["path", "sheet", "col"]).select(
+        "path", "month", F.coalesce("label_code", path_code).alias("office_code"), "occupation_name", "metric_name", "value", "unit"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesmart.functions.columns import strip_outer_space
 from seriesmart.operators import crosstab
 from seriesmart.plans.search_interest import PERIOD_END, PERIOD_START
-from seriesmart.session import output_root
+from seriesmart.session import output_root, store
 from seriesmart.sources.catalog import replace_table
 from seriesmart.sources.files import read_release_csv, write_release_csv
 from seriesmart.sources.tables import WORKBOOK_BYTES, RawTables, table_path
@@ -156,7 +156,8 @@ def ingest_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     raw = RawTables(spark, base_dir)
     cells, sheets, unreadable = decode_contents(delivered_workbooks(spark, base_dir))
-    resolved = crosstab.resolve_sheets(sheets.select("path").distinct(), sheets, raw.sheet_targets)
+    # Stored, because finding the sheets among the decoded cells reads all of these.
+    resolved = store(crosstab.resolve_sheets(sheets.select("path").distinct(), sheets, raw.sheet_targets), "resolved-sheets")
     missing = resolved.filter(F.col("sheet").isNull()).select(
         "path", F.lit(crosstab.FAULT_MISSING_SHEET).alias("fault"), strip_outer_space("wanted_sheet").alias("detail"))
     report_faults(

@@ -2,7 +2,7 @@
 
 Spark's ``binaryFile`` source hands each task whole files; a small decoder built on ``zipfile``
 and ``xml.etree`` turns each workbook into one row per non-empty cell (cached values in place of
-formulas) inside ``mapInPandas``, so files decode in parallel and only Arrow batches cross the
+formulas) inside ``mapInPandas`` or ``mapInArrow``, so files decode in parallel and only Arrow batches cross the
 JVM boundary. Files on disk decode one per task; workbooks delivered as bytes decode sheet by sheet.
 
 The decoder follows the workbook's relationships to its sheet parts and reads shared, inline and
@@ -19,11 +19,12 @@ import posixpath
 import struct
 import zipfile
 import zlib
-from itertools import islice
+from functools import lru_cache
 from typing import Iterable, Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,7 @@ from seriesmart.sources.tables import SHEET_CELLS, WORKBOOK_SHEETS
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_ROW, _CELL, _INLINE, _VALUE = (f"{_MAIN}{name}" for name in ("row", "c", "is", "v"))
 
 
 def column_number(letters: str) -> int:
@@ -116,41 +118,53 @@ def decode_cells(content: bytes, sheets: Iterable[str] | None = None,
             except KeyError:
                 continue
             with data:
-                yield from _decode_sheet(data, name, index, shared, wanted_rows)
+                for cells in _decode_sheet(data, shared, wanted_rows):
+                    yield from ((name, index, *cell) for cell in cells)
 
 
-def _decode_sheet(stream, name: str, index: int, shared: list[str], wanted_rows) -> Iterator[tuple]:
-    row_number, col_number = 0, 0
-    for event, elem in ET.iterparse(stream, events=("start", "end")):
-        tag = elem.tag
-        if event == "start":
-            if tag == f"{_MAIN}row":
-                row_number = int(elem.get("r") or row_number + 1)
-                col_number = 0
+@lru_cache(1 << 14)
+def _column(letters: str) -> tuple[int, str]:
+    """Number and upper-case letters of a column."""
+    number = column_number(letters)
+    return number, column_letters(number)
+
+
+def _decode_sheet(stream, shared: list[str], wanted_rows: set[int] | None = None) -> Iterator[list[tuple]]:
+    """The non-empty cells of each row as (row, col, address, text, number).
+
+    Whole rows are taken at a time, since most cells of a formatted sheet are empty and need no look of their own.
+    """
+    row_number = 0
+    for _, elem in ET.iterparse(stream):
+        if elem.tag != _ROW:
             continue
-        if tag == f"{_MAIN}c":
-            ref = elem.get("r")
-            if ref:
-                row_number, col_number = _split_ref(ref)
+        row_number, col_number = int(elem.get("r") or row_number + 1), 0
+        cells = []
+        for cell in elem.iter(_CELL):
+            if ref := cell.get("r"):
+                letters = ref.rstrip("0123456789")
+                if letters.isalpha() and len(letters) < len(ref):
+                    row_number, (col_number, letters) = int(ref[len(letters):]), _column(letters)
+                else:
+                    row_number, col_number = _split_ref(ref)
+                    letters = column_letters(col_number)
             else:
                 col_number += 1
-            if wanted_rows is None or row_number in wanted_rows:
-                cell = _cell_value(elem, shared)
-                if cell is not None:
-                    text, number = cell
-                    yield (name, index, row_number, col_number, f"{column_letters(col_number)}{row_number}",
-                           text, number)
-            elem.clear()
-        elif tag == f"{_MAIN}row":
-            elem.clear()
+                letters = column_letters(col_number)
+            if len(cell) and (wanted_rows is None or row_number in wanted_rows):
+                value = _cell_value(cell, shared)
+                if value is not None:
+                    cells.append((row_number, col_number, f"{letters}{row_number}", *value))
+        elem.clear()
+        yield cells
 
 
 def _cell_value(elem, shared: list[str]):
     kind = elem.get("t", "n")
     if kind == "inlineStr":
-        node = elem.find(f"{_MAIN}is")
+        node = elem.find(_INLINE)
         return None if node is None else (_text_of(node), None)
-    v = elem.find(f"{_MAIN}v")
+    v = elem.find(_VALUE)
     if v is None or v.text is None:
         return None
     raw = v.text
@@ -243,6 +257,11 @@ UNREADABLE = (
     zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, LookupError, ValueError, NotImplementedError, struct.error
 )
 DECODED = T.StructType([*SHEET_CELLS.fields, T.StructField("fault", T.StringType())])
+SHEET_ITEMS = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("sheet", T.StringType()), T.StructField("sheet_index", T.IntegerType()),
+    T.StructField("part", T.BinaryType()), T.StructField("strings", T.BinaryType()), T.StructField("fault", T.StringType()),
+])
+_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "double": pa.float64(), "binary": pa.binary()}
 #: Compressed bytes of sheets that one task decodes, one sheet after the other.
 TASK_BYTES = 32 << 20
 
@@ -270,14 +289,15 @@ def sheet_items(content: bytes | None) -> list[tuple[str, int, bytes, bytes | No
         return [(name, index, _packed(content, infos[part]), packed) for index, (name, part) in enumerate(_sheet_parts(zf))]
 
 
-def decode_item(sheet: str, index: int, part: bytes, strings: bytes | None) -> Iterator[tuple]:
-    """The non-empty cells of one sheet as in :func:`decode_cells`."""
+def decode_item(part: bytes, strings: bytes | None) -> Iterator[list[tuple]]:
+    """The non-empty cells of each row of one sheet, without empty texts."""
     shared = []
     if strings is not None:
         with gzip.open(io.BytesIO(strings)) as stream:
             shared = [_text_of(item) for item in ET.parse(stream).getroot().iter(f"{_MAIN}si")]
     with gzip.open(io.BytesIO(part)) as stream:
-        yield from (cell for cell in _decode_sheet(stream, sheet, index, shared, None) if cell[5] != "")
+        for cells in _decode_sheet(stream, shared):
+            yield [cell for cell in cells if cell[3] != ""]
 
 
 def decode_contents(contents: DataFrame, chunk_rows: int = 100_000) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -288,40 +308,42 @@ def decode_contents(contents: DataFrame, chunk_rows: int = 100_000) -> tuple[Dat
     time. ``faults`` has the path and fault of each file that cannot be read to its end; such files give no
     cells and no sheets. ``sheets`` includes the empty ones.
     """
-    item_schema = "path string, sheet string, sheet_index int, part binary, strings binary, fault string"
-
     def take_apart(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for at in range(batch.num_rows):
+                path, content = (column[at].as_py() for column in batch.columns)
                 try:
                     rows = [(path, *item, None) for item in sheet_items(content)]
                 except UNREADABLE as error:
                     rows = [(path, None, None, None, None, _fault(error))]
-                yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_index", "part", "strings", "fault"]).astype({"sheet_index": "Int32"})
-
-    def frame(rows):
-        return pd.DataFrame(rows, columns=DECODED.fieldNames()).astype({name: "Int32" for name in ("sheet_index", "row", "col")})
+                yield _batch(rows, SHEET_ITEMS)
 
     def decode(batches):
+        # Many small sheets share a batch, and a large one is spread over several.
+        rows = []
         for batch in batches:
-            for path, sheet, index, part, strings, fault in batch.itertuples(index=False):
+            for at in range(batch.num_rows):
+                path, sheet, index, part, strings, fault = (column[at].as_py() for column in batch.columns)
                 if fault is not None:
-                    yield frame([(path, *[None] * 7, fault)])
+                    rows.append((path, *[None] * 7, fault))
                     continue
                 # One row stands for the sheet itself.
-                yield frame([(path, sheet, index, *[None] * 6)])
-                cells = decode_item(sheet, index, part, strings)
+                rows.append((path, sheet, index, *[None] * 6))
                 try:
-                    while rows := [(path, *cell, None) for cell in islice(cells, chunk_rows)]:
-                        yield frame(rows)
+                    for cells in decode_item(part, strings):
+                        rows += [(path, sheet, index, *cell, None) for cell in cells]
+                        if len(rows) >= chunk_rows:
+                            yield _batch(rows, DECODED)
+                            rows = []
                 except UNREADABLE as error:
-                    yield frame([(path, *[None] * 7, f"{sheet}: {_fault(error)}")])
+                    rows.append((path, *[None] * 7, f"{sheet}: {_fault(error)}"))
+        yield _batch(rows, DECODED)
 
     spark = contents.sparkSession
-    items = store(contents.select("path", "content").mapInPandas(take_apart, item_schema), "workbook-sheets")
+    items = store(contents.select("path", "content").mapInArrow(take_apart, SHEET_ITEMS), "workbook-sheets")
     size = items.agg(F.sum(F.octet_length("part"))).first()[0] or 0
     tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(size / TASK_BYTES))
-    decoded = store(items.repartition(tasks, "path", "sheet_index").mapInPandas(decode, DECODED), "decoded-workbooks")
+    decoded = store(items.repartition(tasks, "path", "sheet_index").mapInArrow(decode, DECODED), "decoded-workbooks")
     faults = decoded.filter("fault IS NOT NULL").groupBy("path").agg(F.min("fault").alias("fault"))
     sound = decoded.join(faults, "path", "left_anti")
     return (
@@ -330,5 +352,11 @@ def decode_contents(contents: DataFrame, chunk_rows: int = 100_000) -> tuple[Dat
     )
 
 
+def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(schema)
+    arrays = [pa.array(column, _ARROW_TYPES[field.dataType.simpleString()]) for column, field in zip(columns, schema)]
+    return pa.RecordBatch.from_arrays(arrays, names=schema.names)
+
+
 def _fault(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from seriesmart.operators import releases
+from seriesmart.operators import crosstab, releases
 from seriesmart.plans import indicators, marts, search_interest, workbooks
 from seriesmart.sources.tables import RawTables
 
@@ -99,3 +99,17 @@ def test_extraction_shuffles_the_cells_once(spark, tiny_dir, capsys):
     shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0]]
     # Without broadcasts, the cells also meet the entity rows by a shuffle.
     assert sum("number#" in block for block in shuffles) == 2
+
+
+def test_delivered_cells_are_shuffled_once_by_row_and_once_by_column(spark, tiny_dir, capsys):
+    """Even if no table is small enough to be sent to every task."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = RawTables(spark, tiny_dir)
+        resolved = crosstab.resolve_sheets(raw.workbook_files, raw.workbook_sheets, raw.sheet_targets)
+        plan = _plan(crosstab.delivered_observations(raw.sheet_cells, resolved, raw.entity_rows, "2013-01-01", "2025-12-01"), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0]]
+    assert sum("number#" in block or "value#" in block for block in shuffles) == 2

@@ -100,6 +100,14 @@ def test_decoder_reads_every_kind_of_cell():
     assert [c[2] for c in decode_cells(content, rows=[12])] == [12, 12, 12, 12]
 
 
+def test_cells_without_an_address_follow_the_one_before(tmp_path):
+    _workbook(f"{tmp_path}/a.xlsx")
+    rows = '<sheetData><row><c><v>1</v></c></row><row r="5"><c r="ab5" s="1"/><c><v>2</v></c><c s="1"/><c><v>3</v></c></row><row><c/><c><v>4</v></c></row></sheetData>'
+    content = _changed((tmp_path / "a.xlsx").read_bytes(), "xl/worksheets/sheet3.xml", "<sheetData/>", rows)
+    found = [cell[2:] for cell in decode_cells(content, sheets=["空"])]
+    assert found == [(1, 1, "A1", None, 1.0), (5, 29, "AC5", None, 2.0), (5, 31, "AE5", None, 3.0), (6, 2, "B6", None, 4.0)]
+
+
 def _position(cell):
     return cell[1], cell[2], cell[3]
 
