@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import MONTH_PATTERN, YEAR_PATTERN, month_from_headers, strip_outer_space
-from seriesmart.operators.reshape import rows_as_array, within
+from seriesmart.operators.reshape import deal_out, rows_as_array, within
 
 #: Sheet rows holding the year and month headings, and the column holding entity labels.
 YEAR_ROW, MONTH_ROW, LABEL_COL = 2, 4, 1
@@ -167,7 +167,8 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     release's trusted period. Text in a value cell gives a null value.
 
     All that is known of a sheet's columns is put together first, so the cells are shuffled once at most, and by
-    sheet: they compress best side by side. The join keeps the columns of sheets in memory and needs no sorting of cells."""
+    sheet: they compress best side by side. The join keeps the columns of sheets in memory and needs no sorting of cells.
+    Parts are sized by the number of cells, since writers sort them by release: a task then sorts in memory."""
     faults = workbook_faults(files, sheets, cells, targets, entity_rows) if faults is None else faults
     resolved = resolve_sheets(files, sheets, targets).filter(F.col("sheet").isNotNull())
     good = resolved.join(faults.select("path"), "path", "left_anti").select("path", "sheet", "metric_name", "unit")
@@ -177,10 +178,13 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     dated = months.join(good, ["path", "sheet"]).join(file_info, "path").join(periods, "source_file")
     trusted = dated.filter(F.col("month").between(F.col("start_month"), F.col("end_month")) & F.col("col").isNotNull())
     headings = F.collect_list(F.struct("month", "office_code", "metric_name", "unit", "source_file")).alias("headings")
-    columns = trusted.groupBy("path", "sheet", "col").agg(headings).groupBy("path", "sheet").agg(
+    count = cells.count()
+    columns = deal_out(trusted, ["path", "sheet"], count).groupBy("path", "sheet", "col").agg(headings).groupBy("path", "sheet").agg(
         F.map_from_entries(F.collect_list(F.struct("col", "headings"))).alias("columns"))
-    values = _at_entity_rows(cells, entity_rows).select("path", "sheet", "col", "occupation_name", "number")
-    found = values.join(columns.hint("shuffle_hash"), ["path", "sheet"]).select("occupation_name", "number", F.inline(F.try_element_at("columns", F.col("col"))))
+    # The names of wanted sheets differ in outer white space only, so they are few.
+    named = cells.join(F.broadcast(resolved.select("sheet").distinct()), "sheet", "left_semi")
+    values = _at_entity_rows(named, entity_rows).select("path", "sheet", "col", "occupation_name", "number")
+    found = deal_out(values, ["path", "sheet"], count).join(columns.hint("shuffle_hash"), ["path", "sheet"]).select("occupation_name", "number", F.inline(F.try_element_at("columns", F.col("col"))))
     return found.select(
         "month", "office_code", "occupation_name", "metric_name", F.col("number").alias("value"), "unit", "source_file"
     )

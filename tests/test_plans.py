@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from seriesmart.operators import crosstab, releases
+from seriesmart.operators import crosstab, releases, reshape
 from seriesmart.plans import indicators, marts, search_interest, workbooks
 from seriesmart.sources.tables import RawTables
 
@@ -113,3 +113,11 @@ def test_delivered_cells_are_shuffled_once_by_row_and_once_by_column(spark, tiny
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0]]
     assert sum("number#" in block or "value#" in block for block in shuffles) == 2
+
+
+def test_extraction_sizes_its_parts_by_the_cells(spark, tiny_dir, monkeypatch):
+    """A writer sorts a whole part, so parts must not grow with the tables."""
+    raw = RawTables(spark, tiny_dir)
+    rows = raw.sheet_cells.count()
+    monkeypatch.setattr(reshape, "TASK_ROWS", rows // 40)
+    assert workbooks.extracted_observations(raw).rdd.getNumPartitions() >= 40
