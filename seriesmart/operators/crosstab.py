ingest_workbooks: deal out narrower cells, so that less is spilled

Symptom: On large workbook tables the extraction spills while it deals out cells by sheet.
Evidence: Beyond 200 parts Spark keeps all cells that a task deals out in memory. Each carried its path, sheet name and occupation name; at 100 times the sf0.1 tables with an 8 GB heap, these rows took up all the memory that tasks could get.
Fix: Cells carry a short number in place of the sheet name, and the sheet row in place of the occupation, which is looked up after the join.
Effect: at 1 GB of input CPU 1600 -> 1212 s, shuffle 1.95 -> 1.61 GB, spill 1.04 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 839 -> 604 MB; at 6 GB of input CPU 6970 -> 6163 s, shuffle 11.72 -> 9.60 GB, spill 6.39 -> 0.00 GB, read 39.53 -> 39.53 GB, longest task 52 -> 47 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 1643 -> 1613 s, shuffle 1.95 -> 1.61 GB, spill 1.04 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 839 -> 604 MB.

@@ -168,10 +168,13 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
 
     All that is known of a sheet's columns is put together first, so the cells are shuffled once at most, and by
     sheet: they compress best side by side. The join keeps the columns of sheets in memory and needs no sorting of cells.
-    Parts are sized by the number of cells, since writers sort them by release: a task then sorts in memory."""
+    Parts are sized by the number of cells, since writers sort them by release: a task then sorts in memory. With many
+    parts, a task also holds all cells that it deals out, so these carry numbers in place of sheet and occupation names."""
     faults = workbook_faults(files, sheets, cells, targets, entity_rows) if faults is None else faults
     resolved = resolve_sheets(files, sheets, targets).filter(F.col("sheet").isNotNull())
-    good = resolved.join(faults.select("path"), "path", "left_anti").select("path", "sheet", "metric_name", "unit")
+    # The names of wanted sheets differ in outer white space only, so they are few; their numbers take less room than they do.
+    names = F.broadcast(resolved.agg(F.array_sort(F.collect_set("sheet")).alias("names")).select(F.posexplode("names").alias("sheet_no", "sheet")))
+    good = resolved.join(faults.select("path"), "path", "left_anti").join(names, "sheet").select("path", "sheet", "sheet_no", "metric_name", "unit")
     months = header_months(cells).filter(F.col("month").isNotNull()).select("path", "sheet", "col", "month")
     file_info = files.select("path", F.col("release_id").alias("source_file"), "office_code")
     periods = manifest.select(F.col("release_id").alias("source_file"), "start_month", "end_month")
@@ -179,12 +182,13 @@ def extract_observations(files: DataFrame, sheets: DataFrame, cells: DataFrame,
     trusted = dated.filter(F.col("month").between(F.col("start_month"), F.col("end_month")) & F.col("col").isNotNull())
     headings = F.collect_list(F.struct("month", "office_code", "metric_name", "unit", "source_file")).alias("headings")
     count = cells.count()
-    columns = deal_out(trusted, ["path", "sheet"], count).groupBy("path", "sheet", "col").agg(headings).groupBy("path", "sheet").agg(
+    by_sheet = ["path", "sheet_no"]
+    columns = deal_out(trusted, by_sheet, count).groupBy(*by_sheet, "col").agg(headings).groupBy(*by_sheet).agg(
         F.map_from_entries(F.collect_list(F.struct("col", "headings"))).alias("columns"))
-    # The names of wanted sheets differ in outer white space only, so they are few.
-    named = cells.join(F.broadcast(resolved.select("sheet").distinct()), "sheet", "left_semi")
-    values = _at_entity_rows(named, entity_rows).select("path", "sheet", "col", "occupation_name", "number")
-    found = deal_out(values, ["path", "sheet"], count).join(columns.hint("shuffle_hash"), ["path", "sheet"]).select("occupation_name", "number", F.inline(F.try_element_at("columns", F.col("col"))))
+    values = cells.join(names, "sheet").join(entity_rows.select("row"), "row", "left_semi").select(*by_sheet, "row", "col", "number")
+    dated_values = deal_out(values, by_sheet, count).join(columns.hint("shuffle_hash"), by_sheet).select(
+        "row", "number", F.inline(F.try_element_at("columns", F.col("col"))))
+    found = _at_entity_rows(dated_values, F.broadcast(entity_rows))
     return found.select(
         "month", "office_code", "occupation_name", "metric_name", F.col("number").alias("value"), "unit", "source_file"
     )

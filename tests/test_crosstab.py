@@ -75,6 +75,16 @@ def test_extraction_skips_faulty_files_and_months_outside_the_period(spark):
     assert [r.month for r in ct.extract_observations(fl, sh, ce, tg, er, man).collect()] == [dt.date(2015, 2, 1)]
 
 
+def test_extraction_tells_padded_names_apart_and_keeps_repeated_rows(spark):
+    fl, sh, ce, tg, _ = _layout(spark)
+    other = [("a.xlsx", WANTED, 2, 2, "2015年"), ("a.xlsx", WANTED, 4, 2, "1月"), ("a.xlsx", WANTED, 12, 2, 77.0)]
+    ce = ce.union(cells(spark, [*other, ("a.xlsx", "　第８表ー１　新規求人 ", 12, 2, 10.0)]))
+    er = entity_rows(spark, [(12, IT), (12, f"{IT} ")])
+    man = manifest(spark, [("r1", month(2015, 1), month(2015, 1))])
+    out = sorted((r.occupation_name, r.value) for r in ct.extract_observations(fl, sh, ce, tg, er, man).collect())
+    assert out == [(IT, 10.0), (IT, 10.0), (f"{IT} ", 10.0), (f"{IT} ", 10.0)]
+
+
 def test_read_cells_fails_naming_absent_files_unless_skipping(spark):
     fl, sh, ce, _, _ = _layout(spark)
     with pytest.raises(FileNotFoundError, match="gone.xlsx"):

@@ -121,3 +121,11 @@ def test_extraction_sizes_its_parts_by_the_cells(spark, tiny_dir, monkeypatch):
     rows = raw.sheet_cells.count()
     monkeypatch.setattr(reshape, "TASK_ROWS", rows // 40)
     assert workbooks.extracted_observations(raw).rdd.getNumPartitions() >= 40
+
+
+def test_dealt_cells_carry_no_names_of_sheets_and_occupations(spark, tiny_dir, capsys):
+    """A task holds all cells that it deals out to many parts, so these must be narrow."""
+    plan = _plan(workbooks.extracted_observations(RawTables(spark, tiny_dir)), capsys)
+    shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0]]
+    dealt = [block for block in shuffles if "number#" in block]
+    assert len(dealt) == 1 and not any(name in dealt[0] for name in ("sheet#", "occupation_name#"))
