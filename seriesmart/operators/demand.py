adjust_seasonality: shuffle a number in place of occupation and metric names

Symptom: The seasonal adjustment shuffles far more than it reads.
Evidence: Every row carried the names of its occupation and metric through the shuffle, the windows and their sort. At 10 times the sf0.1 tables that is 92 MB shuffled for about 10 MB of Parquet.
Fix: The distinct names are stored once with a number, which stands for them until the end. Spark sends that table to every task only if it is small. Outer white space is now stripped once per name instead of once per row.
Effect: at 1 GB of input CPU 842 -> 491 s, shuffle 0.87 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 3954 -> 2390 s, shuffle 4.64 -> 3.93 GB, spill 0.92 -> 0.00 GB, read 0.58 -> 1.16 GB, longest task 29 -> 11 s, peak JVM execution memory of a task 1074 -> 638 MB; with hot keys, at 1 GB of input CPU 879 -> 534 s, shuffle 0.87 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.19 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesmart.functions.columns import strip_outer_space
 from seriesmart.operators.reshape import deal_out, pivot_metrics
+from seriesmart.session import store
 
 #: The columns that tell indicator series apart.
 SERIES_KEY = ("office_code", "occupation_name", "metric_name")
@@ -46,6 +47,17 @@ def national_totals(obs: DataFrame, columns: Mapping[str, str], ratio: str, of:
     )
 
 
+def numbered_names(obs: DataFrame) -> DataFrame:
+    """Every pair of occupation, without outer white space, and metric in ``obs``, with its number ``_names``.
+
+    ``_spellings`` lists the occupation's names as they stand in ``obs``. The table is stored, so that the numbers stay and
+    Spark knows its size.
+    """
+    found = obs.select("occupation_name", "metric_name").distinct().withColumn("_spelling", F.struct("occupation_name"))
+    pairs = stripped(found).groupBy("occupation_name", "metric_name").agg(F.collect_list("_spelling").alias("_spellings"))
+    return store(pairs.withColumn("_names", F.monotonically_increasing_id()), "series-names")
+
+
 def adjust_seasonality(obs: DataFrame, rows: int | None = None) -> DataFrame:
     """Take the yearly pattern out of every series by classical multiplicative decomposition.
 
@@ -53,11 +65,20 @@ def adjust_seasonality(obs: DataFrame, rows: int | None = None) -> DataFrame:
     without the six months on both sides; ``seasonal_factor`` of the calendar month, null if the series lacks one
     of the twelve; and ``adjusted_value``, null if the factor is null or 0. Series are dealt out once, and every
     step runs where they lie. ``rows`` bounds the number of observations; without it they are counted.
+
+    The names of occupations and metrics take more room than the values, and are few. They are stored with a number
+    first, which stands for them until the end.
     """
-    series = Window.partitionBy(*SERIES_KEY)
+    valued = obs.filter(F.col("value").isNotNull())
+    names = numbered_names(valued)
+    spellings = names.select("_names", F.explode("_spellings").alias("_spelling"), F.col("metric_name").alias("_metric"))
+    numbered = valued.join(
+        spellings, F.col("occupation_name").eqNullSafe(F.col("_spelling.occupation_name")) & F.col("metric_name").eqNullSafe(F.col("_metric")))
+    by = ["office_code", "_names"]
+    series = Window.partitionBy(*by)
     near = series.orderBy("_number")
     monthly = (
-        deal_out(stripped(obs).filter(F.col("value").isNotNull()), SERIES_KEY, rows).groupBy("month", *SERIES_KEY)
+        deal_out(numbered.select("month", *by, "value"), by, rows).groupBy("month", *by)
         .agg(F.max("value").alias("value")).withColumn("_number", month_number("month"))
     )
     year, inner = near.rangeBetween(-6, 6), near.rangeBetween(-5, 5)
@@ -65,7 +86,7 @@ def adjust_seasonality(obs: DataFrame, rows: int | None = None) -> DataFrame:
     detrended = monthly.withColumn("trend", trend).withColumn("_ratio", F.when(F.col("trend") > 0, F.col("value") / F.col("trend")))
     raw = F.array(*(F.avg(F.when(F.month("month") == number, F.col("_ratio"))).over(series) for number in range(1, 13)))
     whole = F.when(~F.exists("_raw", lambda one: one.isNull()), F.aggregate("_raw", F.lit(0.0), lambda total, one: total + one) / 12)
-    return detrended.withColumn("_raw", raw).withColumn("seasonal_factor", F.try_divide(F.get("_raw", F.month("month") - 1), whole)).select(
+    return detrended.withColumn("_raw", raw).withColumn("seasonal_factor", F.try_divide(F.get("_raw", F.month("month") - 1), whole)).join(names, "_names").select(
         "month", *SERIES_KEY, "value", "trend", "seasonal_factor", F.try_divide("value", "seasonal_factor").alias("adjusted_value")
     )
 

@@ -80,6 +80,13 @@ def test_series_are_shuffled_once(spark, tiny_dir, capsys, job):
     assert _plan(job(spark, tiny_dir), capsys).split("\n\n")[0].count(" Exchange (") == 1
 
 
+def test_seasonality_shuffles_no_names(spark, tiny_dir, capsys):
+    """Repeated in every row, they take more room than the values."""
+    plan = _plan(indicators.adjust_seasonality(spark, tiny_dir), capsys)
+    shuffles = [block for block in plan.split("\n\n") if " Exchange" in block.strip().split("\n")[0] and "value#" in block]
+    assert len(shuffles) == 1 and not any(name in shuffles[0] for name in ("occupation_name#", "metric_name#"))
+
+
 @pytest.mark.parametrize("job", [marts.duplicate_mart_keys, marts.audit_layers])
 def test_audits_read_each_raw_table_at_most_twice(spark, tiny_dir, capsys, job):
     tree = _plan(job(spark, tiny_dir), capsys)

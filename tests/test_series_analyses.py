@@ -165,6 +165,14 @@ def test_seasonality_deals_series_out_by_rows(many_series):
     assert found.rdd.getNumPartitions() >= 24 and found.count() == 480
 
 
+def test_seasonality_joins_spellings_and_keeps_series_without_names(spark):
+    rows = [("x", "m", 1.0), ("　x ", "m", 3.0), ("　x ", "m", 3.0), (None, "m", 4.0), (None, None, 5.0), ("x", None, 6.0), ("y", "m", None)]
+    obs = observations(spark, [(month(2015, 1), "1", name, metric, value, "人", "r") for name, metric, value in rows])
+    found = [(row.occupation_name, row.metric_name, row.value) for row in demand.adjust_seasonality(obs).collect()]
+    assert sorted(found, key=lambda row: row[2]) == [("x", "m", 3.0), (None, "m", 4.0), (None, None, 5.0), ("x", None, 6.0)]
+    assert demand.adjust_seasonality(obs.limit(0)).count() == 0
+
+
 def test_violations_deal_series_out_by_rows(many_series, capsys):
     found = quality.series_violations(many_series.union(many_series), demand.SERIES_KEY, "t")
     assert {(row.check_name, row.violations) for row in found.collect()} == {("duplicate_keys", 480), ("incomplete_years", 0)}
